@@ -66,6 +66,9 @@ def read_log(spark: SparkSession, root: str, name: str, stream: bool = False,
     if not stream:
         return spark.read.schema(ddl).parquet(path)
     reader = spark.readStream.schema(ddl)
+    if os.path.isfile(path):
+        # The file stream source lists folders; a one-file table is read through a glob naming just that file.
+        path = f"{path[:-1]}[{path[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
