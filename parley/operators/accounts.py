@@ -8,6 +8,7 @@ small.  New ids follow the highest id in use, in request order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,7 +52,8 @@ def register_users(signups: DataFrame, users: DataFrame, common_passwords: DataF
     """Per sign-up: created with a fresh id, or rejected with every error."""
     checked = validate_passwords(signups, users, common_passwords)
     errors = F.array_sort(F.array_distinct(F.concat("username_errors", "errors")))
-    checked = checked.withColumn("errors", errors).withColumn("_folded", F.lower(F.col("username")))
+    checked = checked.withColumn("errors", errors).withColumn("_folded", F.lower(F.col("username"))).persist(
+        StorageLevel.MEMORY_AND_DISK)
     valid = checked.filter(F.size("errors") == 0)
     first = Window.partitionBy("_folded").orderBy("request_id")
     contest = valid.withColumn("_rank", F.row_number().over(first)).select("request_id", "_rank")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +64,7 @@ def upsert_rooms(rooms: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataF
     errors = F.when(is_superseded, F.array().cast("array<string>")).when(
         taken, F.array(F.lit("slug_taken"))).otherwise(F.col("errors"))
     applied = ~is_superseded & ~taken & (F.size("errors") == 0)
-    judged = judged.withColumn("errors", errors).withColumn("_applied", applied)
+    judged = judged.withColumn("errors", errors).withColumn("_applied", applied).persist(StorageLevel.MEMORY_AND_DISK)
     last_id = rooms.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     inserts = judged.filter(F.col("_applied") & F.col("id").isNull()).select("change_id")
     new_ids = global_positions(inserts, ["change_id"], "_new_id", start=last_id + 1)

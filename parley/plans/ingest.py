@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +30,15 @@ def store_frames(spark: SparkSession, resolved: DataFrame, out: str) -> tuple[Da
     Both appends skip ids already stored, so rerunning on the same log
     leaves both tables unchanged.
     """
-    accepted = with_day(resolve.as_messages(resolved), "date_added")
-    rejected = with_day(resolved.filter(~F.col("accepted")).select(
-        "frame_id", "conn_id", "path", "payload", "received_at", "reason"), "received_at")
-    stored = append_new(spark, accepted, os.path.join(out, "messages"), "id", MESSAGES_BY_DAY, ["day"])
-    quarantined = append_new(spark, rejected, os.path.join(out, "quarantine"), "frame_id", QUARANTINE, ["day"])
+    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = with_day(resolve.as_messages(resolved), "date_added")
+        rejected = with_day(resolved.filter(~F.col("accepted")).select(
+            "frame_id", "conn_id", "path", "payload", "received_at", "reason"), "received_at")
+        stored = append_new(spark, accepted, os.path.join(out, "messages"), "id", MESSAGES_BY_DAY, ["day"])
+        quarantined = append_new(spark, rejected, os.path.join(out, "quarantine"), "frame_id", QUARANTINE, ["day"])
+    finally:
+        resolved.unpersist()
     return stored, quarantined
 
 
