@@ -1,0 +1,47 @@
+"""The two finalizing streams: delivery of frames and gating of page requests."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from parley.operators import access, delivery, resolve
+from parley.sources.tables import scan_table
+from parley.streaming.finalize import DEFAULT_LATENESS, Finalizing, run_finalizing
+
+DELIVERIES = "frame_id BIGINT, conn_id BIGINT, group STRING, payload STRING, ts TIMESTAMP"
+GATES = "request_id BIGINT, route STRING, slug STRING, access STRING"
+
+
+def _deliver(spark: SparkSession, root: str, frames: DataFrame, events: DataFrame) -> DataFrame:
+    users = scan_table(spark, root, "users")
+    rooms = scan_table(spark, root, "rooms")
+    return delivery.deliveries(resolve.accepted_frames(frames, users, rooms), delivery.subscriptions(events))
+
+
+def _gate(spark: SparkSession, root: str, requests: DataFrame, events: DataFrame) -> DataFrame:
+    return access.gate_requests(requests, events)
+
+
+FAN_OUT = Finalizing("frames", "frame_id", "received_at", "connection_events", dt.timedelta(hours=24), _deliver,
+                     "json")
+GATE = Finalizing("requests", "request_id", "ts", "auth_events", dt.timedelta(days=14), _gate)
+
+
+def stream_fan_out(spark: SparkSession, root: str, log_root: str, out: str,
+                   lateness: dt.timedelta = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Deliveries decided from the frame and connection streams, written as JSON lines; returns them all."""
+    run_finalizing(spark, root, log_root, out, FAN_OUT, lateness, max_files_per_trigger)
+    return spark.read.schema(DELIVERIES).json(os.path.join(out, "decided")).select(
+        "frame_id", "conn_id", "group", "payload", "ts")
+
+
+def stream_gate_requests(spark: SparkSession, root: str, log_root: str, out: str,
+                         lateness: dt.timedelta = DEFAULT_LATENESS,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Access decisions from the request and auth streams; returns them all."""
+    run_finalizing(spark, root, log_root, out, GATE, lateness, max_files_per_trigger)
+    return spark.read.schema(GATES).parquet(os.path.join(out, "decided")).select(
+        "request_id", "route", "slug", "access")

@@ -1,0 +1,132 @@
+"""Streams whose decisions wait until the events that could change them have arrived.
+
+A delivery depends on connection events, and a page gate on login events,
+that may arrive after the frame or request they decide.  Both streams
+therefore run the same way.  Each micro-batch stores its items (frames or
+requests) and its events by UTC day and ``batch_id``, then advances a
+stored watermark: the latest event time seen, minus the allowed lateness.
+An item is decided once, in the first micro-batch in which it is stored
+and behind the watermark, by the batch operator run over the stored events
+of the item's time range.  Nothing is dropped for lateness: an item that
+arrives behind the watermark is decided at once.  Each micro-batch writes
+only its own ``batch_id`` partitions, so a replay after a failure
+rewrites the same rows, and a restart resumes from the checkpoint.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from dataclasses import dataclass
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parley import schemas
+from parley.sources.sinks import read_if_exists, with_day
+from parley.sources.tables import read_log
+
+PROGRESS = "batch_id BIGINT, watermark TIMESTAMP"
+DEFAULT_LATENESS = dt.timedelta(days=4)
+
+
+@dataclass(frozen=True)
+class Finalizing:
+    """How one finalizing stream reads, stores and decides."""
+
+    items: str
+    item_key: str
+    item_time: str
+    events: str
+    reach: dt.timedelta
+    decide: Callable[[SparkSession, str, DataFrame, DataFrame], DataFrame]
+    out_format: str = "parquet"
+
+
+def _ddl_with(name: str) -> str:
+    return schemas.TABLES[name] + ", day DATE, batch_id BIGINT"
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+     .format(fmt).save(path))
+
+
+def finalize_batch(spark: SparkSession, root: str, out: str, spec: Finalizing, lateness: dt.timedelta):
+    """The ``foreachBatch`` function of a finalizing stream."""
+    items_path = os.path.join(out, spec.items)
+    events_path = os.path.join(out, spec.events)
+    progress_path = os.path.join(out, "_progress")
+    items_cols = [c.split()[0] for c in schemas.TABLES[spec.items].split(", ")]
+    events_cols = [c.split()[0] for c in schemas.TABLES[spec.events].split(", ")]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            items = batch.filter(F.col("_source") == "item").select(*items_cols)
+            events = batch.filter(F.col("_source") == "event").select(*events_cols)
+            stored = read_if_exists(spark, items_path, _ddl_with(spec.items))
+            fresh = with_day(items.dropDuplicates([spec.item_key]), spec.item_time)
+            if stored is not None:
+                earlier = stored.filter(F.col("batch_id") < batch_id).select("day", spec.item_key)
+                fresh = fresh.join(earlier, ["day", spec.item_key], "left_anti")
+            lit_batch = F.lit(batch_id).cast("bigint")
+            _write(fresh.withColumn("batch_id", lit_batch), items_path, ["day", "batch_id"])
+            _write(with_day(events, "ts").withColumn("batch_id", lit_batch), events_path, ["day", "batch_id"])
+
+            progress = read_if_exists(spark, progress_path, PROGRESS)
+            before = None
+            if progress is not None:
+                before = progress.filter(F.col("batch_id") < batch_id).agg(F.max("watermark")).first()[0]
+            latest = batch.agg(F.max(F.coalesce(F.col(spec.item_time), F.col("ts")))).first()[0]
+            candidates = [w for w in [before, latest - lateness if latest is not None else None] if w is not None]
+            now = max(candidates) if candidates else None
+            spark.createDataFrame([(batch_id, now)], PROGRESS).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(progress_path)
+            if now is None:
+                return
+
+            all_items = spark.read.schema(_ddl_with(spec.items)).parquet(items_path)
+            t = F.col(spec.item_time)
+            due = (F.col("batch_id") == batch_id) & (t <= F.lit(now))
+            if before is not None:
+                due = due | ((F.col("batch_id") < batch_id) & (t > F.lit(before)) & (t <= F.lit(now)))
+            ready = all_items.filter(F.col("batch_id") <= batch_id).filter(due).drop("day", "batch_id").persist()
+            try:
+                span = ready.agg(F.min(spec.item_time), F.max(spec.item_time)).first()
+                if span[0] is None:
+                    return
+                lo, hi = span[0] - spec.reach, span[1] + spec.reach
+                stored_events = (spark.read.schema(_ddl_with(spec.events)).parquet(events_path)
+                                 .filter((F.col("batch_id") <= batch_id) & (F.col("day") >= F.lit(lo.date()))
+                                         & (F.col("day") <= F.lit(hi.date())))
+                                 .filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
+                                 .drop("day", "batch_id"))
+                decided = spec.decide(spark, root, ready, stored_events).withColumn("batch_id", lit_batch)
+                _write(decided, os.path.join(out, "decided"), ["batch_id"], spec.out_format)
+            finally:
+                ready.unpersist()
+        finally:
+            batch.unpersist()
+    return process
+
+
+def _tagged(df: DataFrame, source: str, items_cols: list[str], events_cols: list[str], types: dict) -> DataFrame:
+    cols = []
+    for name in dict.fromkeys(items_cols + events_cols):
+        cols.append(F.col(name) if name in df.columns else F.lit(None).cast(types[name]).alias(name))
+    return df.select(F.lit(source).alias("_source"), *cols)
+
+
+def run_finalizing(spark: SparkSession, root: str, log_root: str, out: str, spec: Finalizing,
+                   lateness: dt.timedelta = DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> None:
+    """Run the stream over everything the two logs hold now, resuming from ``out/_checkpoint``."""
+    items = read_log(spark, log_root, spec.items, stream=True, max_files_per_trigger=max_files_per_trigger)
+    events = read_log(spark, log_root, spec.events, stream=True, max_files_per_trigger=max_files_per_trigger)
+    types = {f.name: f.dataType.simpleString() for f in items.schema.fields + events.schema.fields}
+    ic, ec = items.columns, events.columns
+    both = _tagged(items, "item", ic, ec, types).unionByName(_tagged(events, "event", ic, ec, types))
+    query = (both.writeStream.foreachBatch(finalize_batch(spark, root, out, spec, lateness))
+             .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
