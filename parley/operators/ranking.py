@@ -70,13 +70,16 @@ def global_positions(df: DataFrame, order_cols: list[str], out_col: str = "pos",
     range_id = F.lit(0)
     for bound in bounds:
         range_id = range_id + F.when(_at_or_after(keys, bound), 1).otherwise(0)
+    within = Window.partitionBy("_range").orderBy(*order_cols)
     ranged = df.withColumn("_range", range_id)
+    if not bounds:
+        return (ranged.withColumn(out_col, (F.row_number().over(within) + F.lit(start - 1)).cast("bigint"))
+                .drop("_range"))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_range", "_offset")
-    within = Window.partitionBy("_range").orderBy(*order_cols)
     return (ranged.join(F.broadcast(offsets), "_range")
             .withColumn(out_col, (F.col("_offset") + F.row_number().over(within) + F.lit(start - 1)).cast("bigint"))
             .drop("_range", "_offset"))

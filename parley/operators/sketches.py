@@ -97,12 +97,12 @@ def heavy_hitters(keys: DataFrame, key_col: str, k: int = HEAVY_SUMMARY_SIZE,
     """
     summaries = keys.select(F.col(key_col).cast("bigint").alias("key")).filter(F.col("key").isNotNull()).mapInPandas(
         _frequent_summary(k), "key bigint, count bigint")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("_est")).withColumn("_one", F.lit(1))
-    total = merged.filter(F.col("key").isNull()).select(F.col("_est").alias("_total"), "_one")
+    merged = summaries.groupBy("key").agg(F.sum("count").alias("_est"))
+    total = merged.filter(F.col("key").isNull()).first()
+    rows = total["_est"] if total is not None else 0
     threshold = (min_share + max_miss) / 2
-    # ``total`` is one row.
-    shares = merged.filter(F.col("key").isNotNull()).join(F.broadcast(total), "_one")
-    return shares.select(F.col("key").alias(key_col), (F.col("_est") / F.col("_total")).alias("share")).filter(
+    return merged.filter(F.col("key").isNotNull()).select(
+        F.col("key").alias(key_col), (F.col("_est") / F.lit(max(rows, 1))).alias("share")).filter(
         F.col("share") >= threshold)
 
 
