@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parley.functions.times import utc_date
 from parley.functions.paths import LOGIN_ROUTES, PUBLIC_ROUTES, room_slug, route_of
 from parley.operators.intervals import fold_intervals
 
@@ -46,7 +47,7 @@ def gate_requests(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
 def page_views_by_route(requests: DataFrame, auth_events: DataFrame) -> DataFrame:
     """Daily requests per route, with anonymous ones and login redirects."""
     gated = gate(requests, login_sessions(auth_events))
-    return gated.groupBy(F.to_date("ts").alias("day"), "route").agg(
+    return gated.groupBy(utc_date(F.col("ts")).alias("day"), "route").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("session_id").isNull()).alias("anonymous"),
         F.count_if(F.col("access") == F.lit(LOGIN_REDIRECT)).alias("redirected"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parley.functions.times import utc_date
 from parley.functions.text import code_points, is_blank, is_empty
 from parley.operators.history import MESSAGE_COLUMNS, distinct_messages
 
@@ -21,7 +22,7 @@ BURST_GAP = "30 MINUTES"
 def room_daily_activity(messages: DataFrame) -> DataFrame:
     """Per room and UTC day: messages, distinct authors, empty messages, first and last times."""
     m = distinct_messages(messages)
-    return m.groupBy("room_id", F.to_date("date_added").alias("day")).agg(
+    return m.groupBy("room_id", utc_date(F.col("date_added")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("user_id").alias("authors"),
         F.count_if(is_empty(F.col("content"))).alias("empty"),
@@ -62,7 +63,7 @@ def empty_rooms(rooms: DataFrame, messages: DataFrame) -> DataFrame:
 
 def top_rooms_daily(messages: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC day, the ``k`` rooms with the most messages (ties to the lower room id)."""
-    counts = distinct_messages(messages).groupBy(F.to_date("date_added").alias("day"), "room_id").agg(
+    counts = distinct_messages(messages).groupBy(utc_date(F.col("date_added")).alias("day"), "room_id").agg(
         F.count(F.lit(1)).alias("messages"))
     w = Window.partitionBy("day").orderBy(F.col("messages").desc(), F.col("room_id").asc())
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
@@ -79,7 +80,7 @@ def top_posters_per_room(messages: DataFrame, k: int = 3) -> DataFrame:
 
 def active_users_daily(messages: DataFrame) -> DataFrame:
     """Per UTC day: messages, distinct posters and distinct rooms, orphans included."""
-    return distinct_messages(messages).groupBy(F.to_date("date_added").alias("day")).agg(
+    return distinct_messages(messages).groupBy(utc_date(F.col("date_added")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("user_id").alias("active_users"),
         F.count_distinct("room_id").alias("active_rooms"))
@@ -114,7 +115,7 @@ def conversation_bursts(messages: DataFrame, gap: str = BURST_GAP) -> DataFrame:
     one room, apart from those over the per-day summary.
     """
     m = distinct_messages(messages).select("room_id", "id", "user_id", "date_added").withColumn(
-        "day", F.to_date("date_added"))
+        "day", utc_date(F.col("date_added")))
     in_day = Window.partitionBy("room_id", "day").orderBy("date_added", "id")
     m = m.withColumn("_prev", F.lag("date_added").over(in_day))
     days = m.groupBy("room_id", "day").agg(F.max("date_added").alias("_last"))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parley.functions.times import utc_date
 from parley.functions.paths import group_of, room_name
 from parley.operators.delivery import subscription_intervals
 
@@ -14,7 +15,7 @@ from parley.operators.delivery import subscription_intervals
 
 def rejection_report(resolved: DataFrame) -> DataFrame:
     """Rejected frames per UTC day and reason."""
-    return resolved.filter(~F.col("accepted")).groupBy(F.to_date("received_at").alias("day"), "reason").agg(
+    return resolved.filter(~F.col("accepted")).groupBy(utc_date(F.col("received_at")).alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("frames"))
 
 

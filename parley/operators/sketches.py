@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parley.functions.times import utc_date
 from parley.functions.text import code_points
 from parley.operators.history import MESSAGE_COLUMNS, distinct_messages
 
@@ -36,7 +37,7 @@ def approx_distinct(col: str) -> F.Column:
 
 def approx_active_users_daily(messages: DataFrame) -> DataFrame:
     """Per UTC day, the estimated number of distinct posters."""
-    return messages.groupBy(F.to_date("date_added").alias("day")).agg(approx_distinct("user_id").alias("active_users"))
+    return messages.groupBy(utc_date(F.col("date_added")).alias("day")).agg(approx_distinct("user_id").alias("active_users"))
 
 
 def approx_distinct_authors(messages: DataFrame) -> DataFrame:

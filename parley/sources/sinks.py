@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.functions.times import utc_date
+
 
 def read_if_exists(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
     """The Parquet dataset at ``path`` with schema ``ddl``, or None when nothing is stored there."""
@@ -52,4 +54,4 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def with_day(df: DataFrame, ts_col: str) -> DataFrame:
     """Add ``day``, the UTC calendar date of ``ts_col``."""
-    return df.withColumn("day", F.to_date(F.col(ts_col)))
+    return df.withColumn("day", utc_date(F.col(ts_col)))

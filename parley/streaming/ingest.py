@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parley.functions.times import utc_hour
 from parley.operators import resolve
 from parley.sources.sinks import read_if_exists, with_day
 from parley.sources.tables import read_log, scan_table
@@ -65,7 +66,7 @@ def ingest_batch(spark: SparkSession, root: str, out: str):
             rejected = rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
             _overwrite_partitions(accepted, os.path.join(out, "messages"), ["day", "batch_id"])
             _overwrite_partitions(rejected, os.path.join(out, "quarantine"), ["day", "batch_id"])
-            hourly = rejected.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "reason", "batch_id").agg(
+            hourly = rejected.groupBy(utc_hour(F.col("received_at")).alias("hour"), "reason", "batch_id").agg(
                 F.count(F.lit(1)).alias("frames"))
             _overwrite_partitions(hourly, os.path.join(out, "rejection_counts"), ["batch_id"])
             windows = accepted.groupBy("room_id", F.window("date_added", WINDOW).alias("w"), "batch_id").agg(

@@ -67,3 +67,15 @@ def test_sample_is_fixed_by_seed_and_sized(spark, sf001):
     sizes = {r["room_id"]: r["count"] for r in a.groupBy("room_id").count().collect()}
     totals = {r["room_id"]: r["n"] for r in messages.groupBy("room_id").agg(F.count_distinct("id").alias("n")).collect()}
     assert sizes == {room: min(10, n) for room, n in totals.items()}
+
+
+def test_days_are_utc_days_in_any_session_time_zone(spark, sf001):
+    from parley.operators import analytics
+    messages = scan_table(spark, sf001, "messages")
+    utc = sorted(analytics.active_users_daily(messages).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = sorted(analytics.active_users_daily(messages).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
