@@ -13,14 +13,20 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def _floor_to(ts: Column, unit: int) -> Column:
+    """Epoch microseconds of ``ts`` rounded down to a multiple of ``unit``, in exact integer arithmetic."""
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(unit))
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date((_floor_to(ts, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """The start of the UTC clock hour holding a timestamp."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    return F.timestamp_micros(_floor_to(ts, MICROS_PER_HOUR))
 
 
 def day_start(day: Column) -> Column:

@@ -41,12 +41,11 @@ def _at_or_after(keys: list[Column], bound: tuple) -> Column:
     return expr
 
 
-def range_bounds(df: DataFrame, order_cols: list[str], ranges: int, seed: int = 17) -> list[tuple]:
-    """``ranges - 1`` lexicographic cut points of the order key, from a sample."""
+def range_bounds(df: DataFrame, order_cols: list[str], ranges: int, total: int, seed: int = 17) -> list[tuple]:
+    """``ranges - 1`` lexicographic cut points of the order key, from a sample of ``df`` (``total`` rows)."""
     if ranges <= 1:
         return []
     keys = [_sortable(df, c).alias(f"_k{i}") for i, c in enumerate(order_cols)]
-    total = df.count()
     want = min(MAX_SAMPLE, SAMPLES_PER_RANGE * ranges)
     fraction = min(1.0, want / max(total, 1))
     sample = df.select(*keys).sample(False, fraction, seed).dropna().orderBy(
@@ -65,7 +64,7 @@ def global_positions(df: DataFrame, order_cols: list[str], out_col: str = "pos",
     """
     total = df.count()
     ranges = max(1, math.ceil(total / rows_per_range))
-    bounds = range_bounds(df, order_cols, ranges)
+    bounds = range_bounds(df, order_cols, ranges, total)
     keys = [_sortable(df, c) for c in order_cols]
     range_id = F.lit(0)
     for bound in bounds:

@@ -194,3 +194,39 @@ def test_components(spark, tables):
     got = {(r["kind"], r["node_id"]): (r["component"], r["size"])
            for r in graph.room_user_components(spark, tables["messages"]).collect()}
     assert got == want
+
+
+def test_recommendations(spark, tables):
+    from parley.operators import recommend
+    room_ids = {r["id"] for r in tables["rooms"].collect()}
+    edges = {(m["user_id"], m["room_id"]) for m in tables["messages"].select("user_id", "room_id").distinct().collect()
+             if m["room_id"] in room_ids}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for u, r in edges:
+        a, b = find(("user", u)), find(("room", r))
+        if a != b:
+            parent[a] = b
+    score = defaultdict(int)
+    for _, r in edges:
+        score[r] += 1
+    rooms_of = defaultdict(list)
+    for r in score:
+        rooms_of[find(("room", r))].append(r)
+    posted = defaultdict(set)
+    for u, r in edges:
+        posted[u].add(r)
+    want = set()
+    for u, mine in posted.items():
+        ranked = sorted(rooms_of[find(("user", u))], key=lambda r: (-score[r], r))
+        picks = [r for r in ranked if r not in mine][:5]
+        want |= {(u, i + 1, r, score[r]) for i, r in enumerate(picks)}
+    got = {(r["user_id"], r["rank"], r["room_id"], r["score"])
+           for r in recommend.room_recommendations(spark, tables["messages"], tables["rooms"]).collect()}
+    assert got == want
