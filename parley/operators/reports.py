@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +67,3 @@ def frames_per_connection(resolved: DataFrame, subs: DataFrame) -> DataFrame:
     subscribed = subs.select("conn_id").distinct().withColumn("subscribed", F.lit(True))
     return per_conn.join(subscribed, "conn_id", "left").withColumn(
         "subscribed", F.coalesce(F.col("subscribed"), F.lit(False)))
-
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

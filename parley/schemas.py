@@ -6,8 +6,6 @@ differ from these is refused by ``parley.sources.tables.scan_table``.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 ROOMS = "id BIGINT, name STRING, slug STRING"
 USERS = "id BIGINT, username STRING"
 MESSAGES = "id BIGINT, room_id BIGINT, user_id BIGINT, content STRING, date_added TIMESTAMP"
@@ -32,7 +30,3 @@ TABLES: dict[str, str] = {
     "common_passwords": COMMON_PASSWORDS,
 }
 
-
-def struct_of(spark, name: str) -> T.StructType:
-    """The StructType of a table, from its DDL."""
-    return spark.createDataFrame([], TABLES[name]).schema

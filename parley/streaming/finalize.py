@@ -89,10 +89,14 @@ def finalize_batch(spark: SparkSession, root: str, out: str, spec: Finalizing, l
 
             all_items = spark.read.schema(_ddl_with(spec.items)).parquet(items_path)
             t = F.col(spec.item_time)
-            due = (F.col("batch_id") == batch_id) & (t <= F.lit(now))
+            # Partition filters: this batch's items, or earlier items of the days the watermark just crossed.
+            parts = F.col("batch_id") == batch_id
+            due = parts & (t <= F.lit(now))
             if before is not None:
+                parts = parts | ((F.col("batch_id") < batch_id) & (F.col("day") >= F.lit(before.date()))
+                                 & (F.col("day") <= F.lit(now.date())))
                 due = due | ((F.col("batch_id") < batch_id) & (t > F.lit(before)) & (t <= F.lit(now)))
-            ready = all_items.filter(F.col("batch_id") <= batch_id).filter(due).drop("day", "batch_id").persist()
+            ready = all_items.filter(parts).filter(due).drop("day", "batch_id").persist()
             try:
                 span = ready.agg(F.min(spec.item_time), F.max(spec.item_time)).first()
                 if span[0] is None:

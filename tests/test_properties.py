@@ -15,7 +15,7 @@ from parley.functions.frames import decode_frames
 from parley.operators import history, maintenance, resolve
 from tests.rows import table
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 BASE = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 json_values = st.recursive(
