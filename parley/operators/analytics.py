@@ -19,6 +19,11 @@ from parley.operators.history import MESSAGE_COLUMNS, distinct_messages
 BURST_GAP = "30 MINUTES"
 
 
+def flag_empty(messages: DataFrame) -> DataFrame:
+    """Per distinct message: whether its content is exactly the empty string (blank text is not empty)."""
+    return distinct_messages(messages).select("id", is_empty(F.col("content")).alias("is_empty"))
+
+
 def room_daily_activity(messages: DataFrame) -> DataFrame:
     """Per room and UTC day: messages, distinct authors, empty messages, first and last times."""
     m = distinct_messages(messages)
