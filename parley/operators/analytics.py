@@ -12,13 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.functions.times import utc_date
+from parley.functions.times import day_start, utc_date
 from parley.functions.text import code_points, is_blank, is_empty
 from parley.operators.history import MESSAGE_COLUMNS, distinct_messages
 
 BURST_GAP = "30 MINUTES"
 
 
+def room_activity_heatmap(messages: DataFrame) -> DataFrame:
+    """Per room, UTC weekday (1 = Monday) and UTC hour of day: messages and distinct authors.
+
+    The weekly rhythm of each room, for planning moderation shifts.
+    """
+    m = distinct_messages(messages)
+    day = utc_date(F.col("date_added"))
+    hour = ((F.unix_micros("date_added") - F.unix_micros(day_start(day))) / F.lit(3_600_000_000)).cast("int")
+    return m.groupBy("room_id", ((F.dayofweek(day) + 5) % 7 + 1).alias("weekday"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("authors"))
+
+
 def flag_empty(messages: DataFrame) -> DataFrame:
     """Per distinct message: whether its content is exactly the empty string (blank text is not empty)."""
     return distinct_messages(messages).select("id", is_empty(F.col("content")).alias("is_empty"))

@@ -9,6 +9,10 @@ from parley.operators import access, analytics, graph, recommend, sketches
 from parley.plans.inputs import Tables
 
 
+def room_activity_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.room_activity_heatmap(Tables(spark, root).messages)
+
+
 def flag_empty(spark: SparkSession, root: str) -> DataFrame:
     return analytics.flag_empty(Tables(spark, root).messages)
 
