@@ -3,8 +3,10 @@
 The graph links each user to every room they posted in.  Components are
 found by label propagation on the edge table: every room starts with its
 own id as label, users take the smallest label of their rooms, rooms take
-the smallest label of their users, until no label changes.  Each round is
-two joins and two aggregations over the distinct edges; the labels are
+the smallest label of their users, and then the label of the room their
+label names (pointer jumping, which halves the rounds needed along long
+chains), until no label changes.  Each round is a few joins and
+aggregations over the distinct edges and the room labels; the labels are
 checkpointed to the shared checkpoint folder each round so the lineage
 stays short and a lost executor only repeats one round.
 """
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 
 from parley.session import shared_dir
 
-MAX_ROUNDS = 100
 
 
 def edges_of(messages: DataFrame) -> DataFrame:
@@ -24,20 +25,26 @@ def edges_of(messages: DataFrame) -> DataFrame:
     return messages.select("user_id", "room_id").distinct()
 
 
-def room_user_components(spark, messages: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per node (user or room): its component, named by the smallest room id in it, and the component size."""
+def room_user_components(spark, messages: DataFrame) -> DataFrame:
+    """Per node (user or room): its component, named by the smallest room id in it, and the component size.
+
+    Rounds run until no label changes; labels only decrease, so this ends.
+    """
     shared_dir(spark)
     edges = edges_of(messages).checkpoint()
     labels = edges.select("room_id").distinct().withColumn("label", F.col("room_id")).checkpoint()
-    users = None
-    for _ in range(max_rounds):
+    while True:
         users = edges.join(labels, "room_id").groupBy("user_id").agg(F.min("label").alias("label"))
         proposed = edges.join(users, "user_id").groupBy("room_id").agg(F.min("label").alias("_new"))
-        updated = labels.join(proposed, "room_id", "left").select(
-            "room_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-            (F.col("_new") < F.col("label")).alias("_changed")).checkpoint()
-        changed = updated.filter(F.col("_changed")).count()
-        labels = updated.select("room_id", "label")
+        stepped = labels.join(proposed, "room_id", "left").select(
+            "room_id", F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"))
+        # Pointer jumping: a room's label is itself a room; take that room's label too.
+        target = stepped.select(F.col("room_id").alias("label"), F.col("label").alias("_via"))
+        updated = stepped.join(target, "label", "left").select(
+            "room_id", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label")).checkpoint()
+        changed = updated.join(labels.withColumnRenamed("label", "_old"), "room_id").filter(
+            F.col("label") < F.col("_old")).count()
+        labels = updated
         if changed == 0:
             break
     users = edges.join(labels, "room_id").groupBy("user_id").agg(F.min("label").alias("label"))

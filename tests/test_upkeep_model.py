@@ -230,3 +230,13 @@ def test_recommendations(spark, tables):
     got = {(r["user_id"], r["rank"], r["room_id"], r["score"])
            for r in recommend.room_recommendations(spark, tables["messages"], tables["rooms"]).collect()}
     assert got == want
+
+
+def test_components_of_a_long_chain(spark):
+    import datetime as dt
+    from tests.rows import table
+    # A made-up chain: user k posts in rooms k and k + 1, so the graph is one path of 121 nodes.
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(2 * k + j, k + j, k, "x", at) for k in range(60) for j in range(2)]
+    got = graph.room_user_components(spark, table(spark, "messages", rows)).collect()
+    assert {(r["component"], r["size"]) for r in got} == {(0, 121)}
