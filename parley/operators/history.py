@@ -66,9 +66,11 @@ def unique_room_by_slug(rooms: DataFrame, slug: str) -> DataFrame:
 
 def room_history(messages: DataFrame, rooms: DataFrame, slug: str = "lobby", n: int = HISTORY_SIZE) -> DataFrame:
     """One room's history page, chosen by exact slug; authors are not checked."""
-    room = unique_room_by_slug(rooms, slug)
-    # At most one row: a broadcast with a proven bound.
-    mine = messages.join(F.broadcast(room), "room_id", "left_semi")
+    # At most one id comes back; as a literal it reaches the Parquet scan, which can
+    # skip the row groups of every other room.
+    found = unique_room_by_slug(rooms, slug).collect()
+    room_id = found[0]["room_id"] if found else None
+    mine = messages.filter(F.col("room_id") == F.lit(room_id)) if room_id is not None else messages.limit(0)
     return first_messages(mine, n).select("pos", F.col("id").alias("message_id"), "user_id", "content", "date_added")
 
 
