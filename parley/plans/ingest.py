@@ -21,6 +21,8 @@ from parley.sources.sinks import append_new, with_day, write_json_lines, write_s
 from parley.operators.delivery import deliveries, subscriptions
 
 MESSAGES_BY_DAY = schemas.MESSAGES + ", day DATE"
+# Message snapshots are written in this order within each file, for row-group skipping by room.
+MESSAGE_ORDER = ["room_id", "date_added", "id"]
 QUARANTINE = "frame_id BIGINT, conn_id BIGINT, path STRING, payload STRING, received_at TIMESTAMP, reason STRING, day DATE"
 
 
@@ -76,7 +78,7 @@ def merge_messages(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or run_dir(spark, "merge")
     merged = maintenance.merge_messages(t.messages, resolve.accepted_messages(t.frames, t.users, t.rooms))
     path = os.path.join(out, "messages")
-    write_snapshot(merged, path)
+    write_snapshot(merged, path, sort_by=MESSAGE_ORDER)
     return spark.read.schema(schemas.MESSAGES).parquet(path)
 
 
@@ -87,7 +89,8 @@ def repair_messages(spark: SparkSession, root: str, out: str | None = None) -> D
     judged = maintenance.repair_messages(t.messages, t.rooms, t.users)
     write_snapshot(judged, os.path.join(out, "judged"))
     judged = spark.read.parquet(os.path.join(out, "judged"))
-    write_snapshot(judged.filter(F.col("kept")).select(*history.MESSAGE_COLUMNS), os.path.join(out, "messages"))
+    write_snapshot(judged.filter(F.col("kept")).select(*history.MESSAGE_COLUMNS), os.path.join(out, "messages"),
+                   sort_by=MESSAGE_ORDER)
     write_snapshot(judged.filter(~F.col("kept")), os.path.join(out, "orphans"))
     return judged
 
@@ -109,7 +112,7 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
     write_snapshot(judged.filter(~F.col("kept")), os.path.join(out, "orphans"))
     snapshot_path = os.path.join(out, "messages")
     write_snapshot(with_day(judged.filter(F.col("kept")).select(*history.MESSAGE_COLUMNS), "date_added"),
-                   snapshot_path, ["day"])
+                   snapshot_path, ["day"], sort_by=MESSAGE_ORDER)
     snapshot = spark.read.schema(MESSAGES_BY_DAY).parquet(snapshot_path).drop("day")
     write_snapshot(maintenance.audit_integrity(t.rooms, t.users, snapshot), os.path.join(out, "audit"))
     pages = history.room_histories(snapshot, t.rooms, t.users)

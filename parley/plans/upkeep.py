@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parley import schemas
 from parley.operators import accounts, analytics, maintenance
 from parley.plans.inputs import Tables
+from parley.plans.ingest import MESSAGE_ORDER
 from parley.session import run_dir
 from parley.sources.sinks import write_snapshot
 
@@ -39,7 +40,7 @@ def delete_rooms(spark: SparkSession, root: str, ids: DataFrame | None = None, o
     out = out or run_dir(spark, "delete-rooms")
     gone = ids if ids is not None else _divisible_by_five(t.rooms)
     rooms, messages = maintenance.delete_rooms(t.rooms, t.messages, gone)
-    write_snapshot(messages, os.path.join(out, "messages"))
+    write_snapshot(messages, os.path.join(out, "messages"), sort_by=MESSAGE_ORDER)
     write_snapshot(rooms, os.path.join(out, "rooms"))
     return spark.read.schema(schemas.MESSAGES).parquet(os.path.join(out, "messages"))
 
@@ -50,7 +51,7 @@ def delete_users(spark: SparkSession, root: str, ids: DataFrame | None = None, o
     out = out or run_dir(spark, "delete-users")
     gone = ids if ids is not None else _divisible_by_five(t.users)
     users, messages = maintenance.delete_users(t.users, t.messages, gone)
-    write_snapshot(messages, os.path.join(out, "messages"))
+    write_snapshot(messages, os.path.join(out, "messages"), sort_by=MESSAGE_ORDER)
     write_snapshot(users, os.path.join(out, "users"))
     return spark.read.schema(schemas.MESSAGES).parquet(os.path.join(out, "messages"))
 

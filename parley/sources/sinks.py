@@ -39,8 +39,15 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, ddl: s
     return spark.read.schema(ddl).parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a complete table to ``path`` (a location no other snapshot uses)."""
+def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   sort_by: list[str] | None = None) -> None:
+    """Write a complete table to ``path`` (a location no other snapshot uses).
+
+    ``sort_by`` orders rows within each task before writing, so Parquet
+    row-group statistics on those columns let later filters skip data.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
