@@ -1,7 +1,7 @@
 -- Access decision of each page request against live login sessions.
 WITH l AS (SELECT session_id, min(ts) AS start FROM auth_events WHERE kind = 'login' GROUP BY session_id),
 s AS (SELECT l.session_id, l.start,
-             least(coalesce(min(CASE WHEN o.ts >= l.start THEN o.ts END), l.start + INTERVAL 14 DAY), l.start + INTERVAL 14 DAY) AS "end"
+             least(coalesce(min(CASE WHEN o.ts >= l.start THEN o.ts END), l.start + INTERVAL 336 HOUR), l.start + INTERVAL 336 HOUR) AS "end"
       FROM l LEFT JOIN auth_events o ON o.session_id = l.session_id AND o.kind = 'logout'
       GROUP BY l.session_id, l.start),
 c AS (SELECT request_id, session_id, ts,

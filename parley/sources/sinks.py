@@ -24,6 +24,19 @@ def read_if_exists(spark: SparkSession, path: str, ddl: str) -> DataFrame | None
         return None
 
 
+def only_partitions_of(rows: DataFrame, stored: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``stored`` restricted to the ``day`` partitions that ``rows`` touch.
+
+    A copy of a stored row shares its day, so the anti join of an append only
+    needs those partitions; the distinct days of a log are few (bounded by
+    its time span, not its size) and, as literals, prune the scan.
+    """
+    if "day" not in partition_by:
+        return stored
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    return stored.filter(F.col("day").isin(days)) if days else stored.limit(0)
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, ddl: str,
                partition_by: list[str] | None = None) -> DataFrame:
     """Append the rows whose ``key`` is not stored at ``path`` yet; returns what was written."""
@@ -31,6 +44,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, ddl: s
     fresh = rows.dropDuplicates([key])
     if stored is not None:
         join_cols = [key] + [c for c in (partition_by or []) if c in rows.columns]
+        stored = only_partitions_of(fresh, stored, partition_by or [])
         fresh = fresh.join(stored.select(*join_cols), join_cols, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parley.functions.times import utc_hour
 from parley.operators import resolve
-from parley.sources.sinks import read_if_exists, with_day
+from parley.sources.sinks import only_partitions_of, read_if_exists, with_day
 from parley.sources.tables import read_log, scan_table
 
 MESSAGES = "id BIGINT, room_id BIGINT, user_id BIGINT, content STRING, date_added TIMESTAMP, day DATE, batch_id BIGINT"
@@ -45,7 +45,7 @@ def _not_stored_before(spark: SparkSession, rows: DataFrame, path: str, ddl: str
     stored = read_if_exists(spark, path, ddl)
     if stored is None:
         return rows
-    earlier = stored.filter(F.col("batch_id") < F.lit(batch_id)).select("day", key)
+    earlier = only_partitions_of(rows, stored, ["day"]).filter(F.col("batch_id") < F.lit(batch_id)).select("day", key)
     return rows.join(earlier, ["day", key], "left_anti")
 
 
