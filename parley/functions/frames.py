@@ -41,16 +41,22 @@ def decode_columns(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     ``username`` and ``room`` (string values only).
     """
     wrapped = _wrapped(F.col(payload_col))
-    parsed = F.from_json(wrapped, _VALUES, STRICT_JSON)
+    # One parse per row: the parsed array is its own column, referenced below.
+    out = df.withColumn("_p", F.from_json(wrapped, _VALUES, STRICT_JSON))
+    parsed = F.col("_p")
     ok = F.coalesce((F.size(parsed) == 2) & (parsed[1]["_end"] == 1) & parsed[0].isNotNull(), F.lit(False))
     obj = parsed[0]
     m, u, r = obj["message"], obj["username"], obj["room"]
-    out = df.withColumn("_ok", ok).withColumn("_m", F.when(F.col("_ok"), m)) \
-        .withColumn("_u", F.when(F.col("_ok"), u)).withColumn("_r", F.when(F.col("_ok"), r))
+    out = out.withColumn("_ok", ok).select(
+        *[c for c in out.columns], "_ok",
+        F.when(F.col("_ok"), m).alias("_m"), F.when(F.col("_ok"), u).alias("_u"), F.when(F.col("_ok"), r).alias("_r"))
     m_type = F.expr("schema_of_variant(_m)")
-    raw_text = F.from_json(wrapped, _MESSAGE_TEXT, STRICT_JSON)[0]["message"]
     is_string = m_type == F.lit("STRING")
     is_json_null = F.expr("is_variant_null(_m)")
+    # Only rows with a non-string, non-null message pay for the second parse.
+    out = out.withColumn("_raw", F.when(F.col("_m").isNotNull() & ~is_string & ~is_json_null,
+                                        F.from_json(wrapped, _MESSAGE_TEXT, STRICT_JSON)[0]["message"]))
+    raw_text = F.col("_raw")
     # Re-read text keeps key order but escapes characters outside the BMP;
     # the variant form keeps them as UTF-8 but sorts object keys.
     non_string = F.when(raw_text.rlike(r"\\u[dD][89abAB]"), F.to_json(F.col("_m"))).otherwise(raw_text)
@@ -76,7 +82,7 @@ def decode_columns(df: DataFrame, payload_col: str = "payload") -> DataFrame:
         F.when(F.col("message_type") == F.lit("STRING"), F.expr("substring(_q, 6, char_length(_q) - 6)"))
         .otherwise(F.col("message")),
     )
-    return out.drop("_ok", "_m", "_u", "_r", "_q")
+    return out.drop("_p", "_ok", "_m", "_u", "_r", "_q", "_raw")
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
