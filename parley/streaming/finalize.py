@@ -44,6 +44,11 @@ class Finalizing:
     out_format: str = "parquet"
 
 
+def _utc_day(instant: dt.datetime, shift: int = 0) -> dt.date:
+    """The UTC date of a collected timestamp (naive values are local time), moved by ``shift`` days."""
+    return (instant.astimezone(dt.timezone.utc) + dt.timedelta(days=shift)).date()
+
+
 def _ddl_with(name: str) -> str:
     return schemas.TABLES[name] + ", day DATE, batch_id BIGINT"
 
@@ -93,8 +98,8 @@ def finalize_batch(spark: SparkSession, root: str, out: str, spec: Finalizing, l
             parts = F.col("batch_id") == batch_id
             due = parts & (t <= F.lit(now))
             if before is not None:
-                parts = parts | ((F.col("batch_id") < batch_id) & (F.col("day") >= F.lit(before.date()))
-                                 & (F.col("day") <= F.lit(now.date())))
+                parts = parts | ((F.col("batch_id") < batch_id) & (F.col("day") >= F.lit(_utc_day(before, -1)))
+                                 & (F.col("day") <= F.lit(_utc_day(now, 1))))
                 due = due | ((F.col("batch_id") < batch_id) & (t > F.lit(before)) & (t <= F.lit(now)))
             ready = all_items.filter(parts).filter(due).drop("day", "batch_id").persist()
             try:
@@ -103,8 +108,8 @@ def finalize_batch(spark: SparkSession, root: str, out: str, spec: Finalizing, l
                     return
                 lo, hi = span[0] - spec.reach, span[1] + spec.reach
                 stored_events = (spark.read.schema(_ddl_with(spec.events)).parquet(events_path)
-                                 .filter((F.col("batch_id") <= batch_id) & (F.col("day") >= F.lit(lo.date()))
-                                         & (F.col("day") <= F.lit(hi.date())))
+                                 .filter((F.col("batch_id") <= batch_id) & (F.col("day") >= F.lit(_utc_day(lo, -1)))
+                                         & (F.col("day") <= F.lit(_utc_day(hi, 1))))
                                  .filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
                                  .drop("day", "batch_id"))
                 decided = spec.decide(spark, root, ready, stored_events).withColumn("batch_id", lit_batch)

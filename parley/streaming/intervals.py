@@ -26,50 +26,50 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from parley.functions.paths import group_of, room_name
 
 DEFAULT_LATENESS = "4 days"
-STATE_SCHEMA = "start TIMESTAMP, carry STRING, ends ARRAY<TIMESTAMP>, emitted BOOLEAN"
+STATE_SCHEMA = "start BIGINT, carry STRING, ends ARRAY<BIGINT>, emitted BOOLEAN"
 
 
 def interval_folder(start_kind: str, cap: dt.timedelta, carry_col: str):
-    """The state function folding one key's events into at most one interval."""
-    cap_ms = int(cap.total_seconds() * 1000)
+    """The state function folding one key's events into at most one interval.
 
-    def millis(ts) -> int:
-        return int(pd.Timestamp(ts).value // 1_000_000)
+    Times travel as epoch microseconds, so nothing depends on time zones.
+    """
+    cap_us = int(cap.total_seconds() * 1_000_000)
 
     def emit(key, start, carry, end):
-        return pd.DataFrame({"key": [key], "carry": [carry], "start": [start], "end": [end]})
+        return pd.DataFrame({"key": [key], "carry": [carry], "start_us": [start], "end_us": [end]})
 
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (k,) = key
         if state.exists:
             start, carry, ends, emitted = state.get
-            ends = list(ends or [])
+            ends = [int(e) for e in (ends or [])]
         else:
             start, carry, ends, emitted = None, None, [], False
         if state.hasTimedOut:
             state.remove()
             if not emitted and start is not None:
-                yield emit(k, start, carry, pd.Timestamp(start) + cap)
+                yield emit(k, start, carry, start + cap_us)
             return
         for pdf in batches:
-            for ts, kind, value in zip(pdf["ts"], pdf["kind"], pdf[carry_col]):
+            for ts, kind, value in zip(pdf["ts_us"], pdf["kind"], pdf[carry_col]):
+                ts = int(ts)
                 if kind == start_kind:
                     if start is None or ts < start:
                         start, carry = ts, value
                 elif ts not in ends:
                     ends.append(ts)
-        watermark = state.getCurrentWatermarkMs()
+        watermark_us = state.getCurrentWatermarkMs() * 1000
         if start is not None and not emitted:
             after = [e for e in ends if e >= start]
-            limit = pd.Timestamp(start) + cap
             if after:
-                yield emit(k, start, carry, min(min(after), limit))
+                yield emit(k, start, carry, min(min(after), start + cap_us))
                 emitted = True
-            elif millis(start) + cap_ms < watermark:
-                yield emit(k, start, carry, limit)
+            elif start + cap_us < watermark_us:
+                yield emit(k, start, carry, start + cap_us)
                 emitted = True
         anchor = start if start is not None else max(ends)
-        state.setTimeoutTimestamp(max(millis(anchor) + cap_ms + 1, watermark + 1))
+        state.setTimeoutTimestamp(max((anchor + cap_us) // 1000 + 1, watermark_us // 1000 + 1))
         state.update((start, carry, ends, emitted))
 
     return fold
@@ -79,12 +79,14 @@ def fold_stream(events: DataFrame, key: str, start_kind: str, cap: dt.timedelta,
                 carry_type: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Intervals ``(key, carry, start, end)`` from a stream of start and end events."""
     typed = events.select(F.col(key).alias("key"), F.col("kind"), F.col("ts").cast("timestamp").alias("ts"),
+                          F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
                           F.col(carry_col).cast("string").alias("carry_in"))
     folded = typed.withWatermark("ts", lateness).groupBy("key").applyInPandasWithState(
         interval_folder(start_kind, cap, "carry_in"),
-        "key BIGINT, carry STRING, start TIMESTAMP, end TIMESTAMP",
+        "key BIGINT, carry STRING, start_us BIGINT, end_us BIGINT",
         STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return folded.withColumn("carry", F.col("carry").cast(carry_type))
+    return folded.select("key", F.col("carry").cast(carry_type).alias("carry"),
+                         F.timestamp_micros("start_us").alias("start"), F.timestamp_micros("end_us").alias("end"))
 
 
 def stream_subscriptions(connection_events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
