@@ -21,6 +21,8 @@ from parley.sources.sinks import append_new, with_day, write_json_lines, write_s
 from parley.operators.delivery import deliveries, subscriptions
 
 MESSAGES_BY_DAY = schemas.MESSAGES + ", day DATE"
+# Constraints a refreshed message snapshot must satisfy.
+REFRESH_GUARANTEES = ("messages_id_duplicate", "messages_orphan_room", "messages_orphan_user", "messages_id_null")
 # Message snapshots are written in this order within each file, for row-group skipping by room.
 MESSAGE_ORDER = ["room_id", "date_added", "id"]
 QUARANTINE = "frame_id BIGINT, conn_id BIGINT, path STRING, payload STRING, received_at TIMESTAMP, reason STRING, day DATE"
@@ -98,9 +100,11 @@ def repair_messages(spark: SparkSession, root: str, out: str | None = None) -> D
 def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Nightly refresh: ingest the log, merge it, drop copies and orphans, rebuild every history page.
 
-    Writes ``quarantine`` (rejected frames), ``messages`` (the refreshed
-    snapshot, by day), ``orphans`` and ``histories`` under the run folder,
-    and ``audit`` with the integrity counts of the new snapshot.
+    Writes ``ingest`` (accepted frames and the quarantine of rejected
+    ones), ``judged`` (every merged message with its verdict), ``orphans``,
+    ``messages`` (the refreshed snapshot, by day), ``audit`` with the
+    integrity counts of the new snapshot, and ``histories``.  Fails when the
+    audit finds copies or orphans in the new snapshot.
     """
     t = Tables(spark, root)
     out = out or run_dir(spark, "refresh")
@@ -108,13 +112,21 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
     store_frames(spark, resolved, os.path.join(out, "ingest"))
     ingested = spark.read.schema(MESSAGES_BY_DAY).parquet(os.path.join(out, "ingest", "messages"))
     merged = maintenance.merge_messages(t.messages, ingested.drop("day"))
-    judged = maintenance.repair_messages(merged, t.rooms, t.users)
+    # Judged once and stored; the orphans and the new snapshot are both read from it.
+    write_snapshot(maintenance.repair_messages(merged, t.rooms, t.users), os.path.join(out, "judged"))
+    judged = spark.read.parquet(os.path.join(out, "judged"))
     write_snapshot(judged.filter(~F.col("kept")), os.path.join(out, "orphans"))
     snapshot_path = os.path.join(out, "messages")
     write_snapshot(with_day(judged.filter(F.col("kept")).select(*history.MESSAGE_COLUMNS), "date_added"),
                    snapshot_path, ["day"], sort_by=MESSAGE_ORDER)
     snapshot = spark.read.schema(MESSAGES_BY_DAY).parquet(snapshot_path).drop("day")
-    write_snapshot(maintenance.audit_integrity(t.rooms, t.users, snapshot), os.path.join(out, "audit"))
+    audit_path = os.path.join(out, "audit")
+    write_snapshot(maintenance.audit_integrity(t.rooms, t.users, snapshot), audit_path)
+    # The audit is one row per constraint (14 rows); the refresh must leave no copies and no orphans.
+    broken = {r["check"]: r["violations"] for r in spark.read.parquet(audit_path).collect()
+              if r["check"] in REFRESH_GUARANTEES and r["violations"]}
+    if broken:
+        raise RuntimeError(f"refreshed message snapshot fails its audit: {broken}")
     pages = history.room_histories(snapshot, t.rooms, t.users)
     pages_path = os.path.join(out, "histories")
     write_snapshot(pages, pages_path)
