@@ -19,7 +19,7 @@ SLUG = __import__("re").compile(r"[A-Za-z0-9_-]*\Z")
 def tables(request, spark, data_dir):
     root = os.path.join(data_dir, request.param)
     names = ["rooms", "users", "messages", "frames", "signups", "room_changes", "common_passwords", "auth_events"]
-    return {n: scan_table(spark, root, n) for n in names}
+    return {"root": root, **{n: scan_table(spark, root, n) for n in names}}
 
 
 def _blank(text):
@@ -240,3 +240,22 @@ def test_components_of_a_long_chain(spark):
     rows = [(2 * k + j, k + j, k, "x", at) for k in range(60) for j in range(2)]
     got = graph.room_user_components(spark, table(spark, "messages", rows)).collect()
     assert {(r["component"], r["size"]) for r in got} == {(0, 121)}
+
+
+def test_daily_refresh_pages(spark, tables, tmp_path):
+    from parley.operators import resolve
+    from parley.plans import ingest
+    rooms = {r["id"]: r["slug"] for r in tables["rooms"].collect()}
+    users = {r["id"]: r["username"] for r in tables["users"].collect()}
+    snapshot = {m["id"]: m for m in tables["messages"].collect()}
+    for r in resolve.ingest_frames(tables["frames"], tables["users"], tables["rooms"]).collect():
+        if r["accepted"] and r["id"] not in snapshot:
+            snapshot[r["id"]] = r
+    per_room = defaultdict(list)
+    for m in snapshot.values():
+        if m["room_id"] in rooms and m["user_id"] in users:
+            per_room[m["room_id"]].append((m["date_added"], m["id"], users[m["user_id"]], m["content"]))
+    want = {(room, rooms[room], pos + 1, mid, name, content, at)
+            for room, ms in per_room.items() for pos, (at, mid, name, content) in enumerate(sorted(ms)[:25])}
+    got = {tuple(r) for r in ingest.daily_refresh(spark, tables["root"], str(tmp_path / "refresh")).collect()}
+    assert got == want
