@@ -96,3 +96,22 @@ def test_finalizing_streams_resume_without_loss_or_repeats(spark, sf001):
     want = activity.gate_requests(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replayed_micro_batch_changes_nothing(spark, sf001):
+    out = run_dir(spark, "test-replay")
+    frames = scan_table(spark, sf001, "frames")
+    first = frames.filter(F.col("frame_id") % 2 == 0)
+    later = frames.filter(F.col("frame_id") % 3 == 0)
+    process = stream_ingest_module.ingest_batch(spark, sf001, out)
+    process(first, 0)
+    once = sorted(stream_ingest_module.ingested(spark, out).collect())
+    process(first, 0)
+    assert sorted(stream_ingest_module.ingested(spark, out).collect()) == once
+    process(later, 1)
+    process(later, 1)
+    stored = stream_ingest_module.ingested(spark, out)
+    ids = [r["frame_id"] for r in stored.select("frame_id").collect()]
+    assert len(ids) == len(set(ids))
+    expected = frames.filter((F.col("frame_id") % 2 == 0) | (F.col("frame_id") % 3 == 0)).select("frame_id").distinct()
+    assert sorted(ids) == sorted(r["frame_id"] for r in expected.collect())
