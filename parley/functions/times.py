@@ -32,3 +32,26 @@ def utc_hour(ts: Column) -> Column:
 def day_start(day: Column) -> Column:
     """Midnight UTC at the start of a date."""
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * MICROS_PER_DAY)
+
+
+def hours_between(first: Column, last: Column) -> Column:
+    """The clock hours from ``first`` to ``last`` inclusive (both hour starts); empty when ``last < first``.
+
+    Built from integer hour offsets, so a daylight-saving change in the
+    session time zone cannot drop or repeat an hour.
+    """
+    first_us, last_us = F.unix_micros(first), F.unix_micros(last)
+    count = ((last_us - first_us) / F.lit(MICROS_PER_HOUR)).cast("bigint")
+    offsets = F.when(last_us >= first_us, F.sequence(F.lit(0).cast("bigint"), count)).otherwise(
+        F.array().cast("array<bigint>"))
+    return F.transform(offsets, lambda k: F.timestamp_micros(first_us + k * F.lit(MICROS_PER_HOUR)))
+
+
+def plus_seconds(ts: Column, seconds: int) -> Column:
+    """``ts`` plus an exact duration.
+
+    Spark adds the whole days of a day-time interval as calendar days of the
+    session time zone, so ``ts + INTERVAL 24 HOURS`` can be 23 or 25 hours
+    around a daylight-saving change; this adds microseconds instead.
+    """
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(seconds) * 1_000_000))

@@ -17,7 +17,7 @@ from parley.functions.times import utc_date
 from parley.functions.paths import LOGIN_ROUTES, PUBLIC_ROUTES, room_slug, route_of
 from parley.operators.intervals import fold_intervals
 
-SESSION_CAP = "14 DAYS"
+SESSION_CAP = 14 * 24 * 3600
 PUBLIC, ALLOWED, LOGIN_REDIRECT = "public", "allowed", "login_redirect"
 
 

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.functions.times import day_start, utc_date
+from parley.functions.times import day_start, plus_seconds, utc_date
 from parley.functions.text import code_points, is_blank, is_empty
 from parley.operators.history import MESSAGE_COLUMNS, distinct_messages
 
-BURST_GAP = "30 MINUTES"
+BURST_GAP = 30 * 60
 
 
 def room_activity_heatmap(messages: DataFrame) -> DataFrame:
@@ -120,8 +120,8 @@ def user_room_matrix(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.max("date_added").alias("last_at"))
 
 
-def conversation_bursts(messages: DataFrame, gap: str = BURST_GAP) -> DataFrame:
-    """Split each room's messages into bursts separated by more than ``gap`` of silence.
+def conversation_bursts(messages: DataFrame, gap: int = BURST_GAP) -> DataFrame:
+    """Split each room's messages into bursts separated by more than ``gap`` seconds of silence.
 
     The previous message of each message is found within its (room, day);
     the first message of a day looks back to the last message of the
@@ -138,10 +138,9 @@ def conversation_bursts(messages: DataFrame, gap: str = BURST_GAP) -> DataFrame:
     days = m.groupBy("room_id", "day").agg(F.max("date_added").alias("_last"))
     by_day = Window.partitionBy("room_id").orderBy("day")
     days = days.withColumn("_prev_day_last", F.lag("_last").over(by_day)).select("room_id", "day", "_prev_day_last")
-    limit = F.expr(f"INTERVAL {gap}")
     m = m.join(days, ["room_id", "day"], "inner").withColumn(
         "_before", F.coalesce(F.col("_prev"), F.col("_prev_day_last")))
-    m = m.withColumn("_starts", (F.col("_before").isNull() | (F.col("date_added") > F.col("_before") + limit)).cast("int"))
+    m = m.withColumn("_starts", (F.col("_before").isNull() | (F.col("date_added") > plus_seconds(F.col("_before"), gap))).cast("int"))
     starts = m.groupBy("room_id", "day").agg(F.sum("_starts").alias("_day_starts"))
     starts = starts.withColumn(
         "_base", F.coalesce(F.sum("_day_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parley.functions.times import plus_seconds
 
-def fold_intervals(events: DataFrame, key: str, start_kind: str, end_kind: str, cap: str,
+
+def fold_intervals(events: DataFrame, key: str, start_kind: str, end_kind: str, cap_seconds: int,
                    carry: dict[str, str]) -> DataFrame:
     """One row per ``key`` with a start event: start, first_end (or NULL) and capped end.
 
@@ -28,5 +30,5 @@ def fold_intervals(events: DataFrame, key: str, start_kind: str, end_kind: str,
     joined = starts.join(ends, key, "left")
     folded = joined.groupBy(key, "start", *carry.keys()).agg(
         F.min(F.when(F.col("_end_ts") >= F.col("start"), F.col("_end_ts"))).alias("first_end"))
-    limit = F.col("start") + F.expr(f"INTERVAL {cap}")
+    limit = plus_seconds(F.col("start"), cap_seconds)
     return folded.withColumn("end", F.least(F.col("first_end"), limit))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from parley.functions.times import utc_date
 from parley.functions.paths import group_of, room_name
-from parley.operators.delivery import subscription_intervals
+from parley.functions.times import plus_seconds
+from parley.operators.delivery import MEMBERSHIP_CAP, subscription_intervals
 
 
 
@@ -49,7 +50,7 @@ def connection_anomalies(connection_events: DataFrame) -> DataFrame:
     codes = F.array_sort(F.array_compact(F.array(
         F.when(~has_connect & (F.col("_has_disconnect") == 1), F.lit("no_connect")),
         F.when(has_connect & F.col("first_end").isNull(), F.lit("no_disconnect")),
-        F.when(has_connect & (F.col("first_end") > F.col("start") + F.expr("INTERVAL 24 HOURS")), F.lit("capped")),
+        F.when(has_connect & (F.col("first_end") > plus_seconds(F.col("start"), MEMBERSHIP_CAP)), F.lit("capped")),
         F.when(F.col("_bad_group") == 1, F.lit("bad_group")),
         F.when(F.col("_repeated") == 1, F.lit("repeated")),
     )))

@@ -106,7 +106,9 @@ def finalize_batch(spark: SparkSession, root: str, out: str, spec: Finalizing, l
                 span = ready.agg(F.min(spec.item_time), F.max(spec.item_time)).first()
                 if span[0] is None:
                     return
-                lo, hi = span[0] - spec.reach, span[1] + spec.reach
+                # Two spare hours cover wall-clock arithmetic on collected local times.
+                margin = spec.reach + dt.timedelta(hours=2)
+                lo, hi = span[0] - margin, span[1] + margin
                 stored_events = (spark.read.schema(_ddl_with(spec.events)).parquet(events_path)
                                  .filter((F.col("batch_id") <= batch_id) & (F.col("day") >= F.lit(_utc_day(lo, -1)))
                                          & (F.col("day") <= F.lit(_utc_day(hi, 1))))

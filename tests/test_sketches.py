@@ -79,3 +79,22 @@ def test_days_are_utc_days_in_any_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+def test_intervals_are_exact_across_daylight_saving(spark, sf001):
+    from parley.operators import access, delivery
+    events = scan_table(spark, sf001, "connection_events")
+    auth = scan_table(spark, sf001, "auth_events")
+
+    def run():
+        subs = delivery.subscriptions(events)
+        return (sorted(subs.collect()), sorted(delivery.hourly_presence(subs).collect()),
+                sorted(access.login_sessions(auth).collect()))
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
