@@ -58,17 +58,13 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder; a cluster session without it is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running parley jobs")
     made = tempfile.mkdtemp(prefix="parley-")
-    spark.conf.set("spark.checkpoint.dir", made)
     sc.setCheckpointDir(made)
     return made
 
