@@ -64,7 +64,7 @@ RULES: list[tuple[str, list[str]]] = [
 
 
 #: Every known sentence has one of these words, so other texts needn't be cut up.
-_HINT = "(?i)licen[sc]e|software|redistribution|copyright|rights reserved"
+_HINT = "(?i)licen[sc]e|software|warranty|redistribution|copyright|rights reserved"
 _MARKS = "\"'`,;:()[]{}<>/*#-_|%"
 
 

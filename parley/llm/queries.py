@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from parley.llm import leaks, licences, tokens
+from parley.llm import leaks, licences, likelihood, near, quality, tokens
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -24,3 +26,18 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """The licences that each document names or carries."""
     return licences.find_licences(_documents(spark, root)).select("doc_id", "licences", "licence_sentences")
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each text is under a model of the other texts, to find garbled and off-topic ones."""
+    return likelihood.score_texts(_documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are nearly the same, and the one of each to keep."""
+    return near.near_copies(_documents(spark, root)).drop("key")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are worth training on, with the measures behind each verdict."""
+    return quality.judge_quality(_documents(spark, root)).drop("key", "common_lines")
