@@ -26,14 +26,9 @@ EDITED = 0.3
 DEPLETED = 0.8
 
 
-def words_of(text: Column) -> Column:
-    """Words between ASCII white space."""
-    return F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
-
-
 def line_key(line: Column) -> Column:
-    """Hash of a line without case, outer spaces and the values of its digits."""
-    return F.xxhash64(F.btrim(F.translate(F.lower(line), "123456789", "000000000"), F.lit(SPACES)))
+    """Hash of a line without case, outer spaces and the values of its numbers."""
+    return F.xxhash64(F.btrim(F.regexp_replace(F.lower(line), "[0-9]+", "0"), F.lit(SPACES)))
 
 
 def _measure(documents: DataFrame, host: str) -> DataFrame:
@@ -41,25 +36,25 @@ def _measure(documents: DataFrame, host: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     cut = documents.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-        F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+        (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"),
-        words_of(text).alias("words"))
+        F.split(F.btrim(text, F.lit(SPACES)), r"[ \t-\r]+").alias("words"))
     # A triple's hash in the high bits and its place in the low ones: sorting brings equal triples together.
-    room = F.when(F.size("words") < 1 << 16, F.lit(1 << 16)).otherwise(F.lit(1 << 31))
-    triples = F.expr("if(size(words) < 3, array(), arrays_zip(slice(words, 1, size(words) - 2) as a,"
-                     " slice(words, 2, size(words) - 2) as b, slice(words, 3, size(words) - 2) as c))")
-    packed = cut.withColumn("room", room).withColumn("triples", triples).withColumn(
-        "sorted", F.expr("sort_array(transform(triples, (t, i) -> xxhash64(t.a, t.b, t.c) div room * room + i))"))
-    # Equal hashes are confirmed on the words themselves.
-    equal = "(x - pmod(x, room) = {0} - pmod({0}, room) and triples[int(pmod(x, room))] = triples[int(pmod({0}, room))])"
-    places = packed.withColumn("places", F.expr(
-        f"sort_array(transform(filter(sorted, (x, i) -> coalesce({equal.format('get(sorted, i - 1)')}, false)"
-        f" or coalesce({equal.format('get(sorted, i + 1)')}, false)), x -> pmod(x, room)))"))
+    packed = cut.withColumn("room", F.when(F.size("words") < 1 << 16, F.lit(1 << 16)).otherwise(F.lit(1 << 31))).withColumn(
+        "sorted", F.expr("sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->"
+                         " xxhash64(w, get(words, i + 1), get(words, i + 2)) div (4 * room) * room + i))"))
+    close = packed.withColumn("close", F.expr(
+        "array_compact(transform(sorted, (x, i) -> if(get(sorted, i + 1) - x < room, i, null)))"))
+    # Close hashes are confirmed on the words themselves.
+    pairs = close.withColumn("pairs", F.expr(
+        "transform(close, i -> array(int(pmod(sorted[i], room)), int(pmod(sorted[i + 1], room))))"))
+    places = pairs.withColumn("places", F.expr(
+        "array_sort(array_distinct(flatten(filter(pairs, p -> slice(words, p[0] + 1, 3) = slice(words, p[1] + 1, 3)))))"))
     return places.select(
-        "doc_id", "key", "host", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        "doc_id", "key", "host", F.when(F.get("words", F.lit(0)) == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr("aggregate(places, named_struct('last', -3L, 'n', 0L),"
+        F.expr("aggregate(places, named_struct('last', -3, 'n', 0L),"
                " (a, x) -> named_struct('last', x, 'n', a.n + least(3, x - a.last)), a -> a.n)").alias("n_repeat_words"),
         F.expr("coalesce(get(sorted, 0) div room, xxhash64(words))").alias("mark"),
         F.transform("lines", lambda line: F.struct(line_key(line).alias("line"), F.length(line).alias("size"))).alias("lines"))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parley.llm import leaks, licences, likelihood, near, quality, tokens
+from parley.llm import leaks, licences, likelihood, near, private, quality, tokens
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -41,3 +41,8 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are worth training on, with the measures behind each verdict."""
     return quality.judge_quality(_documents(spark, root)).drop("key", "common_lines")
+
+
+def private_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents hold personal data or credentials."""
+    return private.digest_private(_documents(spark, root))
