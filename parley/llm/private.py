@@ -32,6 +32,7 @@ KINDS = [*PATTERNS, SECRET]
 
 #: Runs of twelve or more characters with a letter and a digit.
 _RUN = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+"
+_SPANS = "array<struct<start:int,end:int,found:string,before:string>>"
 _PREFIXES = "^(AKIA|ASIA|AIza|ghp_|gho_|ghs_|glpat-|xox[abp]-|sk-|sk_live_|pk_live_|eyJ|npm_)"
 _CUE = "(?i)(password|passwd|pwd|token|secret|api.?key|credential|authorization|bearer)[^A-Za-z0-9]*$"
 _NAME = "(?i)(id|ref|version|model|serial|isbn|order|commit|file|page)[^A-Za-z0-9]*$"
@@ -45,7 +46,7 @@ def _matches(text: Column, pattern: str) -> Column:
         F.concat(done["spans"], F.array(F.struct(
             (done["end"] + F.length(pair["gap"])).alias("start"), (done["end"] + F.length(pair["gap"]) + F.length(pair["found"])).alias("end"),
             pair["found"].alias("found"), F.right(pair["gap"], F.lit(24)).alias("before")))).alias("spans"))
-    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
+    none = F.array().cast(_SPANS)
     placed = lambda p: F.aggregate(
         F.zip_with(F.slice(p["gaps"], 1, F.size(p["found"])), p["found"], lambda gap, found: F.struct(gap.alias("gap"), found.alias("found"))),
         F.struct(F.lit(0).alias("end"), none.alias("spans")), step, lambda done: done["spans"])
@@ -74,7 +75,9 @@ def _valid(kind: str, found: Column) -> Column:
 
 def pattern_spans(text: Column, kind: str) -> Column:
     """Valid spans of one of the PATTERNS; a match that fails is dropped without another try inside it."""
-    return F.filter(_matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["found"]))
+    spans = F.filter(_matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["found"]))
+    # Most texts have no @ at all, which is found out faster than by the pattern.
+    return F.when(text.contains("@"), spans).otherwise(F.array().cast(_SPANS)) if kind == "email" else spans
 
 
 def _votes(run: Column) -> list[Column]:
@@ -118,7 +121,7 @@ class SpanModel:
         return score > 0
 
 
-def train(documents: DataFrame, rounds: int = 12) -> SpanModel:
+def train(documents: DataFrame, rounds: int = 8) -> SpanModel:
     """Learn from all runs in the documents what a credential looks like.
 
     Only counts leave the executors: first one per combination of votes (at most

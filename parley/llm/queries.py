@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parley.llm import leaks, licences, likelihood, near, private, quality, tokens
+from parley.llm import leaks, licences, likelihood, mixing, near, private, quality, tokens
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -46,3 +46,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def private_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where documents hold personal data or credentials."""
     return private.digest_private(_documents(spark, root))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents go into a mix in which rare sources, languages and topics weigh more."""
+    return mixing.mix(_documents(spark, root)).drop("key")
