@@ -7,7 +7,9 @@ is left with too little of its own is rejected.
 
 A document that was copied a thousand times must not pass for boilerplate.  Copies
 mostly agree in the smallest hash of their word triples, so documents count as
-different where that mark differs, less a share for copies that were edited.
+different where that mark differs, less a share for copies that were edited.  Lines
+that occur only in documents with hardly any other text can't be told from such
+copies; they stay, and comparing whole documents finds them.
 """
 
 from __future__ import annotations
