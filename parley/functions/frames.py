@@ -5,7 +5,8 @@ An inbound frame is JSON text meant to be one object with the keys
 about trailing text, so the payload is wrapped as ``[payload,{"_end":1}]``
 and parsed as an array: a strict object followed only by white space gives
 exactly two elements with the marker last, anything else fails to parse or
-gives another shape.  Field values are parsed as VARIANT, which keeps the
+gives another shape.  A sender could write the marker too, so the payload
+alone must also be one element.  Field values are parsed as VARIANT, which keeps the
 JSON type: a JSON null is a variant null (key present), a missing key is a
 SQL NULL, and a repeated key keeps its last value.  Non-string messages
 keep their original key order by being re-read as JSON text, and only
@@ -31,6 +32,18 @@ def _wrapped(payload: Column) -> Column:
     return F.concat(F.lit("["), payload, F.lit("," + END_MARKER + "]"))
 
 
+#: The two escapes of a character outside the BMP, where the backslash isn't itself escaped.
+_PAIR = r"(?<=(?<!\\)(?:\\\\){0,50})\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+
+
+def _plain_characters(text: Column) -> Column:
+    """JSON text with characters outside the BMP as themselves; re-read text has them as escapes."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(_PAIR), F.lit(0)),
+                        lambda pair: F.from_json(F.concat(F.lit('["'), pair, F.lit('"]')), "array<string>")[0])
+    parts = F.zip_with(F.split(text, _PAIR), found, lambda gap, char: F.concat(gap, F.coalesce(char, F.lit(""))))
+    return F.when(text.rlike(_PAIR), F.array_join(parts, "")).otherwise(text)
+
+
 def decode_columns(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add the decoded frame columns to ``df``.
 
@@ -44,34 +57,38 @@ def decode_columns(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     # One parse per row: the parsed array is its own column, referenced below.
     out = df.withColumn("_p", F.from_json(wrapped, _VALUES, STRICT_JSON))
     parsed = F.col("_p")
-    ok = F.coalesce((F.size(parsed) == 2) & (parsed[1]["_end"] == 1) & parsed[0].isNotNull(), F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), F.col(payload_col), F.lit("]"))) == 1
+    ok = F.coalesce((F.size(parsed) == 2) & (parsed[1]["_end"] == 1) & parsed[0].isNotNull() & single, F.lit(False))
     obj = parsed[0]
     m, u, r = obj["message"], obj["username"], obj["room"]
     out = out.withColumn("_ok", ok).select(
         *[c for c in out.columns], "_ok",
         F.when(F.col("_ok"), m).alias("_m"), F.when(F.col("_ok"), u).alias("_u"), F.when(F.col("_ok"), r).alias("_r"))
-    m_type = F.expr("schema_of_variant(_m)")
+    # VARIANT refuses objects that repeat a key at any depth; such values are there all the same.
+    missing = F.col("_ok") & (F.col("_m").isNull() | F.col("_u").isNull() | F.col("_r").isNull())
+    out = out.withColumn("_keys", F.when(missing, F.json_object_keys(F.col(payload_col))))
+
+    def has(column: str, key: str) -> Column:
+        return F.col(column).isNotNull() | F.coalesce(F.array_contains("_keys", key), F.lit(False))
+
+    m_type = F.when(F.col("_m").isNull(), "OBJECT").otherwise(F.expr("schema_of_variant(_m)"))
     is_string = m_type == F.lit("STRING")
-    is_json_null = F.expr("is_variant_null(_m)")
+    is_json_null = F.coalesce(F.expr("is_variant_null(_m)") & F.col("_m").isNotNull(), F.lit(False))
     # Only rows with a non-string, non-null message pay for the second parse.
-    out = out.withColumn("_raw", F.when(F.col("_m").isNotNull() & ~is_string & ~is_json_null,
+    out = out.withColumn("_raw", F.when(has("_m", "message") & ~is_string & ~is_json_null,
                                         F.from_json(wrapped, _MESSAGE_TEXT, STRICT_JSON)[0]["message"]))
-    raw_text = F.col("_raw")
-    # Re-read text keeps key order but escapes characters outside the BMP;
-    # the variant form keeps them as UTF-8 but sorts object keys.
-    non_string = F.when(raw_text.rlike(r"\\u[dD][89abAB]"), F.to_json(F.col("_m"))).otherwise(raw_text)
-    message = (F.when(F.col("_m").isNull() | is_json_null, F.lit(None).cast("string"))
+    message = (F.when(~has("_m", "message") | is_json_null, F.lit(None).cast("string"))
                .when(is_string, F.col("_m").cast("string"))
-               .otherwise(non_string))
+               .otherwise(_plain_characters(F.col("_raw"))))
 
     def as_string(v: str) -> Column:
         return F.when(F.expr(f"schema_of_variant({v})") == F.lit("STRING"), F.col(v).cast("string"))
 
     status = (F.when(~F.col("_ok"), F.lit(MALFORMED))
-              .when(F.col("_m").isNull() | F.col("_u").isNull() | F.col("_r").isNull(), F.lit(MISSING_KEY))
+              .when(~(has("_m", "message") & has("_u", "username") & has("_r", "room")), F.lit(MISSING_KEY))
               .otherwise(F.lit(OK)))
     out = (out.withColumn("status", status)
-           .withColumn("message_type", F.when(F.col("_m").isNotNull(), m_type))
+           .withColumn("message_type", F.when(has("_m", "message"), m_type))
            .withColumn("message", message)
            .withColumn("message_is_null", F.coalesce(F.col("_m").isNotNull() & is_json_null, F.lit(False)))
            .withColumn("username", as_string("_u"))
@@ -82,7 +99,7 @@ def decode_columns(df: DataFrame, payload_col: str = "payload") -> DataFrame:
         F.when(F.col("message_type") == F.lit("STRING"), F.expr("substring(_q, 6, char_length(_q) - 6)"))
         .otherwise(F.col("message")),
     )
-    return out.drop("_p", "_ok", "_m", "_u", "_r", "_q", "_raw")
+    return out.drop("_p", "_ok", "_m", "_u", "_r", "_q", "_raw", "_keys")
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:

@@ -1,84 +1,35 @@
 """Positions in a global order without funnelling the data through one task.
 
-A window with an ORDER BY and no PARTITION BY runs on a single task, and
-``monotonically_increasing_id`` is not repeatable.  Instead the rows are cut
-into contiguous ranges of the order key, with bounds taken from a bounded
-sample; each range is numbered by its own window, and each range's offset
-is the running sum of the earlier ranges' sizes, a table of one row per
-range that is small by construction.  Ranges are cut on the whole order key
-(ties on the first column are split by the next), so one repeated value
-cannot put a third of the rows into one range.  The result does not depend
-on where the bounds fall, so a rerun gives the same positions.
+A window with an ORDER BY and no PARTITION BY runs on a single task.  Here the
+rows are dealt out in ranges of the order key and stored, each range is numbered
+by itself, and the sizes of the ranges before it are added.  The plan is the same
+for any number of rows, and the positions don't depend on where ranges begin.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-ROWS_PER_RANGE = 8_000_000
-SAMPLES_PER_RANGE = 40
-MAX_SAMPLE = 200_000
-
-
-def _sortable(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(name))
-    return F.col(name)
-
-
-def _at_or_after(keys: list[Column], bound: tuple) -> Column:
-    """Lexicographic ``keys >= bound``."""
-    expr = keys[-1] >= F.lit(bound[-1])
-    for key, value in zip(reversed(keys[:-1]), reversed(bound[:-1])):
-        expr = (key > F.lit(value)) | ((key == F.lit(value)) & expr)
-    return expr
-
 
-def range_bounds(df: DataFrame, order_cols: list[str], ranges: int, total: int, seed: int = 17) -> list[tuple]:
-    """``ranges - 1`` lexicographic cut points of the order key, from a sample of ``df`` (``total`` rows)."""
-    if ranges <= 1:
-        return []
-    keys = [_sortable(df, c).alias(f"_k{i}") for i, c in enumerate(order_cols)]
-    want = min(MAX_SAMPLE, SAMPLES_PER_RANGE * ranges)
-    fraction = min(1.0, want / max(total, 1))
-    sample = df.select(*keys).sample(False, fraction, seed).dropna().orderBy(
-        *[f"_k{i}" for i in range(len(order_cols))]).limit(want).collect()
-    if not sample:
-        return []
-    picks = sorted({tuple(sample[min(len(sample) - 1, (len(sample) * i) // ranges)]) for i in range(1, ranges)})
-    return picks
+from parley.session import shared_dir
 
 
 def global_positions(df: DataFrame, order_cols: list[str], out_col: str = "pos", start: int = 1,
-                     rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                     ranges: int | None = None) -> DataFrame:
     """Add ``out_col`` numbering all rows from ``start`` in ``order_cols`` order.
 
-    The order key must be unique (add a tie-breaking column if needed).
+    The order key must be unique (add a tie-breaking column if needed).  Without
+    ``ranges``, Spark's number of shuffle partitions is used.
     """
-    total = df.count()
-    ranges = max(1, math.ceil(total / rows_per_range))
-    bounds = range_bounds(df, order_cols, ranges, total)
-    keys = [_sortable(df, c) for c in order_cols]
-    range_id = F.lit(0)
-    for bound in bounds:
-        range_id = range_id + F.when(_at_or_after(keys, bound), 1).otherwise(0)
-    within = Window.partitionBy("_range").orderBy(*order_cols)
-    ranged = df.withColumn("_range", range_id)
-    if not bounds:
-        return (ranged.withColumn(out_col, (F.row_number().over(within) + F.lit(start - 1)).cast("bigint"))
-                .drop("_range"))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_range", "_offset")
-    return (ranged.join(F.broadcast(offsets), "_range")
-            .withColumn(out_col, (F.col("_offset") + F.row_number().over(within) + F.lit(start - 1)).cast("bigint"))
+    shared_dir(df.sparkSession)
+    dealt = df.repartitionByRange(ranges, *order_cols) if ranges else df.repartitionByRange(*order_cols)
+    # Stored, so that the sizes and the numbering see the same ranges.
+    dealt = dealt.withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
+    # One row per range, so the broadcast is bounded by the number of partitions.
+    return (dealt.join(F.broadcast(offsets), "_range")
+            .withColumn(out_col, (F.col("_offset") + within + F.lit(start - 1)).cast("bigint"))
             .drop("_range", "_offset"))

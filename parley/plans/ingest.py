@@ -17,7 +17,7 @@ from parley import schemas
 from parley.operators import history, maintenance, reports, resolve, sketches
 from parley.plans.inputs import Tables
 from parley.session import run_dir
-from parley.sources.sinks import append_new, with_day, write_json_lines, write_snapshot
+from parley.sources.sinks import MICROSECONDS, append_new, with_day, write_json_lines, write_snapshot
 from parley.operators.delivery import deliveries, subscriptions
 
 MESSAGES_BY_DAY = schemas.MESSAGES + ", day DATE"
@@ -146,7 +146,8 @@ def deliver_messages(spark: SparkSession, root: str, out: str | None = None) ->
     sent = deliveries(accepted, subscriptions(t.connection_events))
     path = os.path.join(out, "deliveries")
     write_json_lines(sent, path)
-    return spark.read.schema("frame_id BIGINT, conn_id BIGINT, group STRING, payload STRING, ts TIMESTAMP").json(path)
+    return spark.read.schema("frame_id BIGINT, conn_id BIGINT, group STRING, payload STRING, ts TIMESTAMP").option(
+        "timestampFormat", MICROSECONDS).json(path)
 
 
 def rejection_report(spark: SparkSession, root: str) -> DataFrame:

@@ -30,17 +30,3 @@ def stream_room_activity(spark: SparkSession, root: str, out: str | None = None)
     out = out or run_dir(spark, "stream-room-activity")
     jobs.run_ingest(spark, root, out)
     return ingest.room_activity(spark, out)
-
-
-def stream_subscriptions(spark: SparkSession, log_root: str, out: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Membership intervals emitted from the connection-event stream."""
-    return jobs.run_subscriptions(spark, log_root, out or run_dir(spark, "stream-subscriptions"),
-                                  max_files_per_trigger)
-
-
-def stream_login_sessions(spark: SparkSession, log_root: str, out: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Login sessions emitted from the auth-event stream."""
-    return jobs.run_login_sessions(spark, log_root, out or run_dir(spark, "stream-login-sessions"),
-                                   max_files_per_trigger)

@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from parley.functions.times import utc_date
 
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_if_exists(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
     """The Parquet dataset at ``path`` with schema ``ddl``, or None when nothing is stored there."""
     try:
         df = spark.read.schema(ddl).parquet(path)
         df.limit(0).collect()
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -69,8 +74,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write rows as JSON lines, replacing whatever a previous run left at ``path``."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write rows as JSON lines with timestamps to the microsecond, replacing what a previous run left at ``path``."""
+    df.write.mode("overwrite").options(ignoreNullFields="false", timestampFormat=MICROSECONDS).json(path)
 
 
 def with_day(df: DataFrame, ts_col: str) -> DataFrame:

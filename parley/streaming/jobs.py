@@ -1,4 +1,4 @@
-"""Running the streams over a folder of logs until they have read everything.
+"""Running the ingest stream over a folder of logs until they have read everything.
 
 Each job reads its log as a file stream under the declared schema, keeps
 its checkpoint under its output folder and appends what it emits to a
@@ -9,35 +9,9 @@ stops, which is also how a scheduled run catches up.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from parley.sources.tables import read_log
-from parley.streaming import ingest, intervals
-
-
-def _append_until_done(df: DataFrame, out: str) -> None:
-    query = (df.writeStream.format("parquet").option("path", os.path.join(out, "table"))
-             .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def run_subscriptions(spark: SparkSession, log_root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the connection log into a table of membership intervals; returns that table."""
-    events = read_log(spark, log_root, "connection_events", stream=True, max_files_per_trigger=max_files_per_trigger)
-    _append_until_done(intervals.stream_subscriptions(events), out)
-    return spark.read.schema("conn_id BIGINT, path STRING, group STRING, start TIMESTAMP, end TIMESTAMP").parquet(
-        os.path.join(out, "table"))
-
-
-def run_login_sessions(spark: SparkSession, log_root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the auth log into a table of login sessions; returns that table."""
-    events = read_log(spark, log_root, "auth_events", stream=True, max_files_per_trigger=max_files_per_trigger)
-    _append_until_done(intervals.stream_login_sessions(events), out)
-    return spark.read.schema("session_id BIGINT, user_id BIGINT, start TIMESTAMP, end TIMESTAMP").parquet(
-        os.path.join(out, "table"))
+from parley.streaming import ingest
 
 
 def run_ingest(spark: SparkSession, root: str, out: str, log_root: str | None = None,

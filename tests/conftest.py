@@ -7,20 +7,16 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from parley.session import local_session
+from parley.session import local_session, shared_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="parley-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="parley-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    shared_dir(session)
     yield session
     session.stop()
 

@@ -99,3 +99,14 @@ def test_room_mismatch_flag(spark):
     ])
     got = {r["frame_id"]: r["room_mismatch"] for r in resolve.resolve_frames(frames, users, rooms).collect()}
     assert got == {1: False, 2: True, 3: True, 4: None}
+
+
+def test_decoding_is_strict_about_the_whole_payload(spark):
+    # Made-up payloads: a forged end, a repeated nested key, key order beside an emoji.
+    rows = [(1, '{"message":"a","username":"b","room":"c"},{"_end":1}] junk'),
+            (2, '{"message":{"a":1,"a":2},"username":"b","room":"c"}'),
+            (3, '{"message":{"b":"\U0001f600","a":"\\\\\\\\ud83d"},"username":"b","room":"c"}')]
+    got = {r["frame_id"]: r for r in decode_frames(spark.createDataFrame(rows, "frame_id LONG, payload STRING")).collect()}
+    assert got[1]["status"] == "malformed_json"
+    assert got[2]["status"] == "ok"
+    assert got[3]["message"] == '{"b":"\U0001f600","a":"\\\\\\\\ud83d"}'

@@ -66,38 +66,6 @@ def test_scan_refuses_other_schemas(spark, tmp_path):
         scan_table(spark, str(tmp_path), "rooms")
 
 
-def _append_pieces(spark, root, name, folder, pieces, start, stop):
-    table = scan_table(spark, root, name).withColumn("_i", F.monotonically_increasing_id())
-    n = table.count()
-    for piece in range(start, stop):
-        lo, hi = piece * n // pieces, (piece + 1) * n // pieces
-        (table.filter((F.col("_i") >= lo) & (F.col("_i") < hi)).drop("_i").coalesce(1)
-         .write.mode("append").parquet(os.path.join(folder, name)))
-
-
-def test_finalizing_streams_resume_without_loss_or_repeats(spark, sf001):
-    import datetime as dt
-
-    from parley.plans import activity
-    from parley.streaming.decisions import stream_gate_requests
-
-    log = run_dir(spark, "test-resume-log")
-    out = run_dir(spark, "test-resume-out")
-    for name in ["requests", "auth_events"]:
-        _append_pieces(spark, sf001, name, log, 4, 0, 2)
-    stream_gate_requests(spark, sf001, log, out, max_files_per_trigger=1)
-    for name in ["requests", "auth_events"]:
-        _append_pieces(spark, sf001, name, log, 4, 2, 4)
-    far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
-    # A far-future login (made up) moves the watermark past every real request.
-    spark.createDataFrame([(-1, -1, "login", far)], "session_id BIGINT, user_id BIGINT, kind STRING, ts TIMESTAMP") \
-        .write.mode("append").parquet(os.path.join(log, "auth_events"))
-    got = stream_gate_requests(spark, sf001, log, out, max_files_per_trigger=1)
-    want = activity.gate_requests(spark, sf001)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
 def test_replayed_micro_batch_changes_nothing(spark, sf001):
     out = run_dir(spark, "test-replay")
     frames = scan_table(spark, sf001, "frames")

@@ -12,7 +12,7 @@ from tests.rows import at, table
 def test_positions_across_many_ranges(spark):
     rows = [(i, 1, 1, "x", at(10, (i * 7) % 60, day=1 + (i % 5))) for i in range(1, 301)]
     messages = table(spark, "messages", rows)
-    got = ranking.global_positions(messages, ["date_added", "id"], "pos", start=1, rows_per_range=7)
+    got = ranking.global_positions(messages, ["date_added", "id"], "pos", start=1, ranges=5000)
     got = {r["id"]: r["pos"] for r in got.collect()}
     ordered = sorted(rows, key=lambda r: (r[4], r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
