@@ -6,8 +6,9 @@ per host, and lines above the limit don't count as a document's own text.  What
 is left with too little of its own is rejected.
 
 A document that was copied a thousand times must not pass for boilerplate.  Copies
-mostly agree in the smallest hash of their word triples, so documents count as
-different where that mark differs, less a share for copies that were edited.  Lines
+mostly agree in the smallest and the largest hash of their word triples, so documents
+count as different where such a mark differs, less a share for copies that were
+edited.  There are two marks since a shared line may hold one of them itself.  Lines
 that occur only in documents with hardly any other text can't be told from such
 copies; they stay, and comparing whole documents finds them.
 """
@@ -23,7 +24,7 @@ SPACES = " \t\n\x0b\f\r"
 #: A line is boilerplate when more different documents of one host than this hold it.
 LINE_LIMIT = 10
 #: Share of a line's documents that may be edited copies of one another.
-EDITED = 0.3
+EDITED = 0.2
 #: A document is rejected when boilerplate makes up more of its characters than this.
 DEPLETED = 0.8
 
@@ -58,7 +59,8 @@ def _measure(documents: DataFrame, host: str) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("aggregate(places, named_struct('last', -3, 'n', 0L),"
                " (a, x) -> named_struct('last', x, 'n', a.n + least(3, x - a.last)), a -> a.n)").alias("n_repeat_words"),
-        F.expr("coalesce(get(sorted, 0) div room, xxhash64(words))").alias("mark"),
+        F.expr("array(coalesce(get(sorted, 0) div room, xxhash64(words)),"
+               " coalesce(get(sorted, size(sorted) - 1) div room, xxhash64(words)))").alias("marks"),
         F.transform("lines", lambda line: F.struct(line_key(line).alias("line"), F.length(line).alias("size"))).alias("lines"))
 
 
@@ -74,15 +76,16 @@ def judge_quality(documents: DataFrame, host: str = "source") -> DataFrame:
     shared_dir(documents.sparkSession)
     # The texts are read once; all that follows works on hashes.
     measured = _measure(documents, host).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    lines = measured.select("row", "host", "mark", F.explode("lines").alias("at")).select("row", "host", "mark", "at.line", "at.size")
-    own = measured.select("host", "mark", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
-    common = (own.groupBy("host", "line", "mark").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("marks"), F.sum("n").alias("n"))
-              .filter(F.col("marks") - EDITED * F.col("n") > LINE_LIMIT * (1 - EDITED)).select("host", "line"))
+    lines = measured.select("row", "host", F.explode("lines").alias("at")).select("row", "host", "at.line", "at.size")
+    own = measured.select("host", "marks", F.explode(F.array_distinct(F.col("lines.line"))).alias("line")).select(
+        "host", "line", F.posexplode("marks").alias("which", "mark"))
+    common = (own.groupBy("host", "line", "which", "mark").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("host", "line", "which").agg(F.count(F.lit(1)).alias("marks"), F.sum("n").alias("n"))
+              .filter(F.col("marks") - EDITED * F.col("n") > LINE_LIMIT * (1 - EDITED)).select("host", "line").distinct())
     lost = lines.join(common, ["host", "line"]).groupBy("row").agg(
         F.sum("size").alias("common_chars"), F.collect_set("line").alias("common_lines"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line.size)
-    return (measured.withColumn("chars", total).drop("lines", "mark", "host").join(lost, "row", "left")
+    return (measured.withColumn("chars", total).drop("lines", "marks", "host").join(lost, "row", "left")
             .withColumn("common_chars", F.coalesce("common_chars", F.lit(0)))
             .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("common_chars") <= DEPLETED * F.col("chars")))

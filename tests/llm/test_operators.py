@@ -97,7 +97,9 @@ def test_quality_measures(documents):
 
 
 def test_common_lines_deplete_documents_but_copies_stay(spark):
-    prose = lambda seed, n: " ".join(f"w{(seed * 7919 + i * i) % 99991}" for i in range(n))
+    # Words of letters only, since numbers in lines don't count.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    prose = lambda seed, n: " ".join(str((seed * 7919 + i * i) % 99991).translate(letters) for i in range(n))
     menu = prose(1, 100)
     rows = [(i, f"{menu}\n{prose(i + 10, 5)}") for i in range(40)] + [(100 + i, f"{menu}\n{prose(i + 90, 200)}") for i in range(60)]
     rows += [(200 + i, prose(500, 80) + "\n" + prose(501, 80)) for i in range(40)]
