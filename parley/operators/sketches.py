@@ -4,18 +4,16 @@ Distinct counts use HyperLogLog sketches (``hll_sketch_agg``); at small
 cardinalities the sketch keeps a list of hashed coupons, which is exact in
 practice, and the estimate is rounded.  Quantiles use Spark's
 ``percentile_approx`` (Greenwald-Khanna) with a rank error far below the
-1% the reports need.  Heavy hitters use mergeable frequent-item summaries:
-each task keeps its ``k`` largest counts minus the ``k+1``-th, which
-undercounts any key by at most the task's rows over ``k+1``; summing the
-summaries bounds the total error by N/(k+1).  Samples rank rows by a hash
-of (id, seed), so the same seed gives the same sample on any cluster.
+1% the reports need.  Heavy hitters use Spark's frequent-item sketch
+(``approx_top_k``), whose counts are off by a few rows in 10,000 at most.
+Samples rank rows by a hash of (id, seed), so the same seed gives the same
+sample on any cluster.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from parley.operators.history import MESSAGE_COLUMNS, distinct_messages
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
-HEAVY_SUMMARY_SIZE = 4_096
+HEAVY_TRACKED = 10_000
 HEAVY_MIN_SHARE = 0.01
 HEAVY_MAX_MISS = 0.005
 
@@ -47,7 +45,7 @@ def approx_distinct_authors(messages: DataFrame) -> DataFrame:
 
 def approx_length_quantiles(messages: DataFrame) -> DataFrame:
     """Per room: exact message count and approximate median, 90th and 99th percentile length."""
-    m = distinct_messages(messages).withColumn("_len", code_points(F.col("content")))
+    m = distinct_messages(messages.select("id", "room_id", code_points(F.col("content")).alias("_len")))
     q = F.percentile_approx("_len", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = m.groupBy("room_id").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
     return agg.select("room_id", "messages", F.col("_q")[0].cast("bigint").alias("p50"),
@@ -63,52 +61,24 @@ def approx_fanout_quantiles(pairs: DataFrame) -> DataFrame:
                       F.col("_q")[1].cast("bigint").alias("p99"))
 
 
-def _frequent_summary(k: int):
-    """Per task: the reduced counts of its keys, plus one row (key NULL) with its row count.
-
-    Reducing keeps the ``k`` largest counts, each lowered by the
-    ``k+1``-th largest, so memory stays within a few times ``k`` keys.
-    """
-    def reduce_counts(counts: pd.Series) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        ordered = counts.sort_values(ascending=False)
-        kept = ordered.iloc[:k] - ordered.iloc[k]
-        return kept[kept > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series([], dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = counts.add(batch["key"].value_counts(), fill_value=0)
-            if len(counts) > 4 * k:
-                counts = reduce_counts(counts)
-        counts = reduce_counts(counts)
-        keys = pd.array(list(counts.index.astype("int64")) + [None], dtype="Int64")
-        yield pd.DataFrame({"key": keys, "count": list(counts.values.astype("int64")) + [rows]})
-    return summarise
-
-
-def heavy_hitters(keys: DataFrame, key_col: str, k: int = HEAVY_SUMMARY_SIZE,
-                  min_share: float = HEAVY_MIN_SHARE, max_miss: float = HEAVY_MAX_MISS) -> DataFrame:
+def heavy_hitters(keys: DataFrame, key_col: str, min_share: float = HEAVY_MIN_SHARE,
+                  max_miss: float = HEAVY_MAX_MISS) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, none under ``max_miss``, with estimated shares.
 
-    Only the per-task summaries (at most ``k`` rows each) are shuffled.
+    Rows without a key don't count.  One pass: only a summary per task is shuffled.
     """
-    summaries = keys.select(F.col(key_col).cast("bigint").alias("key")).filter(F.col("key").isNotNull()).mapInPandas(
-        _frequent_summary(k), "key bigint, count bigint")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("_est"))
-    total = merged.filter(F.col("key").isNull()).first()
-    rows = total["_est"] if total is not None else 0
     threshold = (min_share + max_miss) / 2
-    return merged.filter(F.col("key").isNotNull()).select(
-        F.col("key").alias(key_col), (F.col("_est") / F.lit(max(rows, 1))).alias("share")).filter(
+    most = math.ceil(2 / threshold)  # no more than half as many keys can reach the threshold
+    found = keys.filter(F.col(key_col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{key_col}`, {most}, {HEAVY_TRACKED})").alias("_top"), F.count(F.lit(1)).alias("_rows"))
+    return found.select(F.explode("_top").alias("_key"), "_rows").select(
+        F.col("_key.item").alias(key_col), (F.col("_key.count") / F.col("_rows")).alias("share")).filter(
         F.col("share") >= threshold)
 
 
 def sample_messages_per_room(messages: DataFrame, k: int = 100, seed: int = 42) -> DataFrame:
     """Up to ``k`` messages per room, a uniform sample fixed by ``seed``."""
-    m = distinct_messages(messages).withColumn("_h", F.xxhash64(F.col("id"), F.lit(seed)))
     w = Window.partitionBy("room_id").orderBy("_h", "id")
-    return m.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).select(*MESSAGE_COLUMNS)
+    # Copies share a dense rank, so each task can cut to ``k`` before they are collapsed.
+    ranked = messages.withColumn("_h", F.xxhash64(F.col("id"), F.lit(seed))).withColumn("_r", F.dense_rank().over(w))
+    return distinct_messages(ranked.filter(F.col("_r") <= k)).select(*MESSAGE_COLUMNS)
