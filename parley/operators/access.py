@@ -10,12 +10,12 @@ per id, so the join never multiplies requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.times import utc_date
 from parley.functions.paths import LOGIN_ROUTES, PUBLIC_ROUTES, room_slug, route_of
-from parley.operators.intervals import fold_intervals
+from parley.operators.intervals import fold_intervals, open_counts
 
 SESSION_CAP = 14 * 24 * 3600
 PUBLIC, ALLOWED, LOGIN_REDIRECT = "public", "allowed", "login_redirect"
@@ -71,12 +71,7 @@ def concurrent_sessions(auth_events: DataFrame) -> DataFrame:
     """Per user: sessions, and the most live at one instant (an end meeting a start is no overlap)."""
     sessions = login_sessions(auth_events)
     counts = sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))
-    live = sessions.filter(F.col("start") < F.col("end"))
-    events = live.select("user_id", F.col("start").alias("t"), F.lit(1).alias("delta")).unionByName(
-        live.select("user_id", F.col("end").alias("t"), F.lit(-1).alias("delta")))
-    w = Window.partitionBy("user_id").orderBy("t", "delta").rowsBetween(Window.unboundedPreceding, 0)
-    peaks = events.withColumn("open", F.sum("delta").over(w)).groupBy("user_id").agg(
-        F.max("open").alias("max_concurrent"))
+    peaks = open_counts(sessions, "user_id").groupBy("user_id").agg(F.max("open").alias("max_concurrent"))
     return counts.join(peaks, "user_id", "left").select(
         "user_id", "sessions", F.coalesce(F.col("max_concurrent"), F.lit(0)).cast("bigint").alias("max_concurrent"))
 

@@ -38,8 +38,7 @@ def validate_usernames(signups: DataFrame, users: DataFrame) -> DataFrame:
 def validate_passwords(signups: DataFrame, users: DataFrame, common_passwords: DataFrame) -> DataFrame:
     """Per sign-up: the password policy errors."""
     named = validate_usernames(signups, users)
-    # The common list has a fixed, small size.
-    common = F.broadcast(common_passwords.select(F.col("password").alias("_common")).distinct())
+    common = common_passwords.select(F.col("password").alias("_common")).distinct()
     keyed = named.withColumn("_key", F.lower(strip_unicode(F.col("password1"))))
     joined = keyed.join(common, keyed["_key"] == common["_common"], "left")
     errors = password_errors(F.col("password1"), F.col("password2"), F.col("username"),

@@ -9,16 +9,22 @@ and are planned with a ``WindowGroupLimit``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.functions.times import day_start, plus_seconds, utc_date
+from parley.functions.times import day_start, plus_seconds, utc_date, utc_hour
 from parley.functions.text import code_points, is_blank, is_empty
 from parley.operators.history import MESSAGE_COLUMNS, distinct_messages
 
 BURST_GAP = 30 * 60
 
 
+def _without_text(messages: DataFrame, **measures: Column) -> DataFrame:
+    """Distinct messages with measures of their text in its place, so that no text is shuffled."""
+    return distinct_messages(messages.select(
+        "id", "room_id", "user_id", "date_added", *[measure.alias(name) for name, measure in measures.items()]))
+
+
 def room_activity_heatmap(messages: DataFrame) -> DataFrame:
     """Per room, UTC weekday (1 = Monday) and UTC hour of day: messages and distinct authors.
 
@@ -33,27 +39,27 @@ def room_activity_heatmap(messages: DataFrame) -> DataFrame:
 
 def flag_empty(messages: DataFrame) -> DataFrame:
     """Per distinct message: whether its content is exactly the empty string (blank text is not empty)."""
-    return distinct_messages(messages).select("id", is_empty(F.col("content")).alias("is_empty"))
+    return _without_text(messages, is_empty=is_empty(F.col("content"))).select("id", "is_empty")
 
 
 def room_daily_activity(messages: DataFrame) -> DataFrame:
     """Per room and UTC day: messages, distinct authors, empty messages, first and last times."""
-    m = distinct_messages(messages)
+    m = _without_text(messages, _empty=is_empty(F.col("content")))
     return m.groupBy("room_id", utc_date(F.col("date_added")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("user_id").alias("authors"),
-        F.count_if(is_empty(F.col("content"))).alias("empty"),
+        F.count_if("_empty").alias("empty"),
         F.min("date_added").alias("first_at"),
         F.max("date_added").alias("last_at"))
 
 
 def user_activity(messages: DataFrame) -> DataFrame:
     """Per author id: messages, rooms posted in, empty messages, first and last times."""
-    m = distinct_messages(messages)
+    m = _without_text(messages, _empty=is_empty(F.col("content")))
     return m.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("room_id").alias("rooms"),
-        F.count_if(is_empty(F.col("content"))).alias("empty"),
+        F.count_if("_empty").alias("empty"),
         F.min("date_added").alias("first_at"),
         F.max("date_added").alias("last_at"))
 
@@ -105,13 +111,13 @@ def active_users_daily(messages: DataFrame) -> DataFrame:
 
 def message_length_stats(messages: DataFrame) -> DataFrame:
     """Per room: message count, total, longest and mean length in code points, and blank messages."""
-    m = distinct_messages(messages).withColumn("_len", code_points(F.col("content")))
+    m = _without_text(messages, _len=code_points(F.col("content")), _blank=is_blank(F.col("content")))
     return m.groupBy("room_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("_len").cast("bigint").alias("total_chars"),
         F.max("_len").cast("bigint").alias("max_chars"),
         (F.sum("_len") / F.count(F.lit(1))).cast("double").alias("mean_chars"),
-        F.count_if(is_blank(F.col("content"))).alias("blank"))
+        F.count_if("_blank").alias("blank"))
 
 
 def user_room_matrix(messages: DataFrame) -> DataFrame:
@@ -123,29 +129,29 @@ def user_room_matrix(messages: DataFrame) -> DataFrame:
 def conversation_bursts(messages: DataFrame, gap: int = BURST_GAP) -> DataFrame:
     """Split each room's messages into bursts separated by more than ``gap`` seconds of silence.
 
-    The previous message of each message is found within its (room, day);
-    the first message of a day looks back to the last message of the
-    room's previous active day, taken from a per-(room, day) summary.  The
-    burst number is the count of burst starts so far: per-day start counts
-    are summed over earlier days on the small summary, and a running sum
-    inside each day adds the rest.  No window spans more than one day of
-    one room, apart from those over the per-day summary.
+    The previous message of each message is found within its (room, hour);
+    the first message of an hour looks back to the last message of the
+    room's previous active hour, taken from a per-(room, hour) summary.  The
+    burst number is the count of burst starts so far: per-hour start counts
+    are summed over earlier hours on the small summary, and a running sum
+    inside each hour adds the rest.  No window spans more than one hour of
+    one room, apart from those over the per-hour summary.
     """
     m = distinct_messages(messages).select("room_id", "id", "user_id", "date_added").withColumn(
-        "day", utc_date(F.col("date_added")))
-    in_day = Window.partitionBy("room_id", "day").orderBy("date_added", "id")
-    m = m.withColumn("_prev", F.lag("date_added").over(in_day))
-    days = m.groupBy("room_id", "day").agg(F.max("date_added").alias("_last"))
-    by_day = Window.partitionBy("room_id").orderBy("day")
-    days = days.withColumn("_prev_day_last", F.lag("_last").over(by_day)).select("room_id", "day", "_prev_day_last")
-    m = m.join(days, ["room_id", "day"], "inner").withColumn(
-        "_before", F.coalesce(F.col("_prev"), F.col("_prev_day_last")))
+        "hour", utc_hour(F.col("date_added")))
+    in_hour = Window.partitionBy("room_id", "hour").orderBy("date_added", "id")
+    m = m.withColumn("_prev", F.lag("date_added").over(in_hour))
+    hours = m.groupBy("room_id", "hour").agg(F.max("date_added").alias("_last"))
+    by_hour = Window.partitionBy("room_id").orderBy("hour")
+    hours = hours.withColumn("_prev_hour_last", F.lag("_last").over(by_hour)).select("room_id", "hour", "_prev_hour_last")
+    m = m.join(hours, ["room_id", "hour"], "inner").withColumn(
+        "_before", F.coalesce(F.col("_prev"), F.col("_prev_hour_last")))
     m = m.withColumn("_starts", (F.col("_before").isNull() | (F.col("date_added") > plus_seconds(F.col("_before"), gap))).cast("int"))
-    starts = m.groupBy("room_id", "day").agg(F.sum("_starts").alias("_day_starts"))
+    starts = m.groupBy("room_id", "hour").agg(F.sum("_starts").alias("_hour_starts"))
     starts = starts.withColumn(
-        "_base", F.coalesce(F.sum("_day_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    m = m.join(starts.select("room_id", "day", "_base"), ["room_id", "day"], "inner").withColumn(
-        "burst", (F.col("_base") + F.sum("_starts").over(in_day.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint"))
+        "_base", F.coalesce(F.sum("_hour_starts").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    m = m.join(starts.select("room_id", "hour", "_base"), ["room_id", "hour"], "inner").withColumn(
+        "burst", (F.col("_base") + F.sum("_starts").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint"))
     return m.groupBy("room_id", "burst").agg(
         F.min("date_added").alias("start_at"),
         F.max("date_added").alias("end_at"),
@@ -155,7 +161,7 @@ def conversation_bursts(messages: DataFrame, gap: int = BURST_GAP) -> DataFrame:
 
 def flood_candidates(messages: DataFrame, min_posts: int = 3) -> DataFrame:
     """Users who posted the exact same non-blank text at least ``min_posts`` times in one room."""
-    m = distinct_messages(messages).filter(~is_blank(F.col("content")))
+    m = distinct_messages(messages.filter(~is_blank(F.col("content"))))
     return m.groupBy("user_id", "room_id", "content").agg(
         F.count(F.lit(1)).alias("posts"),
         F.min("date_added").alias("first_at"),

@@ -10,10 +10,10 @@ partitioning and no key's rows are ever gathered into a list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.functions.times import plus_seconds
+from parley.functions.times import plus_seconds, utc_hour
 
 
 def fold_intervals(events: DataFrame, key: str, start_kind: str, end_kind: str, cap_seconds: int,
@@ -32,3 +32,22 @@ def fold_intervals(events: DataFrame, key: str, start_kind: str, end_kind: str,
         F.min(F.when(F.col("_end_ts") >= F.col("start"), F.col("_end_ts"))).alias("first_end"))
     limit = plus_seconds(F.col("start"), cap_seconds)
     return folded.withColumn("end", F.least(F.col("first_end"), limit))
+
+
+def open_counts(intervals: DataFrame, key: str) -> DataFrame:
+    """For every ``start``, as ``t``, how many intervals of its ``key`` are then open.
+
+    An interval that ends at an instant no longer counts for those that start
+    at it.  Starts and ends are swept per clock hour, on top of what the net
+    changes of earlier hours leave open, so a busy key is spread over its hours.
+    """
+    live = intervals.filter(F.col("start") < F.col("end"))
+    changes = live.select(key, F.col("start").alias("t"), F.lit(1).alias("_delta")).unionByName(
+        live.select(key, F.col("end").alias("t"), F.lit(-1).alias("_delta"))).withColumn("_hour", utc_hour(F.col("t")))
+    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = changes.groupBy(key, "_hour").agg(F.sum("_delta").alias("_net")).select(
+        key, "_hour", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_carried"))
+    in_hour = Window.partitionBy(key, "_hour").orderBy("t", "_delta").rowsBetween(Window.unboundedPreceding, 0)
+    return (changes.join(carried, [key, "_hour"])
+            .withColumn("open", F.col("_carried") + F.sum("_delta").over(in_hour))
+            .filter(F.col("_delta") == 1).select(key, "t", "open"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.validation import clean_field, room_errors
@@ -83,9 +83,9 @@ def upsert_rooms(rooms: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataF
 
 def audit_integrity(rooms: DataFrame, users: DataFrame, messages: DataFrame) -> DataFrame:
     """Violations per constraint of the stored tables; a clean snapshot gives zeros."""
-    def nulls(df: DataFrame, name: str, cond) -> DataFrame:
-        return df.agg(F.count_if(cond).cast("bigint").alias("violations")).select(
-            F.lit(name).alias("check"), "violations")
+    def nulls(df: DataFrame, **checks: Column) -> DataFrame:
+        counts = df.agg(*[F.count_if(check).cast("bigint").alias(name) for name, check in checks.items()])
+        return counts.unpivot([], list(checks), "check", "violations")
 
     def duplicates(df: DataFrame, name: str, col: str) -> DataFrame:
         held = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
@@ -100,13 +100,10 @@ def audit_integrity(rooms: DataFrame, users: DataFrame, messages: DataFrame) ->
 
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ["room_id", "user_id", "content", "date_added"]])
     parts = [
-        nulls(rooms, "rooms_id_null", F.col("id").isNull()),
-        nulls(rooms, "rooms_name_null", F.col("name").isNull()),
-        nulls(rooms, "rooms_slug_null", F.col("slug").isNull()),
-        nulls(users, "users_id_null", F.col("id").isNull()),
-        nulls(users, "users_username_null", F.col("username").isNull()),
-        nulls(messages, "messages_id_null", F.col("id").isNull()),
-        nulls(messages, "messages_null", any_null),
+        nulls(rooms, rooms_id_null=F.col("id").isNull(), rooms_name_null=F.col("name").isNull(),
+              rooms_slug_null=F.col("slug").isNull()),
+        nulls(users, users_id_null=F.col("id").isNull(), users_username_null=F.col("username").isNull()),
+        nulls(messages, messages_id_null=F.col("id").isNull(), messages_null=any_null),
         duplicates(rooms, "rooms_id_duplicate", "id"),
         duplicates(rooms, "rooms_slug_duplicate", "slug"),
         duplicates(users, "users_id_duplicate", "id"),
