@@ -2,48 +2,73 @@
 
 Each table is one Parquet dataset (a file or a folder) named after the
 table under a root folder.  Reads are lazy: Catalyst pushes filters and
-column selections of later operators down into the Parquet scan.
+column selections of later operators down into the Parquet scan.  Paths are
+looked up by Spark alone, so every store that Spark reads will do.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from parley import schemas
 
+#: Files whose footers are read at the same time.
+FOOTERS = 16
+
 
 class SchemaMismatch(ValueError):
     """A stored file does not carry the declared columns and types."""
 
 
-def table_path(root: str, name: str) -> str:
-    """Where table ``name`` lives under ``root``."""
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``: ``<name>.parquet`` if that exists, else ``<name>``."""
     single = os.path.join(root, f"{name}.parquet")
-    if root.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:")) or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    try:
+        spark.read.schema(schemas.TABLES[name]).parquet(single)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return os.path.join(root, name)
+    return single
+
 
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return sorted((f.name, f.dataType.simpleString()) for f in schema.fields)
 
-def check_schema(spark: SparkSession, path: str, ddl: str) -> None:
-    """Refuse a dataset whose footer schema differs from ``ddl``.
 
-    Only Parquet footers are read, so this costs one small metadata read
-    per dataset, not a scan.
+def check_schema(spark: SparkSession, path: str, ddl: str) -> list[str]:
+    """Refuse a dataset in which any file's columns or types differ from ``ddl``; returns its files.
+
+    Spark would fill a column that a file lacks with nulls.  Only footers are
+    read, a few at a time: one small metadata read per file, not a scan.
     """
-    declared = spark.createDataFrame([], ddl).schema
-    found = spark.read.parquet(path).schema
-    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    if sorted(want) != sorted(got):
-        raise SchemaMismatch(f"{path}: expected columns {want}, found {got}")
+    declared = spark.read.schema(ddl).parquet(path)
+    want = _columns(declared.schema)
+    files = [unquote(file) for file in declared.inputFiles()]
+    # Partition columns are part of a folder's schema, and Spark finds them below its base path.
+    reader = spark.read if is_file(path, files) else spark.read.option("basePath", path)
+    with ThreadPoolExecutor(FOOTERS) as pool:
+        for file, got in zip(files, pool.map(lambda file: _columns(reader.parquet(file).schema), files)):
+            if got != want:
+                raise SchemaMismatch(f"{file}: expected columns {want}, found {got}")
+    return files
+
+
+def is_file(path: str, files: list[str]) -> bool:
+    """Whether the dataset at ``path`` with these files is a file itself, not a folder."""
+    return len(files) == 1 and files[0].endswith(os.path.basename(path))
 
 
 def scan_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
     ddl = schemas.TABLES[name]
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     if check:
         check_schema(spark, path, ddl)
     return spark.read.schema(ddl).parquet(path)
@@ -60,13 +85,12 @@ def read_frames(spark: SparkSession, root: str, stream: bool = False, max_files_
 def read_log(spark: SparkSession, root: str, name: str, stream: bool = False,
              max_files_per_trigger: int | None = None) -> DataFrame:
     """Read any table as a batch or as a file stream under its declared schema."""
-    ddl = schemas.TABLES[name]
-    path = table_path(root, name)
-    check_schema(spark, path, ddl)
     if not stream:
-        return spark.read.schema(ddl).parquet(path)
+        return scan_table(spark, root, name)
+    ddl = schemas.TABLES[name]
+    path = table_path(spark, root, name)
     reader = spark.readStream.schema(ddl)
-    if os.path.isfile(path):
+    if is_file(path, check_schema(spark, path, ddl)):
         # The file stream source lists folders; a one-file table is read through a glob naming just that file.
         path = f"{path[:-1]}[{path[-1]}]"
     if max_files_per_trigger:

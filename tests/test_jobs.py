@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parley.plans import history, ingest, streams
 from parley.session import run_dir
-from parley.sources.tables import SchemaMismatch, scan_table
+from parley.sources.tables import SchemaMismatch, read_frames, scan_table
 from parley.streaming import ingest as stream_ingest_module
 
 
@@ -66,6 +66,17 @@ def test_scan_refuses_other_schemas(spark, tmp_path):
         scan_table(spark, str(tmp_path), "rooms")
 
 
+def test_one_file_of_another_schema_is_refused(spark, sf0001, tmp_path):
+    frames = scan_table(spark, sf0001, "frames").limit(20)
+    path = str(tmp_path / "frames")
+    frames.write.parquet(path)
+    assert read_frames(spark, str(tmp_path)).count() == 20
+    frames.drop("path").write.mode("append").parquet(path)
+    for stream in (False, True):
+        with pytest.raises(SchemaMismatch):
+            read_frames(spark, str(tmp_path), stream=stream)
+
+
 def test_replayed_micro_batch_changes_nothing(spark, sf001):
     out = run_dir(spark, "test-replay")
     frames = scan_table(spark, sf001, "frames")
