@@ -5,12 +5,11 @@ host.  Lines are normalised and hashed, the documents that hold them are counted
 per host, and lines above the limit don't count as a document's own text.  What
 is left with too little of its own is rejected.
 
-A document that was copied a thousand times must not pass for boilerplate.  Copies
-mostly agree in the smallest and the largest hash of their word triples, so documents
-count as different where such a mark differs, less a share for copies that were
-edited.  There are two marks since a shared line may hold one of them itself.  Lines
-that occur only in documents with hardly any other text can't be told from such
-copies; they stay, and comparing whole documents finds them.
+A document that was copied a thousand times must not pass for boilerplate.  So lines
+that many texts of a host share are only candidates, and the rest of each text tells
+whether the texts differ: by the smallest hash of its word triples, less a share for
+copies that were edited.  Texts whose rest is an eighth or less of what they share are
+near copies of each other.  They count as one, and comparing whole documents finds them.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ SPACES = " \t\n\x0b\f\r"
 LINE_LIMIT = 10
 #: Share of a line's documents that may be edited copies of one another.
 EDITED = 0.2
+#: Texts with more of their own, for each character that they share, are less than 0.8 similar.
+REST = 1 / 8
 #: A document is rejected when boilerplate makes up more of its characters than this.
 DEPLETED = 0.8
 
@@ -40,8 +41,9 @@ def _measure(documents: DataFrame, host: str) -> DataFrame:
     cut = documents.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
-        F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"),
-        F.split(F.btrim(text, F.lit(SPACES)), r"[ \t-\r]+").alias("words"))
+        F.xxhash64(text).alias("copy"), F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"))
+    cut = cut.withColumn("cut", F.transform("lines", lambda line: F.split(F.btrim(line, F.lit(SPACES)), r"[ \t-\r]+")))
+    cut = cut.withColumn("words", F.flatten("cut"))
     # A triple's hash in the high bits and its place in the low ones: sorting brings equal triples together.
     packed = cut.withColumn("room", F.when(F.size("words") < 1 << 16, F.lit(1 << 16)).otherwise(F.lit(1 << 31))).withColumn(
         "sorted", F.expr("sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->"
@@ -54,14 +56,31 @@ def _measure(documents: DataFrame, host: str) -> DataFrame:
     places = pairs.withColumn("places", F.expr(
         "array_sort(array_distinct(flatten(filter(pairs, p -> slice(words, p[0] + 1, 3) = slice(words, p[1] + 1, 3)))))"))
     return places.select(
-        "doc_id", "key", "host", F.when(F.get("words", F.lit(0)) == "", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
+        "doc_id", "key", "copy", "host", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("aggregate(places, named_struct('last', -3, 'n', 0L),"
                " (a, x) -> named_struct('last', x, 'n', a.n + least(3, x - a.last)), a -> a.n)").alias("n_repeat_words"),
-        F.expr("array(coalesce(get(sorted, 0) div room, xxhash64(words)),"
-               " coalesce(get(sorted, size(sorted) - 1) div room, xxhash64(words)))").alias("marks"),
-        F.transform("lines", lambda line: F.struct(line_key(line).alias("line"), F.length(line).alias("size"))).alias("lines"))
+        F.zip_with("lines", F.expr(
+            "transform(cut, words -> array_min(transform(slice(words, 1, greatest(size(words) - 2, 1)), (w, i) ->"
+            " xxhash64(w, get(words, i + 1), get(words, i + 2)))))"),
+            lambda line, mark: F.struct(line_key(line).alias("line"), F.length(line).alias("size"), mark.alias("mark"))).alias("lines"))
+
+
+def _common_lines(measured: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines (host, line) that more than LINE_LIMIT different documents of a host hold."""
+    held = measured.select("host", "copy", F.explode("lines.line").alias("line")).distinct()
+    shared = held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > LINE_LIMIT).drop("n")
+    found = lines.join(shared, ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("shared"))
+    rest = F.filter("lines", lambda line: ~F.array_contains("shared", line.line))
+    size = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + line.size)
+    told = measured.join(found, "row").select("host", "copy", "shared", "lines", rest.alias("rest")).withColumn(
+        "mark", F.when(size("rest") > REST * (size("lines") - size("rest")), F.array_min("rest.mark")))
+    n = F.when(F.col("mark").isNull(), 1).otherwise(F.count(F.lit(1)))
+    return (told.select("host", "copy", "mark", F.explode("shared").alias("line")).distinct()
+            .groupBy("host", "line", "mark").agg(n.alias("n"))
+            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("marks"), F.sum("n").alias("n"))
+            .filter(F.col("marks") - EDITED * F.col("n") > LINE_LIMIT * (1 - EDITED)).select("host", "line"))
 
 
 def judge_quality(documents: DataFrame, host: str = "source") -> DataFrame:
@@ -77,15 +96,11 @@ def judge_quality(documents: DataFrame, host: str = "source") -> DataFrame:
     # The texts are read once; all that follows works on hashes.
     measured = _measure(documents, host).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     lines = measured.select("row", "host", F.explode("lines").alias("at")).select("row", "host", "at.line", "at.size")
-    own = measured.select("host", "marks", F.explode(F.array_distinct(F.col("lines.line"))).alias("line")).select(
-        "host", "line", F.posexplode("marks").alias("which", "mark"))
-    common = (own.groupBy("host", "line", "which", "mark").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("host", "line", "which").agg(F.count(F.lit(1)).alias("marks"), F.sum("n").alias("n"))
-              .filter(F.col("marks") - EDITED * F.col("n") > LINE_LIMIT * (1 - EDITED)).select("host", "line").distinct())
+    common = _common_lines(measured, lines)
     lost = lines.join(common, ["host", "line"]).groupBy("row").agg(
         F.sum("size").alias("common_chars"), F.collect_set("line").alias("common_lines"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line.size)
-    return (measured.withColumn("chars", total).drop("lines", "marks", "host").join(lost, "row", "left")
+    return (measured.withColumn("chars", total).drop("lines", "copy", "host").join(lost, "row", "left")
             .withColumn("common_chars", F.coalesce("common_chars", F.lit(0)))
             .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("common_chars") <= DEPLETED * F.col("chars")))

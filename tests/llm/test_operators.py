@@ -109,6 +109,27 @@ def test_common_lines_deplete_documents_but_copies_stay(spark):
     assert menu not in kept[100] and kept[200] == dict(rows)[200]
 
 
+def test_shared_passages_are_common_however_much_of_the_text_they_are(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    numbers = np.random.default_rng(1)
+    prose = lambda n: " ".join(str(k).translate(letters) for k in numbers.integers(10**5, 10**6, n))
+    rows = []
+    for host, n, own in [("half", 11, 100), ("most", 100, 18)]:
+        shared = prose(100)
+        rows += [(host, f"{shared}\n{prose(own)}") for _ in range(n)]
+    lines = [prose(30) for _ in range(5)]
+    for i in range(100):  # copies with a changed word
+        words = lines[i % 5].split()
+        words[i // 5] = "changed"
+        rows.append(("edited", "\n".join([*lines[:i % 5], " ".join(words), *lines[i % 5 + 1:]])))
+    # One text often copied doesn't hide that ten others share its line.
+    shared, copied = prose(60), prose(60)
+    rows += [("copied", f"{shared}\n{copied}")] * 200 + [("copied", f"{shared}\n{prose(60)}") for _ in range(10)]
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, source string, text string")
+    got = Counter((rows[r.doc_id][0], r.common_chars > 0, r.kept) for r in quality.judge_quality(frame).collect())
+    assert got == {("half", True, True): 11, ("most", True, False): 100, ("edited", False, True): 100, ("copied", True, True): 210}
+
+
 def test_private_spans(documents):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
