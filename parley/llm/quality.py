@@ -26,6 +26,8 @@ LINE_LIMIT = 10
 EDITED = 0.2
 #: Texts with more of their own, for each character that they share, are less than 0.8 similar.
 REST = 1 / 8
+#: Texts of fewer words have the places of their words packed into 16 bits.
+PACKED = 1 << 16
 #: A document is rejected when boilerplate makes up more of its characters than this.
 DEPLETED = 0.8
 
@@ -45,14 +47,19 @@ def _measure(documents: DataFrame, host: str) -> DataFrame:
     cut = cut.withColumn("cut", F.transform("lines", lambda line: F.split(F.btrim(line, F.lit(SPACES)), r"[ \t-\r]+")))
     cut = cut.withColumn("words", F.flatten("cut"))
     # A triple's hash in the high bits and its place in the low ones: sorting brings equal triples together.
-    packed = cut.withColumn("room", F.when(F.size("words") < 1 << 16, F.lit(1 << 16)).otherwise(F.lit(1 << 31))).withColumn(
-        "sorted", F.expr("sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->"
-                         " xxhash64(w, get(words, i + 1), get(words, i + 2)) div (4 * room) * room + i))"))
+    # The places of long texts would leave too few bits for the hash, so these sort pairs of both.
+    triples = "transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) -> {})"
+    triple = "xxhash64(w, get(words, i + 1), get(words, i + 2))"
+    packed = cut.withColumns({
+        "sorted": F.expr(f"if(size(words) < {PACKED}, sort_array({triples.format(f'{triple} div (4 * {PACKED}L) * {PACKED} + i')}), null)"),
+        "long": F.expr(f"if(size(words) < {PACKED}, null, sort_array({triples.format(f'struct({triple} as hash, i as place)')}))")})
     close = packed.withColumn("close", F.expr(
-        "array_compact(transform(sorted, (x, i) -> if(get(sorted, i + 1) - x < room, i, null)))"))
+        f"array_compact(transform(sorted, (x, i) -> if(get(sorted, i + 1) - x < {PACKED}, i, null)))")).withColumn("long_close", F.expr(
+        "array_compact(transform(long, (x, i) -> if(get(long, i + 1).hash = x.hash, i, null)))"))
     # Close hashes are confirmed on the words themselves.
     pairs = close.withColumn("pairs", F.expr(
-        "transform(close, i -> array(int(pmod(sorted[i], room)), int(pmod(sorted[i + 1], room))))"))
+        f"coalesce(transform(close, i -> array(int(pmod(sorted[i], {PACKED})), int(pmod(sorted[i + 1], {PACKED})))),"
+        " transform(long_close, i -> array(long[i].place, long[i + 1].place)))"))
     places = pairs.withColumn("places", F.expr(
         "array_sort(array_distinct(flatten(filter(pairs, p -> slice(words, p[0] + 1, 3) = slice(words, p[1] + 1, 3)))))"))
     return places.select(

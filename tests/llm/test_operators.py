@@ -109,6 +109,14 @@ def test_common_lines_deplete_documents_but_copies_stay(spark):
     assert menu not in kept[100] and kept[200] == dict(rows)[200]
 
 
+def test_repeated_words_of_long_texts_are_exact(spark):
+    words = [f"w{k}" for k in np.random.default_rng(0).integers(0, 100, 500_000)]
+    seen = Counter(zip(words, words[1:], words[2:]))
+    repeated = {i + k for i, t in enumerate(zip(words, words[1:], words[2:])) if seen[t] > 1 for k in range(3)}
+    frame = spark.createDataFrame([(0, " ".join(words), "host")], "doc_id long, text string, source string")
+    assert quality.judge_quality(frame).first().n_repeat_words == len(repeated)
+
+
 def test_shared_passages_are_common_however_much_of_the_text_they_are(spark):
     letters = str.maketrans("0123456789", "abcdefghij")
     numbers = np.random.default_rng(1)
