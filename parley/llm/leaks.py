@@ -1,9 +1,9 @@
 """Copies of benchmark items in documents, edited ones included.
 
-Runs of a few words seed the search.  Documents are read twice: first to count
-how common each item's runs are, then to look up the rare ones.  Where one
-occurs, the item is aligned word by word with the passage around it
-(Smith-Waterman), which holds up when words were changed, put in or left out.
+Runs of a few words seed the search, common ones too.  Where one occurs, the item
+is aligned word by word with the passage around it (Smith-Waterman), which holds
+up when words were changed, put in or left out.  Passages with too few of the item's
+words can't reach the score and are left out, and equal ones are aligned once.
 A benchmark is small beside a corpus: its items go to all executors in blocks
 of bounded size, one pass over the documents each.
 """
@@ -23,6 +23,8 @@ from parley.llm.words import shingles, text_words
 SEED, DRIFT = 4, 16
 #: Items searched for in one pass over the documents.
 BLOCK_ITEMS = 50_000
+#: Pairs of a seed's place and an item, and pairs of a passage and an item, that are worked on at once.
+PLACES, PAIRS = 1_000_000, 2_000
 _ONE = np.int64(1 << 32)
 
 
@@ -38,9 +40,6 @@ class Items:
         offset = np.arange(len(runs)) - after[item]
         order = np.argsort(runs[long], kind="stable")
         self.seeds, self.item, self.offset = runs[long][order], item[long][order], offset[long][order]
-        self._index()
-
-    def _index(self) -> None:
         self.keys, self.first = np.unique(self.seeds, return_index=True)
         self.upto = np.append(self.first[1:], len(self.seeds))
         self.filter = np.zeros(1 << 22, dtype=bool)
@@ -50,21 +49,6 @@ class Items:
     def _slot(values: np.ndarray) -> np.ndarray:
         return (values >> np.uint64(42)).astype(np.int64)
 
-    def keep_rare(self, found: dict[int, int], excess: int = 4, always: int = 10) -> None:
-        """Drop seeds that are far more common in the corpus than the item's own typical seed.
-
-        What is copied often makes all seeds of its item common alike, so these stay.
-        """
-        counts = np.array([found.get(k, 0) for k in range(len(self.keys))], np.int64)
-        counts = np.repeat(counts, self.upto - self.first)
-        typical = np.zeros(len(self.ids))
-        order = np.lexsort((counts, self.item))
-        items, begin, size = np.unique(self.item[order], return_index=True, return_counts=True)
-        typical[items] = counts[order][begin + size // 2]
-        rare = counts <= excess * typical[self.item] + always
-        self.seeds, self.item, self.offset = self.seeds[rare], self.item[rare], self.offset[rare]
-        self._index()
-
     def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in `runs` that hold a seed, and the seeds' places in `keys`."""
         if not len(self.keys):
@@ -106,19 +90,38 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
 def _passages(index: Items, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Text, item and passage (first and end word) around each seed, neighbouring seeds merged; in parts."""
     runs, after = shingles(words, before, SEED)
-    places, keys = index.hits(runs)
+    every, keys = index.hits(runs)
+    owners = np.searchsorted(after, every, side="right") - 1
     sizes = (index.upto - index.first)[keys]
-    post = np.repeat(index.first[keys] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    places = np.repeat(places, sizes)
-    text = np.searchsorted(after, places, side="right") - 1
-    shift = (places - after[text] - index.offset[post]) // DRIFT
-    found = np.unique(np.stack([text, index.item[post], shift], axis=1), axis=0)
     length = np.diff(index.before)
-    for part in np.array_split(found, len(found) // 2000 + 1) if len(found) else []:
-        text, item, shift = part.T
-        begin = np.clip((shift - 1) * DRIFT, 0, np.diff(before)[text])
-        end = np.clip((shift + 2) * DRIFT + length[item], 0, np.diff(before)[text])
-        yield text, item, begin, end
+    # A passage whose seeds fall into two parts comes twice.
+    part = np.cumsum(sizes) // PLACES
+    for rows in np.split(np.arange(len(every)), np.flatnonzero(np.diff(part)) + 1) if len(every) else []:
+        n = sizes[rows]
+        post = np.repeat(index.first[keys[rows]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        text = np.repeat(owners[rows], n)
+        shift = (np.repeat(every[rows], n) - after[text] - index.offset[post]) // DRIFT
+        found = np.unique(np.stack([text, index.item[post], shift], axis=1), axis=0)
+        for pairs in np.array_split(found, len(found) // PAIRS + 1):
+            text, item, shift = pairs.T
+            begin = np.clip((shift - 1) * DRIFT, 0, np.diff(before)[text])
+            end = np.clip((shift + 2) * DRIFT + length[item], 0, np.diff(before)[text])
+            yield text, item, begin, end
+
+
+def _spread(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of some ranges, and the range of each."""
+    sizes = end - begin
+    return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def shared_words(items: Items, item: np.ndarray, words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How many words of each item its passage has anywhere: no alignment scores more."""
+    tell = lambda pair: pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    places, pair = _spread(begin, end)
+    own, of = _spread(items.before[item], items.before[item + 1])
+    has = np.isin(items.words[own] ^ tell(of), words[places] ^ tell(pair))
+    return np.bincount(of[has], minlength=len(item))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
@@ -145,28 +148,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5) -
 
 
 def _find_block(texts: DataFrame, index: Items, schema: str, least: float) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    every = context.broadcast(index)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(every.value.keys), np.int64)
-        for batch in batches:
-            runs, _ = shingles(*text_words(batch.column(0)), SEED)
-            total += np.bincount(every.value.hits(runs)[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
-
-    counts = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    index.keep_rare({seed: n for seed, n in counts.collect()})  # as many rows at most as the block has seeds
-    rare = context.broadcast(index)
+    every = texts.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = rare.value
+        items = every.value
         for batch in batches:
             words, before = text_words(batch.column(1))
             for text, item, begin, end in _passages(items, words, before):
-                scores = align([items.words[items.before[i] : items.before[i + 1]] for i in item],
-                               [words[before[t] + b : before[t] + e] for t, b, e in zip(text, begin, end)])
+                low, high = before[text] + begin, before[text] + end
+                able = shared_words(items, item, words, low, high) >= least * np.diff(items.before)[item]
+                text, item, begin, low, high = (x[able] for x in (text, item, begin, low, high))
+                if not len(text):
+                    continue
+                different = {}
+                place = [different.setdefault((i, words[a:b].tobytes()), len(different)) for i, a, b in zip(item.tolist(), low, high)]
+                scores = align([items.words[items.before[i] : items.before[i + 1]] for i, _ in different],
+                               [np.frombuffer(passage, np.uint64) for _, passage in different])[place]
                 share = scores[:, 0] / np.diff(items.before)[item]
                 good = share >= least
                 yield pa.RecordBatch.from_arrays(

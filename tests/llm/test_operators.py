@@ -262,6 +262,14 @@ def test_leaks(spark):
     assert leaks.find_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_many_documents(spark):
+    item = [f"q{k}" for k in range(40)]
+    edited = " ".join(w if k % 7 != 6 else "changed" for k, w in enumerate(item))
+    frame = spark.createDataFrame([(i, f"before{i} {edited} after{i}") for i in range(1000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert leaks.find_leaks(frame, benchmark).count() == 1000
+
+
 def test_licences(spark, documents):
     full = "// " + "\n// ".join(licences.SENTENCES[s] + "." for s in ["mit-grant", "mit-notice", "as-is"])
     frame = spark.createDataFrame([(0, full), (1, "Neither the MIT License nor another"), (2, None)], "doc_id long, text string")
