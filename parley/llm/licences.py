@@ -14,7 +14,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences of public licence texts and notices, by identifier; `v.` ends one too.
+#: Sentences of public licence texts and notices, by identifier; colons, semicolons and `v.` end one too.
 SENTENCES: dict[str, str] = {
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
@@ -30,8 +30,10 @@ SENTENCES: dict[str, str] = {
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License")',
     "apache-comply": "you may not use this file except in compliance with the License",
     "gpl3-licensed": "This work is licensed under the GNU General Public License, version 3",
-    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
-    "gpl3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "gpl-free": "This program is free software",
+    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "gpl2-later": "either version 2 of the License, or (at your option) any later version",
+    "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
     "mpl2": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
     "cc-by": "Licensed under CC BY 4.0",
@@ -52,8 +54,8 @@ RULES: list[tuple[str, list[str]]] = [
     ("Apache-2.0", ["apache-licensed"]),
     ("Apache-2.0", ["apache-header", "apache-comply"]),
     ("GPL-3.0", ["gpl3-licensed"]),
-    ("GPL-2.0-or-later", ["gpl2-free", "gpl-warranty"]),
-    ("GPL-3.0-or-later", ["gpl3-free", "gpl-warranty"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl2-terms", "gpl2-later", "gpl-warranty"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl3-terms", "gpl-warranty"]),
     ("MPL-2.0", ["mpl2"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
@@ -70,7 +72,7 @@ _MARKS = "\"'`,;:()[]{}<>/*#-_|%"
 
 def sentences(text: Column, lines: bool) -> Column:
     """The text's sentences in lower case without punctuation; `lines`: a line end is a sentence end too."""
-    ends = r"[.!?]+(?=\s|$)|:(?=\s*(\n|$))" + ("|\n" if lines else r"|\n\s*\n")
+    ends = r"[.!?:;]+(?=\s|$)" + ("|\n" if lines else r"|\n\s*\n")
     marked = F.regexp_replace(F.lower(text), ends, "§")
     return F.split(F.translate(marked, "\n\t\r" + _MARKS, "   "), " *§ *")
 
