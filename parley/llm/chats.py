@@ -38,18 +38,17 @@ def fold_events(events: DataFrame) -> DataFrame:
     empty; the last role that isn't null holds; events of equal seq are taken by
     action, then text.  Repeated events count as often as they are logged.
     """
-    step = F.struct("seq", "action", F.coalesce("text", F.lit("")).alias("text"))
+    step = F.struct("seq", "action", F.coalesce("text", F.lit("")).alias("text"), "role")
     messages = events.groupBy("conv_id", "message").agg(
         F.sort_array(F.collect_list(step)).alias("steps"),
-        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
-        F.max("seq").alias("changed"),
         F.max(F.when(F.col("action") == "regenerate", F.col("seq"))).alias("restarted"))
     earlier = Window.partitionBy("conv_id").orderBy("message").rowsBetween(Window.unboundedPreceding, -1)
     begin = F.expr("array_max(transform(steps, (e, i) -> if(e.action = 'delta', 1, i + 1)))")
     return (messages.withColumn("fork", F.max("restarted").over(earlier))
-            .filter("fork is null or changed > fork")
+            .withColumn("steps", F.expr("if(fork is null, steps, filter(steps, e -> e.seq > fork))"))
+            .filter(F.size("steps") > 0)
             .withColumn("begin", begin)
-            .select("conv_id", "message", "role",
+            .select("conv_id", "message", F.expr("try_element_at(filter(steps.role, r -> r is not null), -1)").alias("role"),
                     F.expr("array_join(slice(steps, begin, size(steps)).text, '')").alias("text")))
 
 
