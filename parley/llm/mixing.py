@@ -20,8 +20,10 @@ from parley.llm.words import text_words
 from parley.session import shared_dir
 
 DIMENSIONS = ("source", "lang", "topic")
-#: Groups of words whose counts describe a text, topics, and the documents that they are fitted on.
-GROUPS, TOPICS, FITTED = 256, 8, 4_000
+#: Groups of words whose counts describe a text, topics, and the different texts that their first centres are chosen from.
+GROUPS, TOPICS, STARTS = 256, 8, 4_000
+#: Profiles are stored in whole steps, so that their sums don't depend on the order.
+STEPS = (1 << 16) - 1
 #: Combinations of source, language and topic that are fitted, on the driver.
 MOST_CELLS = 1_000_000
 
@@ -35,46 +37,81 @@ def _profiles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9), sizes
 
 
-def fit_topics(documents: DataFrame, rounds: int = 20) -> np.ndarray:
-    """Centres of the topics, by k-means on about FITTED documents chosen by a hash of their text."""
-    share = max(1, documents.count() // FITTED)
-    texts = documents.filter("text is not null").filter(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).select("text")
+def profile_texts(documents: DataFrame) -> DataFrame:
+    """Narrow rows: key (shared by equal rows), doc_id, source, lang, n_words and profile."""
+    columns = [F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id"),
+               *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in DIMENSIONS[:2]], F.col("text")]
+    kind = documents.schema["doc_id"].dataType.simpleString()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _profiles(batch.column(0))[0].astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in found], pa.binary())], names=["profile"])
+            found, sizes = _profiles(batch.column(4))
+            stored = np.rint(found * STEPS).astype(np.uint16)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array(sizes, pa.int64()), pa.array([row.tobytes() for row in stored], pa.binary())],
+                names=["key", "doc_id", *DIMENSIONS[:2], "n_words", "profile"])
+
+    return documents.select(columns).mapInArrow(
+        profile, f"key long, doc_id {kind}, source string, lang string, n_words long, profile binary")
+
+
+def _points(column: pa.Array | list[bytes]) -> np.ndarray:
+    rows = column.to_pylist() if isinstance(column, pa.Array) else column
+    return np.frombuffer(b"".join(rows), np.uint16).reshape(-1, GROUPS).astype(np.float64)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
-    rows = sorted(row[0] for row in texts.distinct().mapInArrow(profile, "profile binary").limit(2 * FITTED).collect())
-    if not rows:
+
+def fit_topics(profiles: DataFrame, rounds: int = 20) -> np.ndarray:
+    """Centres of the topics, by k-means on all texts with words.
+
+    Partitions add up the profiles nearest to each centre, so a round brings one sum
+    for each centre and word group to the driver.  The first centres are chosen from
+    the different profiles with the smallest hashes.
+    """
+    known = profiles.filter("n_words > 0").select("profile", F.xxhash64("profile").alias("mark"))
+    last = known.select("mark").distinct().orderBy("mark").limit(STARTS).agg(F.max("mark")).first()[0]
+    if last is None:
         return np.zeros((1, GROUPS))
-    points = np.frombuffer(b"".join(rows), np.float32).reshape(-1, GROUPS)
+    rows = known.filter(F.col("mark") <= last).dropDuplicates(["mark"]).select("profile").collect()
+    points = _unit(_points(sorted(bytes(row[0]) for row in rows)))
     centres = points[[0]]
     while len(centres) < min(TOPICS, len(points)):  # each further centre is the point least like the others
         centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
     for _ in range(rounds):
-        nearest = (points @ centres.T).argmax(axis=1)
-        centres = np.stack([points[nearest == k].mean(axis=0) if (nearest == k).any() else c for k, c in enumerate(centres)])
-        centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+        def add(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(centres.shape, np.int64)
+            for batch in batches:
+                own = _points(batch.column(0))
+                nearest = (own @ centres.T).argmax(axis=1)
+                for k in range(len(centres)):
+                    sums[k] += own[nearest == k].sum(axis=0).astype(np.int64)
+            cells = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(sums.ravel()[cells])], names=["cell", "total"])
+
+        found = known.select("profile").mapInArrow(add, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+        sums = np.zeros(centres.size)
+        sums[found["cell"].to_numpy()] = found["total"].to_numpy()
+        sums = sums.reshape(centres.shape)
+        before, centres = centres, np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
+        if np.array_equal(before, centres):
+            break
     return centres
 
 
-def label_topics(documents: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Narrow rows: key (shared by equal rows), doc_id, source, lang, topic and n_words."""
-    columns = [F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id"),
-               *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in DIMENSIONS[:2]], F.col("text")]
-    kind = documents.schema["doc_id"].dataType.simpleString()
-
+def label_topics(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The rows with the nearest topic in place of their profile."""
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            profiles, sizes = _profiles(batch.column(4))
-            topics = (profiles @ centres.T).argmax(axis=1) if batch.num_rows else np.zeros(0, np.int64)
+            topics = (_points(batch.column(5)) @ centres.T).argmax(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array([f"topic {k}" for k in topics], pa.string()), pa.array(sizes, pa.int64())],
+                [*batch.columns[:4], pa.array([f"topic {k}" for k in topics], pa.string()), batch.column(4)],
                 names=["key", "doc_id", *DIMENSIONS, "n_words"])
 
-    return documents.select(columns).mapInArrow(
-        label, f"key long, doc_id {kind}, source string, lang string, topic string, n_words long")
+    kind = profiles.schema["doc_id"].dataType.simpleString()
+    return profiles.mapInArrow(label, f"key long, doc_id {kind}, source string, lang string, topic string, n_words long")
 
 
 def flatten(tokens: np.ndarray, group: np.ndarray, power: float) -> np.ndarray:
@@ -127,7 +164,8 @@ def mix(documents: DataFrame, size: float = 0.5, power: float = 0.7, shares: dic
     """
     spark = documents.sparkSession
     shared_dir(spark)
-    labelled = label_topics(documents, fit_topics(documents)).checkpoint()
+    profiles = profile_texts(documents).checkpoint()
+    labelled = label_topics(profiles, fit_topics(profiles)).checkpoint()
     cells = labelled.groupBy(*DIMENSIONS).agg(F.sum("n_words").alias("tokens")).filter("tokens > 0").limit(MOST_CELLS + 1).toArrow()
     if len(cells) > MOST_CELLS:
         raise ValueError(f"more than {MOST_CELLS} combinations of {', '.join(DIMENSIONS)}; group the sources first")

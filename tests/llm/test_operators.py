@@ -350,3 +350,9 @@ def test_mix_meets_its_shares(stored, documents):
     assert len(got) == documents.count() and not any(r.sampled for r in got if not r.n_words)
     mixed = mixing.mix(stored, shares={"lang": {"en": 1.0}}).filter("sampled")
     assert {r.lang for r in mixed.collect()} == {"en"}
+
+
+def test_topics_are_found_among_many_copies(spark):
+    texts = ", ".join(f"'{chr(97 + k) * 3} {chr(97 + k) * 5}'" for k in range(8))
+    frame = spark.range(80_000).selectExpr("id doc_id", f"array({texts})[id % 8] text", "'a' source", "'en' lang")
+    assert mixing.mix(frame).select("topic").distinct().count() == 8
