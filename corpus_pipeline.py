@@ -25,7 +25,7 @@ def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    kept = near.near_copies(docs).filter("kept").select("key").distinct()
+    kept = near.near_copies(docs, width=5).filter("kept").select("key").distinct()
     return docs.withColumn("key", _key()).join(kept, "key", "left_semi").dropDuplicates(["key"]).drop("key")
 
 

@@ -1,6 +1,6 @@
 """Near copies of documents by compressed sketches, confirmed on full shingle sets.
 
-1.  Sketch: a document's distinct four-word shingles fall into buckets; of the
+1.  Sketch: a document's distinct shingles (runs of words) fall into buckets; of the
     smallest hash in each, the number of leading zeros and a few bits after them
     are kept (HyperMinHash).  Documents with equal sets become one from here on.
 2.  Bands: registers are compared in groups.  In every group of documents that
@@ -67,8 +67,8 @@ def chance(n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     return (zeros(n_a) * zeros(n_b)).sum(axis=1) / 2**MANTISSA
 
 
-def _sets(column: pa.Array) -> Iterator[np.ndarray]:
-    runs, after = shingles(*text_words(column), 4)
+def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
+    runs, after = shingles(*text_words(column), width)
     for begin, end in zip(after[:-1], after[1:]):
         yield np.unique(runs[begin:end])
 
@@ -78,14 +78,14 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def sketch(documents: DataFrame) -> DataFrame:
+def sketch(documents: DataFrame, width: int) -> DataFrame:
     """key, doc_id, n_shingles, a checksum of the shingle set (`set`) and its registers."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sums, sketches = [], [], []
-            for found in _sets(batch.column(2)):
+            for found in _sets(batch.column(2), width):
                 sizes.append(len(found))
                 sums.append(mix(found).sum(dtype=np.uint64).tobytes() + mix(~found).sum(dtype=np.uint64).tobytes() if len(found) else None)
                 sketches.append(registers(found).tobytes() if len(found) else None)
@@ -186,11 +186,11 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _confirmed_links(documents: DataFrame, sketches: DataFrame, clusters: DataFrame, folder: str) -> DataFrame:
+def _confirmed_links(documents: DataFrame, sketches: DataFrame, clusters: DataFrame, folder: str, width: int) -> DataFrame:
     """Links (a, b) that give the exact components of the clustered documents."""
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_sets(batch.column(4)))
+            found = list(_sets(batch.column(4), width))
             ends = np.cumsum([0, *map(len, found)])
             numbers = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -231,23 +231,23 @@ def _confirmed_links(documents: DataFrame, sketches: DataFrame, clusters: DataFr
     return links.union(met)
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
-    """Group documents whose four-word shingle sets have a similarity of 0.8 or more, directly or over others.
+def near_copies(documents: DataFrame, width: int = 4) -> DataFrame:
+    """Group documents whose sets of shingles, runs of `width` words, have a similarity of 0.8 or more, directly or over others.
 
     Returns a row for each row given: doc_id, n_shingles, component_id (the smallest
     doc_id of the group), kept (whether that is the row's own) and key (equal rows
     share it).  Null texts and texts without words are alone.  Shorter texts than
-    four words are one shingle.  Null ids come last in a group and are kept only
+    `width` words are one shingle.  Null ids come last in a group and are kept only
     where a group has no other.  Intermediate tables go below the shared checkpoint folder.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "near-copies")
-    sketch(documents).write.parquet(f"{folder}/sketches")
+    sketch(documents, width).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     classes = sketches.filter("n_shingles > 0").groupBy("set").agg(F.min("key").alias("key"), F.min("doc_id").alias("first_id"))
     different = sketches.drop("doc_id", "set").join(classes.select("key"), "key").dropDuplicates(["key"])
     clusters = connected_components(likely_links(different))
-    groups = connected_components(_confirmed_links(documents, different, clusters, folder))
+    groups = connected_components(_confirmed_links(documents, different, clusters, folder, width))
     rooted = classes.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(first, "root").select("set", "component_id")

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from parley.llm import chats, leaks, licences, likelihood, mixing, near, private, quality, tokens, urls
 from parley.llm.components import connected_components
 
@@ -235,6 +236,14 @@ def test_near_copies_equal_brute_force(spark, stored, documents):
         assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in near.near_copies(frame).collect()) == want
 
 
+def test_copies_are_dropped_by_runs_of_five_words(spark):
+    words = [f"w{k}" for k in range(200)]
+    edited = ["changed" if k % 40 == 20 else w for k, w in enumerate(words)]  # similarity 0.82 by four words, 0.77 by five
+    frame = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(edited))], "doc_id long, text string")
+    assert near.near_copies(frame).filter("kept").count() == 1
+    assert corpus_pipeline.drop_copies(spark, frame, "").count() == 2
+
+
 def test_large_clusters_are_compared_in_chunks(spark, monkeypatch):
     rng = np.random.default_rng(3)
     base = [f"w{k}" for k in range(150)]
