@@ -9,9 +9,9 @@
 3.  Estimate: the share of equal registers, corrected for chance, drops links that
     only a shared passage made.  What remains ties documents into clusters.
 4.  Confirm: inside a cluster, full sets are compared until the exact components
-    are known.  Large clusters are cut into chunks.  Their loose members visit
-    every other chunk and a few of the well-connected ones the chunk before, so
-    the chunks are compared without bringing the cluster to one place.
+    are known.  Large clusters are cut into chunks, and a few members of each visit
+    another chunk.  All that this doesn't join to the cluster's largest family is held
+    against every chunk, in parties of bounded size, so no cluster comes to one place.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ MANTISSA = 10
 ESTIMATED, LIKELY = 128, 0.65
 #: Shingles and documents that are compared in one task.
 CHUNK_SHINGLES, CHUNK_DOCUMENTS = 2_000_000, 1_500
-#: Well-connected documents of a chunk that visit the chunk before.
+#: Documents of a chunk that visit another one first.
 VISITORS = 40
 
 #: Where an empty bucket takes its register from: the filled bucket with the smallest number in its row.
@@ -216,19 +216,35 @@ def _confirmed_links(documents: DataFrame, sketches: DataFrame, clusters: DataFr
     links = labels.select(F.col("key").alias("a"), F.col("label").alias("b"))
 
     large = members.filter("chunks > 1").join(labels, "key")
-    per_label = large.groupBy("cluster", "chunk", "label").agg(F.count(F.lit(1)).alias("n"))
-    main = per_label.groupBy("cluster", "chunk").agg(F.max_by("label", "n").alias("main"), (2 * F.max("n") > F.sum("n")).alias("most"))
-    placed = large.join(main, ["cluster", "chunk"]).withColumn("loose", ~(F.col("most") & (F.col("label") == F.col("main"))))
-    columns = ["cluster", "chunk", "label", "shingles"]
-    everywhere = (placed.filter("loose").withColumn("to", F.explode(F.expr("sequence(0L, chunks - 1)"))).filter("to <> chunk")
-                  .withColumn("chunk", F.col("to")).select(columns))
+    if large.isEmpty():
+        return links
+    # A few members of each chunk's largest component visit another chunk, which mostly joins a family of copies.
+    main = large.groupBy("cluster", "chunk", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("cluster", "chunk").agg(
+        F.max_by("label", F.struct("n", "label")).alias("label"))
     place = F.row_number().over(Window.partitionBy("cluster", "chunk").orderBy("key"))
-    chosen = placed.filter("not loose and chunk > 0").drop("shingles").withColumn("place", place).filter(F.col("place") <= VISITORS)
-    before = chosen.select("key", F.expr("(chunk - 1) div 2").alias("chunk"), "cluster", "label").join(members.select("key", "shingles"), "key").select(columns)
-    guests = everywhere.union(before).withColumn("guest", F.lit(True))
-    met = placed.select(columns).withColumn("guest", F.lit(False)).union(guests).groupBy("cluster", "chunk").applyInArrow(
-        lambda table: _meet(table), "a long, b long")
-    return links.union(met)
+    chosen = (large.filter("chunk > 0").select("key", "cluster", "chunk", "label").join(main, ["cluster", "chunk", "label"])
+              .withColumn("place", place).filter(F.col("place") <= VISITORS))
+    columns = ["cluster", "chunk", "party", "label", "shingles", "guest"]
+    visits = chosen.select("key", F.expr("(chunk - 1) div 2").alias("chunk"), "cluster", "label").join(members.select("key", "shingles"), "key")
+    home = lambda frame, guest: frame.withColumn("guest", F.lit(guest))
+    meet = lambda frame: frame.select(columns).groupBy("cluster", "chunk", "party").applyInArrow(_meet, "a long, b long")
+    meet(home(large, False).withColumn("party", F.lit(0)).select(columns).union(
+        home(visits, True).withColumn("party", F.lit(0)).select(columns))).write.parquet(f"{folder}/visits")
+    links = links.union(documents.sparkSession.read.parquet(f"{folder}/visits"))
+
+    # Whoever isn't in the cluster's largest family by now is held against all members, in parties of bounded size.
+    families = connected_components(links.join(large.select(F.col("key").alias("a")), "a", "left_semi"))
+    placed = large.drop("label").join(families.select(F.col("node").alias("key"), F.col("root").alias("label")), "key", "left").withColumn(
+        "label", F.coalesce("label", "key"))
+    largest = placed.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("cluster").agg(
+        F.max_by("label", F.struct("n", "label")).alias("largest"))
+    loose = placed.join(largest, "cluster").filter("label <> largest")
+    parties = loose.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / CHUNK_DOCUMENTS), F.ceil(F.sum(F.size("shingles")) / CHUNK_SHINGLES)).alias("parties"))
+    guests = loose.join(parties, "cluster").withColumn("party", F.expr("pmod(xxhash64(key, 1), parties)")).withColumn(
+        "chunk", F.explode(F.expr("sequence(0L, chunks - 1)")))
+    hosts = placed.join(parties, "cluster").withColumn("party", F.explode(F.expr("sequence(0L, parties - 1)")))
+    return links.union(meet(home(hosts, False).select(columns).union(home(guests, True).select(columns))))
 
 
 def near_copies(documents: DataFrame, width: int = 4) -> DataFrame:

@@ -260,6 +260,16 @@ def test_large_clusters_are_compared_in_chunks(spark, monkeypatch):
     assert len({c for _, c in whole}) < 60
 
 
+def test_one_pair_joins_two_families_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(near, "CHUNK_DOCUMENTS", 20)
+    monkeypatch.setattr(near, "VISITORS", 1)
+    text = lambda kinds, end: " ".join([f"w{k}" for k in range(150)] + [f"{kinds[k // 10]}{k}" for k in range(30)] + [end])
+    rows = [text("aaa", f"e{i}") for i in range(40)] + [text("bbb", f"e{i}") for i in range(40, 80)]
+    for more, families in (([text("baa", "x")], 2), ([text("baa", "x"), text("bba", "y")], 1)):
+        frame = spark.createDataFrame(list(enumerate(rows + more)), "doc_id long, text string")
+        assert near.near_copies(frame).select("component_id").distinct().count() == families
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 3), (200, 201), (7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
