@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parley.llm import leaks, licences, likelihood, mixing, near, private, quality, tokens
+from parley.llm import divergence, leaks, licences, likelihood, lines, mixing, near, private, quality, tokens
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -51,3 +52,15 @@ def private_spans(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Which documents go into a mix in which rare sources, languages and topics weigh more."""
     return mixing.mix(_documents(spark, root)).drop("key")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and a digest of the text that stays."""
+    documents = _documents(spark, root).select("doc_id", "text", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"))
+    return lines.drop_repeated_lines(documents).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vocabularies of the sources lie apart, to find mislabelled and generated ones."""
+    return divergence.source_divergence(_documents(spark, root))
