@@ -75,7 +75,8 @@ def _store(nodes: DataFrame, folder: str, step: int) -> list[DataFrame]:
     while most is None or most > 1:
         columns = [c for c in ("place", "node", "about") if c in nodes.columns]
         path = f"{folder}/{step * len(levels)}"
-        nodes.groupBy("tree", F.shiftright("place", step).alias("subtree"), "size").agg(
+        # Dealt out anew by subtree: the rows may lie by tree, and a tree may be most of the table.
+        nodes.withColumn("subtree", F.shiftright("place", step)).repartition("tree", "subtree").groupBy("tree", "subtree", "size").agg(
             F.array_sort(F.collect_list(F.struct(*columns))).alias("nodes")).withColumnRenamed("subtree", "place").write.parquet(path)
         levels.append(spark.read.parquet(path))
         most = levels[0].agg(F.max("size")).first()[0] or 1 if most is None else -(-most >> step)
