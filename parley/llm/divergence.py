@@ -12,15 +12,16 @@ the two has correct it.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.llm.words import text_bytes
+from parley.llm.words import text_bytes, word_spans
 from parley.session import run_dir
 
 #: Counts of terms that a task holds before it passes them on, and sums of pairs.
@@ -33,58 +34,78 @@ TOP_TERMS = 10
 
 #: Terms are runs of A-Z, a-z and all that isn't ASCII; other bytes become spaces.
 _LETTERS = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(128)).lower() + bytes(range(128, 256))
-_RUNS = "lang string, term string, source string, n long, docs long"
+KEYS = ["term", "lang", "source"]
+_RUNS = "term string, lang string, source string, n long, docs long"
+
+
+def _count_batch(batch: pa.RecordBatch) -> pa.Table:
+    """How often each source of a batch has each term, and in how many documents, sorted by term; an empty term counts the documents."""
+    data, bounds = text_bytes(batch.column(2))
+    data = np.frombuffer(data.tobytes().translate(_LETTERS), np.uint8)
+    starts, ends, before = word_spans(data, bounds)
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[data != 32])]).dictionary_encode()
+    terms = pa.concat_arrays([pa.array([""], pa.large_string()), words.dictionary])
+    order = pc.sort_indices(terms)
+    terms, rank = terms.take(order), np.argsort(order.to_numpy())
+    group = pa.StructArray.from_arrays(batch.columns[:2], ["lang", "source"])
+    names = pa.table({"lang": batch.column(0), "source": batch.column(1)}).group_by(["lang", "source"]).aggregate([]).to_pylist()
+    number = {(name["lang"], name["source"]): i for i, name in enumerate(names)}
+    of = np.array([number[g["lang"], g["source"]] for g in group.to_pylist()], np.int64)
+
+    document = np.repeat(np.arange(len(batch)), np.diff(before))
+    seen, n = np.unique(document * len(terms) + rank[words.indices.to_numpy() + 1], return_counts=True)
+    document, term = np.divmod(seen, len(terms))
+    # One more for each document: the empty term, which doesn't count as an occurrence.
+    document, term = np.append(document, np.arange(len(batch))), np.append(term, np.zeros(len(batch), np.int64))
+    seen, place, docs = np.unique(term * len(names) + of[document], return_inverse=True, return_counts=True)
+    total = np.bincount(place, np.append(n, np.zeros(len(batch))), len(seen)).astype(np.int64)
+    term, of = np.divmod(seen, len(names))
+    name = lambda key: pa.array([x[key] for x in names], pa.string()).take(pa.array(of))
+    return pa.table({"term": terms.take(pa.array(term)).cast(pa.string()), "lang": name("lang"), "source": name("source"), "n": total, "docs": docs})
 
 
 def _block_postings(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of term counts; an empty term counts all documents of its source."""
-    counts: dict = defaultdict(lambda: (Counter(), Counter()))
+    """Term counts of blocks of documents, each a run in the order of its terms."""
+    block: list[pa.Table] = []
 
-    def run() -> pa.RecordBatch:
-        rows = sorted((lang.encode(), term, source.encode(), n[term], docs[term]) for (lang, source), (n, docs) in counts.items() for term in docs)
-        counts.clear()
-        columns = list(zip(*rows)) or [()] * 5
-        return pa.RecordBatch.from_arrays(
-            [*(pa.array(c, pa.binary()).cast(pa.string()) for c in columns[:3]), *(pa.array(c, pa.int64()) for c in columns[3:])],
-            names=["lang", "term", "source", "n", "docs"])
+    def added() -> pa.Table:
+        if len(block) == 1:
+            return block[0]
+        sums = pa.concat_tables(block).group_by(KEYS).aggregate([("n", "sum"), ("docs", "sum")]).sort_by([(key, "ascending") for key in KEYS])
+        return sums.select([*KEYS, "n_sum", "docs_sum"]).rename_columns([*KEYS, "n", "docs"])
 
     for batch in batches:
-        data, bounds = text_bytes(batch.column(2))
-        data = data.tobytes().translate(_LETTERS)
-        held = 0
-        for lang, source, begin, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), bounds[:-1], bounds[1:]):
-            n, docs = counts[lang, source]
-            terms = data[begin:end].split()
-            n.update(terms)
-            docs.update({b"", *terms})
-            held += len(terms)
-            if held > most:
-                held = 0
-                if sum(len(docs) for _, docs in counts.values()) > most:
-                    yield run()
-    yield run()
+        if len(batch):
+            block.append(_count_batch(batch))
+        if sum(map(len, block)) > 2 * most:
+            block = [added()]
+            if len(block[0]) > most:
+                yield from block.pop().to_batches()
+    if block:
+        yield from added().to_batches()
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the neighbouring rows of equal lang, term and source in a shard's merged runs."""
-    last, n, docs = None, 0, 0
+    """Add up neighbouring rows of the same term, language and source as the merged runs of a shard stream by."""
+    last = None
     for batch in batches:
-        found = []
-        for *key, more, more_docs in zip(*(column.to_pylist() for column in batch.columns)):
-            if key != last:
-                if last:
-                    found.append((*last, n, docs))
-                last, n, docs = key, 0, 0
-            n, docs = n + more, docs + more_docs
-        if found:
-            yield _frequencies(found)
-    if last:
-        yield _frequencies([(*last, n, docs)])
-
-
-def _frequencies(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.string()] * 3 + [pa.int64()] * 2
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["lang", "term", "source", "n", "docs"])
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        if not len(rows):
+            continue
+        new = np.zeros(len(rows), bool)
+        new[0] = True
+        for name in KEYS:
+            column = rows[name].chunk(0)
+            new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        first = np.flatnonzero(new)
+        summed = rows.select(KEYS).take(pa.array(first))
+        for name in ("n", "docs"):
+            summed = summed.append_column(name, pa.array(np.add.reduceat(rows[name].to_numpy(), first)))
+        *_, last = summed.slice(len(summed) - 1).to_batches()
+        yield from summed.slice(0, len(summed) - 1).to_batches()
+    if last is not None:
+        yield last
 
 
 def count_terms(documents: DataFrame, most: int = HELD) -> DataFrame:
@@ -94,65 +115,85 @@ def count_terms(documents: DataFrame, most: int = HELD) -> DataFrame:
     """
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     runs = documents.select(text("lang"), text("source"), text("text")).mapInArrow(lambda batches: _block_postings(batches, most), _RUNS)
-    order = ["lang", "term", "source"]
-    counted = runs.repartition(*order).sortWithinPartitions(*order).mapInArrow(_merge, _RUNS)
+    counted = runs.repartition(*KEYS).sortWithinPartitions(*KEYS).mapInArrow(_merge, _RUNS)
     return counted.groupBy("lang", "term").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("postings")).filter(
         (F.col("docs") >= LEAST_DOCUMENTS) | (F.col("term") == "")).drop("docs")
 
 
-def _share(n: str, total: str, terms: str) -> F.Column:
+def _share(n: str, total: str, terms: str) -> Column:
     return F.expr(f"1 + ({SCALE} * cast({n} + {ADDED} as decimal(20,0))) div ({total} + {ADDED} * {terms})")
 
 
-def _distance(p, q):
-    return (p - q) * (p - q) // (p + q)
+def _shares(n: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """As `_share`, by long division of three digits at a time, which can't overflow."""
+    share, rest = np.zeros(len(n), np.int64), n + ADDED
+    for _ in range(3):
+        share, rest = share * 1000 + rest * 1000 // totals, rest * 1000 % totals
+    return 1 + share
+
+
+def _distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
+
+
+def _corrections(least: np.ndarray, totals: np.ndarray, term: np.ndarray, at: np.ndarray, n: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """What the postings (term, source, n), sorted by term, add to a source's distances to all sources of the language.
+
+    Works on about `most` distances at a time.
+    """
+    share, every = _shares(n, totals[at]), np.arange(len(least))
+    size = max(1, most // len(least))
+    # Parts end where a term does.
+    firsts = np.flatnonzero(np.diff(term, prepend=-1))
+    cuts = firsts[np.flatnonzero(np.diff(firsts // size, prepend=-1))]
+    for begin, end in zip(cuts, [*cuts[1:], len(term)]):
+        row = np.cumsum(np.diff(term[begin:end], prepend=-1) != 0) - 1
+        shares = np.tile(least, (row[-1] + 1, 1))
+        shares[row, at[begin:end]] = share[begin:end]
+        has = np.zeros(shares.shape, bool)
+        has[row, at[begin:end]] = True
+        for low in range(begin, end, size):
+            part = slice(low, min(low + size, end))
+            mine, rows = at[part], row[part.start - begin : part.stop - begin]
+            more = _distance(share[part, None], shares[rows]) - _distance(least[mine, None], least)
+            more[has[rows] & (every > mine[:, None])] = 0  # A pair that both have the term is counted once.
+            order = np.argsort(mine, kind="stable")
+            first = np.flatnonzero(np.diff(mine[order], prepend=-1))
+            yield from zip(mine[order][first].tolist(), np.add.reduceat(more[order], first))
 
 
 def _pair_corrections(terms: DataFrame, sources: DataFrame, most: int) -> DataFrame:
     """What terms add to the distances of sources, over the distances without terms: lang, source, item and more."""
     # A row for each source: fewer than the rows of the result, which has all their pairs.
-    groups: dict = defaultdict(list)
-    for r in sources.select("lang", "source", "least", F.expr(f"total + {ADDED} * terms")).collect():
-        groups[r[0]].append(tuple(r[1:]))
-    shared = terms.sparkSession.sparkContext.broadcast(
-        {lang: ({s[0]: i for i, s in enumerate(rows)}, np.array([s[1] for s in rows], np.int64), [s[2] for s in rows]) for lang, rows in groups.items()})
+    rows = sources.select("lang", "source", "least", F.expr(f"total + {ADDED} * terms")).orderBy("lang", "source").collect()
+    groups = {lang: tuple(zip(*(r[1:] for r in own))) for lang, own in groupby(rows, key=lambda r: r[0])}
 
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[str, int], np.ndarray] = {}
-        held = 0
 
-        def rows() -> Iterator[pa.RecordBatch]:
+        def summed() -> Iterator[pa.RecordBatch]:
             for (lang, one), more in sums.items():
-                names = np.array(list(shared.value[lang][0]), object)
-                some = np.flatnonzero(more)
+                other = np.flatnonzero(more)
+                names = pa.array(groups[lang][0], pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x] * len(some), pa.string()) for x in (lang, names[one])] + [pa.array(names[some], pa.string()), pa.array(more[some])],
-                    names=["lang", "source", "item", "more"])
+                    [pa.array([lang] * len(other), pa.string()), names.take(pa.array(np.full(len(other), one))), names.take(pa.array(other)),
+                     pa.array(more[other])], names=["lang", "source", "item", "more"])
+            sums.clear()
 
         for batch in batches:
-            for lang, postings in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                place, least, totals = shared.value[lang]
-                at = np.array(sorted(place[p["source"]] for p in postings))
-                share = least.copy()
-                for p in postings:
-                    i = place[p["source"]]
-                    share[i] = 1 + SCALE * (p["n"] + ADDED) // totals[i]
-                has = np.zeros(len(least), bool)
-                for i in at.tolist():
-                    more = _distance(share[i], share) - _distance(least[i], least)
-                    more[has] = 0  # Counted with the other source.
-                    has[i] = True
-                    if (lang, i) not in sums:
-                        sums[lang, i] = np.zeros(len(least), np.int64)
-                        held += len(least)
-                    sums[lang, i] += more
-                if held > most:
-                    yield from rows()
-                    sums, held = {}, 0
-        yield from rows()
-
-    half = terms.select("lang", "postings").mapInArrow(correct, "lang string, source string, item string, more long")
+            for lang in pc.unique(batch.column(0)).to_pylist():
+                own = batch.filter(pc.equal(batch.column(0), lang))
+                names, least, totals = groups[lang]
+                at = pc.index_in(own.column(1).flatten(), pa.array(names, pa.string())).to_numpy()
+                term = np.repeat(np.arange(len(own)), pc.list_value_length(own.column(1)).to_numpy())
+                for one, more in _corrections(np.array(least), np.array(totals), term, at, own.column(2).flatten().to_numpy(), most):
+                    sums[lang, one] = sums.get((lang, one), 0) + more
+                    if len(sums) * len(names) > 4 * most:
+                        yield from summed()
+        yield from summed()
+
+    half = terms.select("lang", "postings.source", "postings.n").mapInArrow(correct, "lang string, source string, item string, more long")
     return half.union(half.select("lang", "item", "source", "more")).groupBy("lang", "source", "item").agg(F.sum("more").alias("more"))
 
 
