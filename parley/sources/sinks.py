@@ -7,6 +7,8 @@ partition columns), and a snapshot is always written to a new location.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,10 @@ from parley.functions.times import utc_date
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_if_exists(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
-    """The Parquet dataset at ``path`` with schema ``ddl``, or None when nothing is stored there."""
+def read_if_exists(spark: SparkSession, path: str, ddl: str, form: str = "parquet", **options: str) -> DataFrame | None:
+    """The dataset at ``path`` with schema ``ddl``, or None when nothing is stored there."""
     try:
-        df = spark.read.schema(ddl).parquet(path)
+        df = spark.read.schema(ddl).options(**options).format(form).load(path)
         df.limit(0).collect()
         return df
     except AnalysisException as error:
@@ -29,6 +31,12 @@ def read_if_exists(spark: SparkSession, path: str, ddl: str) -> DataFrame | None
         return None
 
 
+def read_or_empty(spark: SparkSession, path: str, ddl: str, form: str = "parquet", **options: str) -> DataFrame:
+    """As ``read_if_exists``, but an empty table when nothing is stored there."""
+    stored = read_if_exists(spark, path, ddl, form, **options)
+    return spark.createDataFrame([], ddl) if stored is None else stored
+
+
 def only_partitions_of(rows: DataFrame, stored: DataFrame, partition_by: list[str]) -> DataFrame:
     """``stored`` restricted to the ``day`` partitions that ``rows`` touch.
 
@@ -73,6 +81,30 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def _partitions(df: DataFrame | None, column: str) -> set[tuple[str, str]]:
+    """Each stored file with its value of a partition column."""
+    marked = f"/{column}="
+    return {(file, file.rpartition(marked)[2].partition("/")[0]) for file in (df.inputFiles() if df is not None else []) if marked in file}
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str, values: list[str], ddl: str,
+                       form: str = "parquet", **options: str) -> None:
+    """Make ``rows`` all that the partitions ``values`` of ``column`` hold; other partitions stay as they are.
+
+    ``rows`` may be read from the same table: files are exchanged after the last row is
+    written.  Spark leaves a partition without new rows alone, so such partitions get an
+    empty file in place of the old ones.  ``ddl`` has the columns without ``column``,
+    whose values are made of letters, digits and hyphens.
+    """
+    before = _partitions(read_if_exists(spark, path, ddl, form), column)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+     .format(form).options(**options).save(path))
+    untouched = before & _partitions(read_if_exists(spark, path, ddl, form), column)
+    for value in {value for _, value in untouched} & set(values):
+        spark.createDataFrame([], ddl).coalesce(1).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").format(form).save(os.path.join(path, f"{column}={value}"))
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines with timestamps to the microsecond, replacing what a previous run left at ``path``."""
     df.write.mode("overwrite").options(ignoreNullFields="false", timestampFormat=MICROSECONDS).json(path)

@@ -1,7 +1,7 @@
 """Streams whose results are revised when a late event changes them.
 
-Whether a frame reaches a socket, or a request passes the gate, depends on events
-that may arrive hours or weeks later.  Instead of waiting for them and dropping
+Whether a request passes the gate depends on login events that may arrive days or
+weeks later.  Instead of waiting for them and dropping
 what comes after, every micro-batch stores its rows, finds the results that they
 can change, and decides those again with the batch operators from all rows
 stored so far.  The newest decision of each key holds, so at any time the
@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley import schemas
-from parley.functions.paths import group_of, room_name
-from parley.functions.times import hours_between, utc_hour
-from parley.operators import access, delivery, resolve
+from parley.operators import access
 from parley.session import run_dir
-from parley.sources.tables import read_log, scan_table
+from parley.sources.tables import read_log
 
 Logs = dict[str, DataFrame]
 
@@ -91,59 +89,17 @@ def run_revised(spark: SparkSession, root: str, spec: Revised, log_root: str | N
     return decided.join(newest, [spec.key, "batch_id"]).select(*[c for c in decided.columns if c != "batch_id"])
 
 
-def _frames_in_reach(fresh: Logs, stored: Logs) -> DataFrame:
-    """New frames, and stored ones of the groups and hours in which a socket with new events may have been open."""
-    events = stored["connection_events"].join(fresh["connection_events"].select("conn_id").distinct(), "conn_id", "left_semi")
-    spans = events.groupBy("conn_id", group_of(room_name(F.col("path"))).alias("group")).agg(
-        F.min("ts").alias("first"), (F.max("ts") + F.expr("INTERVAL 24 HOURS")).alias("last"))
-    hours = spans.select("group", F.explode(hours_between(utc_hour(F.col("first")), utc_hour(F.col("last")))).alias("hour")).distinct()
-    frames = stored["frames"].select("frame_id", group_of(room_name(F.col("path"))).alias("group"), utc_hour(F.col("received_at")).alias("hour"))
-    return fresh["frames"].select("frame_id").union(frames.join(hours, ["group", "hour"], "left_semi").select("frame_id"))
-
-
-def _deliver(spark: SparkSession, root: str, keys: DataFrame, stored: Logs) -> DataFrame:
-    frames = stored["frames"].join(keys, "frame_id", "left_semi")
-    accepted = resolve.accepted_frames(frames, scan_table(spark, root, "users"), scan_table(spark, root, "rooms"))
-    return delivery.deliveries(accepted, delivery.subscriptions(stored["connection_events"]))
-
-
 def _requests_of(fresh: Logs, stored: Logs) -> DataFrame:
     """New requests, and stored ones of the sessions with new events."""
     again = stored["requests"].join(fresh["auth_events"].select("session_id").distinct(), "session_id", "left_semi")
     return fresh["requests"].select("request_id").union(again.select("request_id"))
 
 
-def _fold(log: str, key: str, fold: Callable[[DataFrame], DataFrame], results: str) -> Revised:
-    return Revised((log,), key, results, lambda fresh, stored: fresh[log].select(key),
-                   lambda spark, root, keys, stored: fold(stored[log].join(keys, key, "left_semi")))
-
-
-FAN_OUT = Revised(("frames", "connection_events"), "frame_id",
-                  "frame_id BIGINT, conn_id BIGINT, group STRING, payload STRING, ts TIMESTAMP", _frames_in_reach, _deliver)
 GATE = Revised(("requests", "auth_events"), "request_id", "request_id BIGINT, route STRING, slug STRING, access STRING", _requests_of,
                lambda spark, root, keys, stored: access.gate_requests(
                    stored["requests"].join(keys, "request_id", "left_semi"), stored["auth_events"]))
-SUBSCRIPTIONS = _fold("connection_events", "conn_id", delivery.subscriptions,
-                      "conn_id BIGINT, path STRING, group STRING, start TIMESTAMP, end TIMESTAMP")
-SESSIONS = _fold("auth_events", "session_id", access.login_sessions,
-                 "session_id BIGINT, user_id BIGINT, start TIMESTAMP, end TIMESTAMP")
-
-
-def stream_fan_out(spark: SparkSession, root: str, **where) -> DataFrame:
-    """One outbound frame per recipient, as frames and connection events stream in."""
-    return run_revised(spark, root, FAN_OUT, **where)
 
 
 def stream_gate_requests(spark: SparkSession, root: str, **where) -> DataFrame:
     """Whether each page request may pass, as requests and login events stream in."""
     return run_revised(spark, root, GATE, **where)
-
-
-def stream_subscriptions(spark: SparkSession, root: str, **where) -> DataFrame:
-    """Each socket's membership interval; one that is still open ends at its cap until a disconnect revises it."""
-    return run_revised(spark, root, SUBSCRIPTIONS, **where)
-
-
-def stream_login_sessions(spark: SparkSession, root: str, **where) -> DataFrame:
-    """Each login session; one without a logout ends at its cap until a logout revises it."""
-    return run_revised(spark, root, SESSIONS, **where)

@@ -1,7 +1,8 @@
-"""Streams that revise their results end like their batch queries, in whatever pieces the logs arrive."""
+"""Streams end like their batch queries, in whatever pieces the logs arrive."""
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -10,37 +11,77 @@ from pyspark.sql import functions as F
 from parley.plans import activity, delivery, ingest
 from parley.session import run_dir
 from parley.sources.tables import scan_table
-from parley.streaming import revisions
+from parley.streaming import deliveries, intervals, revisions
+from tests.rows import at, one_user_two_rooms, table
+
+def arrive(spark, root, log_root, log, part, parts):
+    rows = scan_table(spark, root, log)
+    rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(parts)) == part).write.mode("append").parquet(os.path.join(log_root, log))
+
 
 CASES = [
-    (revisions.stream_subscriptions, delivery.subscriptions, ["connection_events"]),
-    (revisions.stream_login_sessions, activity.login_sessions, ["auth_events"]),
     (revisions.stream_gate_requests, activity.gate_requests, ["requests", "auth_events"]),
-    (revisions.stream_fan_out, ingest.deliver_messages, ["frames", "connection_events"]),
+    (deliveries.stream_fan_out, ingest.deliver_messages, ["frames", "connection_events"]),
 ]
 
 
 @pytest.mark.parametrize("stream, batch, logs", CASES, ids=[case[0].__name__ for case in CASES])
 def test_late_events_and_restarts_change_nothing(spark, sf0001, stream, batch, logs):
     log_root, out = run_dir(spark, "test-log"), run_dir(spark, "test-out")
-
-    def arrive(log, part, parts):
-        rows = scan_table(spark, sf0001, log)
-        rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(parts)) == part).write.mode("append").parquet(os.path.join(log_root, log))
-
     # Rows come in no order of time; the second log is ahead of the first.
-    arrive(logs[0], 0, 2)
-    for log in logs[1:]:
-        arrive(log, 0, 3)
-        arrive(log, 1, 3)
+    arrive(spark, sf0001, log_root, logs[0], 0, 2)
+    arrive(spark, sf0001, log_root, logs[1], 0, 3)
+    arrive(spark, sf0001, log_root, logs[1], 1, 3)
     stream(spark, sf0001, log_root=log_root, out=out)
-    arrive(logs[0], 1, 2)
-    for log in logs[1:]:
-        arrive(log, 2, 3)
+    arrive(spark, sf0001, log_root, logs[0], 1, 2)
+    arrive(spark, sf0001, log_root, logs[1], 2, 3)
     got, want = stream(spark, sf0001, log_root=log_root, out=out).collect(), batch(spark, sf0001).collect()
     assert sorted(map(str, got)) == sorted(map(str, want)) and got
 
 
+def test_delivery_folder_holds_json_lines_and_drops_what_a_late_event_revokes(spark, tmp_path):
+    out, log_root = str(tmp_path / "out"), str(tmp_path / "log")
+    users, rooms = one_user_two_rooms(spark)
+    users.write.parquet(f"{log_root}/users")
+    rooms.write.parquet(f"{log_root}/rooms")
+    payload = '{"message":"hi","username":"ann","room":"a"}'
+    table(spark, "frames", [(1, 1, "/ws/a/", payload, at(10)), (2, 1, "/ws/a/", payload, at(12))]).write.parquet(f"{log_root}/frames")
+    table(spark, "connection_events", [(1, "/ws/a/", "connect", at(9))]).write.parquet(f"{log_root}/connection_events")
+
+    def lines():
+        return sorted(json.loads(r.value)["frame_id"] for r in spark.read.text(f"{out}/deliveries").collect())
+
+    deliveries.stream_fan_out(spark, log_root, out=out)
+    assert lines() == [1, 2]
+    # The socket had left before the second frame, whose hour has no deliveries now.
+    table(spark, "connection_events", [(1, "/ws/a/", "disconnect", at(11))]).write.mode("append").parquet(f"{log_root}/connection_events")
+    got = deliveries.stream_fan_out(spark, log_root, out=out).collect()
+    assert lines() == [1] and [(r.frame_id, r.conn_id, r.ts) for r in got] == [(1, 1, at(10).replace(tzinfo=None))]
+
+
+INTERVALS = [
+    (intervals.stream_subscriptions, delivery.subscriptions, "connection_events"),
+    (intervals.stream_login_sessions, activity.login_sessions, "auth_events"),
+]
+
+
+@pytest.mark.parametrize("stream, batch, log", INTERVALS, ids=[case[0].__name__ for case in INTERVALS])
+def test_intervals_are_written_once(spark, sf0001, stream, batch, log):
+    log_root, out = run_dir(spark, "test-log"), run_dir(spark, "test-out")
+    written = set()
+    for part in range(3):
+        arrive(spark, sf0001, log_root, log, part, 3)
+        arrive(spark, sf0001, log_root, log, 0, 3)  # Copies of what came before.
+        got = stream(spark, log_root, out=out, close=part == 2, max_files_per_trigger=3).collect()
+        assert written <= set(got) and len(got) == len(set(got))
+        written = set(got)
+    want = batch(spark, sf0001).collect()
+    assert sorted(map(str, written)) == sorted(map(str, want)) and want
+    # Closed again, or resumed with copies and late ends, it writes nothing new.
+    arrive(spark, sf0001, log_root, log, 1, 3)
+    assert set(stream(spark, log_root, out=out).collect()) == written
+
+
 def test_delivered_frames_keep_microseconds(spark, sf0001):
     columns = ["frame_id", "conn_id", "group", "ts"]
     sent = ingest.deliver_messages(spark, sf0001).select(columns)
