@@ -44,6 +44,16 @@ def _plain_characters(text: Column) -> Column:
     return F.when(text.rlike(_PAIR), F.array_join(parts, "")).otherwise(text)
 
 
+#: A number given as message; its own characters count where no double can hold it.
+_NUMBER = r'"message"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'
+_TOO_LARGE = ('"Infinity"', '"-Infinity"')
+
+
+def _large_number(payload: Column) -> Column:
+    found = F.filter(F.regexp_extract_all(payload, F.lit(_NUMBER), F.lit(1)), lambda x: F.abs(x.cast("double")) == float("inf"))
+    return F.element_at(found, -1)
+
+
 def decode_columns(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add the decoded frame columns to ``df``.
 
@@ -79,6 +89,7 @@ def decode_columns(df: DataFrame, payload_col: str = "payload") -> DataFrame:
                                         F.from_json(wrapped, _MESSAGE_TEXT, STRICT_JSON)[0]["message"]))
     message = (F.when(~has("_m", "message") | is_json_null, F.lit(None).cast("string"))
                .when(is_string, F.col("_m").cast("string"))
+               .when(F.col("_raw").isin(*_TOO_LARGE), _large_number(F.col(payload_col)))
                .otherwise(_plain_characters(F.col("_raw"))))
 
     def as_string(v: str) -> Column:

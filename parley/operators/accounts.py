@@ -8,13 +8,13 @@ small.  New ids follow the highest id in use, in request order.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.text import strip_unicode
 from parley.functions.validation import clean_field, nfkc, password_errors, username_shape_errors
 from parley.operators.ranking import global_positions
+from parley.session import shared_dir
 
 
 def _batch(signups: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def validate_passwords(signups: DataFrame, users: DataFrame, common_passwords: D
 
 def register_users(signups: DataFrame, users: DataFrame, common_passwords: DataFrame) -> DataFrame:
     """Per sign-up: created with a fresh id, or rejected with every error."""
+    shared_dir(users.sparkSession)
     checked = validate_passwords(signups, users, common_passwords)
     errors = F.array_sort(F.array_distinct(F.concat("username_errors", "errors")))
-    checked = checked.withColumn("errors", errors).withColumn("_folded", F.lower(F.col("username"))).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    checked = checked.withColumn("errors", errors).withColumn("_folded", F.lower(F.col("username"))).checkpoint()
     valid = checked.filter(F.size("errors") == 0)
     first = Window.partitionBy("_folded").orderBy("request_id")
     contest = valid.withColumn("_rank", F.row_number().over(first)).select("request_id", "_rank")

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.validation import clean_field, room_errors
 from parley.operators.history import MESSAGE_COLUMNS, distinct_messages
 from parley.operators.ranking import global_positions
+from parley.session import shared_dir
 
 
 def assign_ids(rows: DataFrame, order_col: str, last_id: int, out_col: str = "id") -> DataFrame:
@@ -39,6 +39,7 @@ def upsert_rooms(rooms: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataF
     surviving edit whose slug another room holds, or an earlier surviving
     edit asks for, is rejected with ``slug_taken``.
     """
+    shared_dir(rooms.sparkSession)
     checked = validate_rooms(changes)
     ids = rooms.select(F.col("id").alias("_known")).distinct()
     checked = checked.join(ids, checked["id"] == ids["_known"], "left")
@@ -64,7 +65,7 @@ def upsert_rooms(rooms: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataF
     errors = F.when(is_superseded, F.array().cast("array<string>")).when(
         taken, F.array(F.lit("slug_taken"))).otherwise(F.col("errors"))
     applied = ~is_superseded & ~taken & (F.size("errors") == 0)
-    judged = judged.withColumn("errors", errors).withColumn("_applied", applied).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judged.withColumn("errors", errors).withColumn("_applied", applied).checkpoint()
     last_id = rooms.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     inserts = judged.filter(F.col("_applied") & F.col("id").isNull()).select("change_id")
     new_ids = global_positions(inserts, ["change_id"], "_new_id", start=last_id + 1)
@@ -146,3 +147,27 @@ def merge_messages(messages: DataFrame, incoming: DataFrame) -> DataFrame:
     stored = distinct_messages(messages).select(*MESSAGE_COLUMNS)
     fresh = distinct_messages(incoming).select(*MESSAGE_COLUMNS).join(stored.select("id"), "id", "left_anti")
     return stored.unionByName(fresh)
+
+
+def merged_ids(table: DataFrame, name: str) -> DataFrame:
+    """For each row that shares its ``name`` with a row of a lower id: ``old_id`` and ``new_id``, the lowest."""
+    shared = table.filter(F.col(name).isNotNull()).groupBy(name).agg(
+        F.min("id").alias("new_id"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    return table.join(shared, name).filter("id <> new_id").select(F.col("id").alias("old_id"), "new_id").distinct()
+
+
+def without_duplicates(table: DataFrame, name: str) -> DataFrame:
+    """The rows that stay when those with exactly equal names are merged: the one with the lowest id of each."""
+    return table.join(merged_ids(table, name).select(F.col("old_id").alias("id")), "id", "left_anti").select(*table.columns)
+
+
+def merge_duplicates(messages: DataFrame, room_ids: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """Each distinct message with the ids that stay in place of merged ones, and whether that ``moved`` it.
+
+    Ids without an entry, those of no room or user among them, are kept.
+    """
+    rooms = room_ids.select(F.col("old_id").alias("room_id"), F.col("new_id").alias("_room"))
+    users = user_ids.select(F.col("old_id").alias("user_id"), F.col("new_id").alias("_user"))
+    joined = distinct_messages(messages).join(rooms, "room_id", "left").join(users, "user_id", "left")
+    return joined.select("id", F.coalesce("_room", "room_id").alias("room_id"), F.coalesce("_user", "user_id").alias("user_id"),
+                         "content", "date_added", (F.col("_room").isNotNull() | F.col("_user").isNotNull()).alias("moved"))

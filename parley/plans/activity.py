@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parley.functions.paths import classify_requests as classify
-from parley.operators import access, analytics, graph, recommend, sketches
+from parley.operators import access, analytics, engagement, graph, recommend, resolve, sketches
 from parley.plans.inputs import Tables
 
 
@@ -144,3 +144,32 @@ def room_page_views(spark: SparkSession, root: str) -> DataFrame:
     """Per requested room slug: views, allowed views, sessions and whether the slug names one room."""
     t = Tables(spark, root)
     return access.room_page_views(t.requests, t.auth_events, t.rooms)
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many login sessions of each day got to the room list, into a room and on to a post."""
+    t = Tables(spark, root)
+    return engagement.session_funnel(t.auth_events, t.requests, t.messages)
+
+
+def unread_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and room they visited, the messages since their latest visit, for digests."""
+    t = Tables(spark, root)
+    return engagement.unread_messages(t.messages, t.rooms, t.users, t.requests, t.auth_events)
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each weekly cohort post again in later weeks."""
+    return engagement.user_retention(Tables(spark, root).messages)
+
+
+def room_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that set each room apart, to describe rooms and find them by topic."""
+    return engagement.room_keywords(Tables(spark, root).messages)
+
+
+def unauthenticated_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted frames whose named author wasn't logged in, since sockets take the name on trust."""
+    t = Tables(spark, root)
+    accepted = resolve.resolve(t.frames, t.users, t.rooms).filter("accepted")
+    return engagement.unauthenticated_posts(accepted, t.auth_events)

@@ -17,7 +17,10 @@ from parley import schemas
 from parley.operators import history, maintenance, reports, resolve, sketches
 from parley.plans.inputs import Tables
 from parley.session import run_dir
-from parley.sources.sinks import MICROSECONDS, append_new, with_day, write_json_lines, write_snapshot
+from parley.sources import frame_logs
+from parley.sources.sinks import (MICROSECONDS, append_new, only_partitions_of, read_if_exists, replace_partitions, with_day,
+                                  write_json_lines, write_snapshot)
+from parley.sources.tables import read_frames
 from parley.operators.delivery import deliveries, subscriptions
 
 MESSAGES_BY_DAY = schemas.MESSAGES + ", day DATE"
@@ -32,20 +35,92 @@ def store_frames(spark: SparkSession, resolved: DataFrame, out: str) -> tuple[Da
     """Append accepted frames to ``out/messages`` and rejects to ``out/quarantine``, both by UTC day.
 
     Both appends skip ids already stored, so rerunning on the same log
-    leaves both tables unchanged.
+    leaves both tables unchanged.  A frame is in one of them only: one that is
+    accepted after a repair leaves quarantine, one that fails for another reason
+    by then gets that reason, and a stored message stays stored.
     """
+    quarantine = os.path.join(out, "quarantine")
+    rerun = read_if_exists(spark, quarantine, QUARANTINE) is not None
     resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = with_day(resolve.as_messages(resolved), "date_added")
         rejected = with_day(resolved.filter(~F.col("accepted")).select(
             "frame_id", "conn_id", "path", "payload", "received_at", "reason"), "received_at")
         stored = append_new(spark, accepted, os.path.join(out, "messages"), "id", MESSAGES_BY_DAY, ["day"])
-        quarantined = append_new(spark, rejected, os.path.join(out, "quarantine"), "frame_id", QUARANTINE, ["day"])
+        if rerun:
+            ids = only_partitions_of(rejected, stored, ["day"]).select("day", F.col("id").alias("frame_id"))
+            rejected = rejected.join(ids, ["day", "frame_id"], "left_anti")
+        quarantined = append_new(spark, rejected, quarantine, "frame_id", QUARANTINE, ["day"])
+        if rerun:
+            quarantined = judge_quarantine(spark, with_day(resolved, "received_at").select("frame_id", "day", F.col("reason").alias("now")), out)
     finally:
         resolved.unpersist()
     return stored, quarantined
 
 
+def judge_quarantine(spark: SparkSession, verdicts: DataFrame, out: str) -> DataFrame:
+    """Apply new verdicts (frame_id, day, now) to ``out/quarantine``: frames without a reason leave it, others get theirs.
+
+    Only days on which something changes are written anew.
+    """
+    path = os.path.join(out, "quarantine")
+    held = spark.read.schema(QUARANTINE).parquet(path)
+    judged = held.join(verdicts.withColumn("_judged", F.lit(True)), ["day", "frame_id"], "left")
+    changed = F.col("_judged").isNotNull() & ~F.col("now").eqNullSafe(F.col("reason"))
+    days = [r["day"] for r in judged.filter(changed).select("day").distinct().collect()]
+    if days:
+        left = judged.filter(F.col("day").isin(days) & (F.col("_judged").isNull() | F.col("now").isNotNull()))
+        left = left.withColumn("reason", F.coalesce("now", "reason")).select(*held.columns)
+        replace_partitions(spark, left, path, "day", [str(day) for day in days], QUARANTINE.removesuffix(", day DATE"))
+    return spark.read.schema(QUARANTINE).parquet(path)
+
+
+def replay_rejects(spark: SparkSession, root: str, users: DataFrame | None = None, rooms: DataFrame | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Judge rejected frames again after users and rooms were repaired, and store those that now pass.
+
+    By default, the repair is the merging of users with one name and of rooms with
+    one slug.  Returns each frame that the stored users and rooms reject, with its first
+    reason, its new one, and its message if it has none.  Recovered frames move from
+    ``out/quarantine`` to ``out/messages``; done again, nothing changes.
+    """
+    t = Tables(spark, root)
+    out = out or run_dir(spark, "replay")
+    users = maintenance.without_duplicates(t.users, "username") if users is None else users
+    rooms = maintenance.without_duplicates(t.rooms, "slug") if rooms is None else rooms
+    resolved = resolve.resolve(t.frames, t.users, t.rooms).persist(StorageLevel.MEMORY_AND_DISK)
+    rejected = resolved.filter(~F.col("accepted")).select(*t.frames.columns, F.col("reason").alias("first_reason"))
+    path = os.path.join(run_dir(spark, "replayed"), "judged")
+    write_snapshot(resolve.resolve(rejected, users, rooms).select(
+        "frame_id", "first_reason", "reason", "accepted", "room_id", "user_id", "content", "received_at"), path)
+    store_frames(spark, resolved, out)
+    judged = spark.read.parquet(path)
+    append_new(spark, with_day(resolve.as_messages(judged), "date_added"), os.path.join(out, "messages"), "id", MESSAGES_BY_DAY, ["day"])
+    judge_quarantine(spark, with_day(judged, "received_at").select("frame_id", "day", F.col("reason").alias("now")), out)
+    return judged.select("frame_id", "first_reason", "reason", "room_id", "user_id", "content",
+                         F.when(F.col("accepted"), F.col("received_at")).alias("date_added"))
+
+
+def import_frame_log(spark: SparkSession, path: str, out: str | None = None, stream: bool = False) -> DataFrame:
+    """Load a log of JSON text lines into ``out/frames``, and lines that can't be read into ``out/broken_lines``.
+
+    As a stream, it takes the lines that have come since the last run with the same
+    ``out``; as a batch, all of them, in place of an earlier run's.
+    """
+    out = out or run_dir(spark, "frame-log")
+    lines = frame_logs.read_lines(spark, path, stream)
+    tables = {"frames": frame_logs.frames_of(lines), "broken_lines": frame_logs.broken_lines(lines)}
+    for name, rows in tables.items():
+        target = os.path.join(out, name)
+        if stream:
+            # Each sink keeps account of its own files, so a repeated micro-batch adds no row twice.
+            (rows.writeStream.format("parquet").option("path", target).option("checkpointLocation", os.path.join(out, f"_checkpoint_{name}"))
+             .trigger(availableNow=True).start().awaitTermination())
+        else:
+            write_snapshot(rows, target)
+    return read_frames(spark, out)
+
+
 def outcome_of(stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """The per-frame ingest result, rebuilt from the two stored tables."""
     acc = stored.select(F.col("id").alias("frame_id"), F.lit(True).alias("accepted"),

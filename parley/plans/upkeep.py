@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley import schemas
-from parley.operators import accounts, analytics, maintenance
+from parley.operators import access, accounts, analytics, maintenance
 from parley.plans.inputs import Tables
 from parley.plans.ingest import MESSAGE_ORDER
 from parley.session import run_dir
-from parley.sources.sinks import write_snapshot
+from parley.sources.sinks import append_new, write_snapshot
 
 OUTCOMES = "change_id BIGINT, outcome STRING, errors ARRAY<STRING>, room_id BIGINT"
 SIGNUP_OUTCOMES = "request_id BIGINT, outcome STRING, errors ARRAY<STRING>, user_id BIGINT, username STRING"
@@ -103,6 +103,47 @@ def register_users(spark: SparkSession, root: str, out: str | None = None) -> Da
     return outcomes
 
 
+def signup_logins(spark: SparkSession, root: str, at: str = "2026-03-31 00:00:00+00:00", out: str | None = None) -> DataFrame:
+    """Create users for the valid sign-ups and log each in at the time of the batch.
+
+    Writes the users snapshot and appends a login for each created user to
+    ``out/auth_events``, the part of the auth log that this job adds.  A user who has
+    a login there gets no other, so the same batch can be run again.
+    """
+    t = Tables(spark, root)
+    out = out or run_dir(spark, "signup-logins")
+    created = register_users(spark, root, out).filter("outcome = 'created'")
+    # User ids run on without gaps from the highest one, and so do session ids.
+    last = t.users.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    last_session = t.auth_events.agg(F.coalesce(F.max("session_id"), F.lit(0))).first()[0]
+    logins = created.select((F.col("user_id") - F.lit(last) + F.lit(last_session)).alias("session_id"), "user_id",
+                            F.lit("login").alias("kind"), F.lit(at).cast("timestamp").alias("ts"))
+    log = append_new(spark, logins, os.path.join(out, "auth_events"), "user_id", schemas.AUTH_EVENTS)
+    return created.select("request_id", "user_id", "username").join(access.login_sessions(log), "user_id").select(
+        "request_id", "user_id", "username", "session_id", "start", "end")
+
+
+def merge_duplicates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge rooms that share a slug and users that share a username, and move their messages along.
+
+    Writes ``merged_ids`` (kind, old_id, new_id) for use on the logs, then the new
+    ``messages``, and only then ``rooms`` and ``users`` without the merged rows.
+    """
+    t = Tables(spark, root)
+    out = out or run_dir(spark, "merge-duplicates")
+    ids = [maintenance.merged_ids(table, name).withColumn("kind", F.lit(kind))
+           for kind, table, name in (("room", t.rooms, "slug"), ("user", t.users, "username"))]
+    write_snapshot(ids[0].unionByName(ids[1]), os.path.join(out, "merged_ids"))
+    merged = spark.read.parquet(os.path.join(out, "merged_ids"))
+    write_snapshot(maintenance.merge_duplicates(t.messages, merged.filter("kind = 'room'"), merged.filter("kind = 'user'")),
+                   os.path.join(out, "moved"))
+    moved = spark.read.parquet(os.path.join(out, "moved"))
+    write_snapshot(moved.drop("moved"), os.path.join(out, "messages"), sort_by=MESSAGE_ORDER)
+    write_snapshot(maintenance.without_duplicates(t.rooms, "slug"), os.path.join(out, "rooms"))
+    write_snapshot(maintenance.without_duplicates(t.users, "username"), os.path.join(out, "users"))
+    return moved
+
+
 def username_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Users whose names collide ignoring case."""
     return analytics.username_collisions(Tables(spark, root).users)
