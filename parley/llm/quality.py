@@ -7,9 +7,10 @@ is left with too little of its own is rejected.
 
 A document that was copied a thousand times must not pass for boilerplate.  So lines
 that many texts of a host share are only candidates, and the rest of each text tells
-whether the texts differ: by the smallest hash of its word triples, less a share for
-copies that were edited.  Texts whose rest is an eighth or less of what they share are
-near copies of each other.  They count as one, and comparing whole documents finds them.
+whether the texts differ.  Texts whose rests have one of their smallest hashes of word
+triples in common are copies of each other, edited or not, and count as one.  Texts whose
+rest is an eighth or less of what they share are near copies too, which comparing whole
+documents finds.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ from parley.session import shared_dir
 SPACES = " \t\n\x0b\f\r"
 #: A line is boilerplate when more different documents of one host than this hold it.
 LINE_LIMIT = 10
-#: Share of a line's documents that may be edited copies of one another.
+#: Smallest hashes of word triples that tell a text's copies.
+MARKS = 3
+#: Share of a line's documents that may be copies edited beyond recognition.
 EDITED = 0.2
+#: Groups of copies that one text gives, if each copy has another of its lines edited.
+SPLIT = 8
 #: Texts with more of their own, for each character that they share, are less than 0.8 similar.
 REST = 1 / 8
 #: Texts of fewer words have the places of their words packed into 16 bits.
@@ -69,9 +74,9 @@ def _measure(documents: DataFrame, host: str) -> DataFrame:
         F.expr("aggregate(places, named_struct('last', -3, 'n', 0L),"
                " (a, x) -> named_struct('last', x, 'n', a.n + least(3, x - a.last)), a -> a.n)").alias("n_repeat_words"),
         F.zip_with("lines", F.expr(
-            "transform(cut, words -> array_min(transform(slice(words, 1, greatest(size(words) - 2, 1)), (w, i) ->"
-            " xxhash64(w, get(words, i + 1), get(words, i + 2)))))"),
-            lambda line, mark: F.struct(line_key(line).alias("line"), F.length(line).alias("size"), mark.alias("mark"))).alias("lines"))
+            "transform(cut, words -> slice(sort_array(transform(slice(words, 1, greatest(size(words) - 2, 1)), (w, i) ->"
+            f" xxhash64(w, get(words, i + 1), get(words, i + 2)))), 1, {MARKS}))"),
+            lambda line, marks: F.struct(line_key(line).alias("line"), F.length(line).alias("size"), marks.alias("marks"))).alias("lines"))
 
 
 def _common_lines(measured: DataFrame, lines: DataFrame) -> DataFrame:
@@ -81,13 +86,19 @@ def _common_lines(measured: DataFrame, lines: DataFrame) -> DataFrame:
     found = lines.join(shared, ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("shared"))
     rest = F.filter("lines", lambda line: ~F.array_contains("shared", line.line))
     size = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + line.size)
-    told = measured.join(found, "row").select("host", "copy", "shared", "lines", rest.alias("rest")).withColumn(
-        "mark", F.when(size("rest") > REST * (size("lines") - size("rest")), F.array_min("rest.mark")))
-    n = F.when(F.col("mark").isNull(), 1).otherwise(F.count(F.lit(1)))
-    return (told.select("host", "copy", "mark", F.explode("shared").alias("line")).distinct()
-            .groupBy("host", "line", "mark").agg(n.alias("n"))
-            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("marks"), F.sum("n").alias("n"))
-            .filter(F.col("marks") - EDITED * F.col("n") > LINE_LIMIT * (1 - EDITED)).select("host", "line"))
+    told = measured.join(found, "row").select("host", "copy", "shared", "lines", rest.alias("rest")).select(
+        "host", "copy", "shared", F.when(size("rest") > REST * (size("lines") - size("rest")), F.slice(F.array_sort(F.flatten("rest.marks")), 1, MARKS)).alias("marks"))
+    told = told.dropDuplicates(["host", "copy"])
+    # Each text goes by the first text that has a mark in common with it; those without a rest go by one name.
+    marked = told.select("host", "copy", F.explode("marks").alias("mark"))
+    first = marked.groupBy("host", "mark").agg(F.min("copy").alias("first"))
+    group = marked.join(first, ["host", "mark"]).groupBy("host", "copy").agg(F.min("first").alias("group"))
+    counted = told.select("host", "copy", F.explode("shared").alias("line")).join(group, ["host", "copy"], "left").groupBy("host", "line", "group").agg(
+        F.count(F.lit(1)).alias("n"))
+    copied, single = F.count_if(F.col("n") > 1), F.count_if(F.col("n") == 1)
+    different = F.greatest(copied - SPLIT, F.lit(0)) + F.greatest(single - EDITED * F.sum(F.when(F.col("group").isNull(), 1).otherwise(F.col("n"))), F.lit(0))
+    return counted.groupBy("host", "line").agg(different.alias("different")).filter(
+        F.col("different") > LINE_LIMIT * (1 - EDITED)).select("host", "line")
 
 
 def judge_quality(documents: DataFrame, host: str = "source") -> DataFrame:
