@@ -185,7 +185,7 @@ def score_texts(documents: DataFrame, model: str) -> DataFrame:
         known = frequent.value
         for batch in batches:
             rare, sums = [], []
-            for row, words in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
+            for row, words in zip(batch.column(0).to_pylist(), _texts(batch.column(2))):
                 seen, plain, lattice = end
                 for word, n in Counter(words).items():
                     if found := known.get(word):
@@ -198,19 +198,22 @@ def score_texts(documents: DataFrame, model: str) -> DataFrame:
                 columns[1] = columns[1].cast(pa.string())
                 if rows is rare:
                     columns += [pa.nulls(len(rows), kind) for kind in (pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "word", "times", "seen", "plain", "lattice"])
+                ids = pa.nulls(len(rows), batch.column(1).type) if rows is rare else batch.column(1)
+                yield pa.RecordBatch.from_arrays([*columns, ids], names=["row", "word", "times", "seen", "plain", "lattice", "doc_id"])
 
-    # Numbers are given per input partition, so a repeated task gives the same ones.
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    parts = numbered.select("row", "text").mapInArrow(look_up, "row long, word string, times long, seen long, plain double, lattice double")
+    # The ids go along, since another read of the documents may number them otherwise.
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    parts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        look_up, f"row long, word string, times long, seen long, plain double, lattice double, doc_id {kind}")
     table = scored.select(F.xxhash64("word").alias("key"), "n", F.col("score").alias("word_score"))
     rare = F.col("plain").isNull()
     sums = (parts.withColumn("key", F.xxhash64("word")).drop("word").join(table, "key", "left").groupBy("row").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"),
         F.sum(F.when(~rare, F.col("times"))).alias("n_tokens"),
         F.sum(F.when(~rare, F.col("seen")).when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.when(~rare, F.col("plain")).otherwise(
             F.col("times") * F.log10((F.col("n") + 1) / (total + distinct + 1)))).alias("base_score"),
         F.sum(F.when(~rare, F.col("lattice")).otherwise(F.col("times") * F.col("word_score"))).alias("score")))
-    return numbered.select("row", "doc_id").join(sums, "row").select(
+    return sums.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

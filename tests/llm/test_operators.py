@@ -148,6 +148,30 @@ def test_shared_passages_are_common_however_much_of_the_text_they_are(spark):
     assert got == {("half", True, True): 11, ("most", True, False): 100, ("edited", False, True): 100, ("copied", True, True): 210}
 
 
+@pytest.mark.parametrize("copies", [1, 3, 6, 20])
+def test_a_menu_is_common_however_often_its_pages_were_copied(spark, copies):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    numbers = np.random.default_rng(copies)
+    prose = lambda n: [str(k).translate(letters) for k in numbers.integers(10**5, 10**6, n)]
+    menu, rows = " ".join(prose(20)), []
+    for page in range(60):
+        own = prose(80)
+        for copy in range(copies + 1):
+            words = list(own)
+            words[copy * 3] = prose(1)[0] if copy else words[0]
+            rows.append((len(rows), "host", f"{menu}\n{' '.join(words[:40])}\n{' '.join(words[40:])}"))
+    # One page with as many copies as all others have together, but without the menu.
+    own = prose(90)
+    for copy in range(60 * copies):
+        words = list(own)
+        words[copy % 90] = prose(1)[0]
+        rows.append((len(rows), "host", "\n".join(" ".join(words[k:k + 30]) for k in (0, 30, 60))))
+    frame = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = quality.judge_quality(frame).collect()
+    assert {r.common_chars for r in got if menu in rows[r.doc_id][2]} == {len(menu)}
+    assert {r.common_chars for r in got if menu not in rows[r.doc_id][2]} == {0}
+
+
 def test_private_spans(documents):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -189,6 +213,14 @@ def test_likelihood(documents):
         (str(i), held(i), len(split(t)), sum(counts[w] > 0 for w in split(t)), total, round(base(t), 5)) for i, t in rows)
 
 
+def test_scores_are_those_of_each_text_in_any_order(spark, stored):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    files = {r.doc_id: (r.n_tokens, round(r.score, 6)) for r in likelihood.score_texts(stored, model).collect()}
+    assert files == {r.doc_id: (r.n_tokens, round(r.score, 6)) for r in likelihood.score_texts(
+        stored.dropDuplicates(["doc_id"]).repartition(5), model).collect()}
+    assert all(files[i][0] == len((text or "").encode().split()) + 1 for i, text in pairs(stored))
+
+
 def test_lattice_sums_all_segmentations():
     pieces = likelihood.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), {}, 1)
 
