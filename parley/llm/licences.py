@@ -31,6 +31,12 @@ SENTENCES: dict[str, str] = {
     "apache-comply": "you may not use this file except in compliance with the License",
     "gpl3-licensed": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software",
+    "library-free": "This library is free software",
+    "lgpl2.1-later": "either version 2.1 of the License, or (at your option) any later version",
+    "lgpl2.1-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "lgpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "library-warranty": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
+    "agpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     "gpl2-later": "either version 2 of the License, or (at your option) any later version",
     "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
@@ -39,6 +45,16 @@ SENTENCES: dict[str, str] = {
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
+    "cc-by-full": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-sa-full": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nc-full": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nd-full": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-nc-sa-full": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc0": "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty",
+    "boost": "Distributed under the Boost Software License, Version 1.0",
+    "epl2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "spdx": "SPDX-License-Identifier",
     "unlicense": "This is free and unencumbered software released into the public domain",
     "reserved": "All rights reserved",
 }
@@ -56,7 +72,20 @@ RULES: list[tuple[str, list[str]]] = [
     ("GPL-3.0", ["gpl3-licensed"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl2-terms", "gpl2-later", "gpl-warranty"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-terms", "gpl-warranty"]),
+    ("LGPL-2.1-or-later", ["library-free", "lgpl2.1-terms", "lgpl2.1-later", "library-warranty"]),
+    ("LGPL-3.0-or-later", ["library-free", "lgpl3-terms", "library-warranty"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl3-terms", "gpl-warranty"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-terms", "gpl-warranty"]),
     ("MPL-2.0", ["mpl2"]),
+    ("Zlib", ["zlib"]),
+    ("BSL-1.0", ["boost"]),
+    ("EPL-2.0", ["epl2"]),
+    ("CC0-1.0", ["cc0"]),
+    ("CC-BY-4.0", ["cc-by-full"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-full"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-full"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-full"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-full"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
@@ -64,6 +93,13 @@ RULES: list[tuple[str, list[str]]] = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
+#: Names that only tags give, besides those of the rules.
+TAGGED = ["0BSD", "Artistic-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "AGPL-3.0-only", "GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "WTFPL"]
+# A tag is followed by a licence's name, which is a sentence here since a colon ends one.
+for _name in sorted({name for name, _ in RULES if name != "all-rights-reserved"} | set(TAGGED)):
+    SENTENCES[f"name:{_name}"] = _name
+    RULES.append((_name, ["spdx", f"name:{_name}"]))
+
 
 #: Every known sentence has one of these words, so other texts needn't be cut up.
 _HINT = "(?i)licen[sc]e|software|warranty|redistribution|copyright|rights reserved"
@@ -99,7 +135,16 @@ def find_licences(documents: DataFrame) -> DataFrame:
     text = F.col("text")
     known = lambda lines: F.when(text.rlike(_HINT), _known(text, lines)).otherwise(F.array().cast("array<string>"))
     read = documents.withColumns({"_wrapped": known(False), "_lines": known(True)})
-    follow = lambda column, rule: F.concat(F.lit(" "), F.array_join(column, " "), F.lit(" ")).contains(f" {' '.join(rule)} ")
+    told = lambda rule: f" {' '.join(rule)} "
+
+    def follow(column: str, rule: list[str]) -> Column:
+        """Whether the rule's sentences follow each other, other than as a part of a longer rule's."""
+        every = F.concat(F.lit(" "), F.array_join(column, " "), F.lit(" "))
+        for _, longer in RULES:
+            if len(longer) > len(rule) and told(rule) in told(longer):
+                every = F.replace(every, F.lit(told(longer)), F.lit(" | "))
+        return every.contains(told(rule))
+
     matched = [F.when(follow("_wrapped", rule) | follow("_lines", rule), F.lit(name)) for name, rule in RULES]
     return read.withColumns({
         "licences": F.array_sort(F.array_distinct(F.array_compact(F.array(*matched)))),
