@@ -14,6 +14,7 @@ Detection works on one row at a time; only counts are shuffled for training.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,25 @@ _CUE = "(?i)(password|passwd|pwd|token|secret|api.?key|credential|authorization|
 _NAME = "(?i)(id|ref|version|model|serial|isbn|order|commit|file|page)[^A-Za-z0-9]*$"
 
 
+#: Long arrays are folded in parts of so many elements, since each step of a fold copies what it has so far.
+PART = 64
+
+
+def _parts(array: Column) -> Column:
+    """An array cut into arrays of PART elements."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(array) - 1) / PART).cast("int")), lambda i: F.slice(array, i * PART + 1, PART))
+
+
+def _before(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What all numbers before each one come to, from 0 on."""
+    return F.aggregate(numbers, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(add(F.element_at(done, -1), n).cast("int"))))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost matches that don't overlap: (start, end, found, before), in characters."""
     parts = F.struct(F.split(text, pattern).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
@@ -47,10 +67,12 @@ def _matches(text: Column, pattern: str) -> Column:
             (done["end"] + F.length(pair["gap"])).alias("start"), (done["end"] + F.length(pair["gap"]) + F.length(pair["found"])).alias("end"),
             pair["found"].alias("found"), F.right(pair["gap"], F.lit(24)).alias("before")))).alias("spans"))
     none = F.array().cast(_SPANS)
-    placed = lambda p: F.aggregate(
-        F.zip_with(F.slice(p["gaps"], 1, F.size(p["found"])), p["found"], lambda gap, found: F.struct(gap.alias("gap"), found.alias("found"))),
-        F.struct(F.lit(0).alias("end"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), F.get(F.transform(F.array(parts), placed), F.lit(0))).otherwise(none)
+    pairs = lambda p: F.zip_with(F.slice(p["gaps"], 1, F.size(p["found"])), p["found"], lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
+    size = lambda part: F.aggregate(part, F.lit(0), lambda n, pair: n + F.length(pair["gap"]) + F.length(pair["found"]))
+    place = lambda part, begin: F.aggregate(part, F.struct(begin.alias("end"), none.alias("spans")), step, lambda done: done["spans"])
+    placed = lambda pairs: _with(_parts(pairs), lambda cut: F.flatten(F.zip_with(
+        cut, F.slice(_before(F.transform(cut, size), lambda a, b: a + b), 1, F.size(cut)), place)))
+    return F.when(text.rlike(pattern), _with(parts, lambda p: _with(pairs(p), placed))).otherwise(none)
 
 
 def _digits(found: Column) -> Column:
@@ -181,11 +203,25 @@ def redact(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
 
     The columns stay as they are; `n_chars`, where there is one, follows the new text.
     """
-    cut = lambda done, s: F.when(s["start"] < done["upto"], F.struct(F.greatest(done["upto"], s["end"]).alias("upto"), done["text"].alias("text"))).otherwise(
-        F.struct(s["end"].alias("upto"), F.concat(
-            done["text"], F.col("text").substr(done["upto"] + 1, s["start"] - done["upto"]), F.lit("<"), s["kind"], F.lit(">")).alias("text")))
-    text = F.aggregate("private", F.struct(F.lit(0).alias("upto"), F.lit("").alias("text")), cut,
-                       lambda done: F.concat(done["text"], F.col("text").substr(done["upto"] + 1, F.length("text"))))
+    def cut(part: Column, begin: Column, passage: Column) -> Column:
+        """The passage of the text from `begin` on without the spans of a part."""
+        step = lambda done, s: F.when(s["start"] < done["upto"], F.struct(F.greatest(done["upto"], s["end"]).alias("upto"), done["text"].alias("text"))).otherwise(
+            F.struct(s["end"].alias("upto"), F.concat(
+                done["text"], passage.substr(done["upto"] - begin + 1, s["start"] - done["upto"]), F.lit("<"), s["kind"], F.lit(">")).alias("text")))
+        return F.aggregate(part, F.struct(begin.alias("upto"), F.lit("").alias("text")), step, lambda done: done["text"])
+
+    last = lambda part: F.array_max(F.transform(part, lambda s: s["end"]))
+
+    def clean(part: Column, begin: Column) -> Column:
+        passage = F.col("text").substr(begin + 1, F.greatest(last(part) - begin, F.lit(0)))
+        return _with(passage, lambda passage: cut(part, begin, passage))
+
+    def joined(parts: Column) -> Column:
+        return _with(_before(F.transform(parts, last), F.greatest), lambda begins: F.concat(
+            F.array_join(F.zip_with(parts, F.slice(begins, 1, F.size(parts)), clean), ""),
+            F.col("text").substr(F.element_at(begins, -1) + 1, F.length("text"))))
+
+    text = _with(_parts(F.col("private")), joined)
     found = find_private(documents, model).withColumn("text", F.when(F.size("private") > 0, text).otherwise(F.col("text")))
     return found.select(*[F.length("text").cast(f.dataType).alias("n_chars") if f.name == "n_chars" else F.col(f.name) for f in documents.schema])
 

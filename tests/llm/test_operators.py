@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -148,6 +149,16 @@ def test_shared_passages_are_common_however_much_of_the_text_they_are(spark):
     assert got == {("half", True, True): 11, ("most", True, False): 100, ("edited", False, True): 100, ("copied", True, True): 210}
 
 
+def test_texts_full_of_addresses_take_seconds(spark):
+    # A made-up server log: all addresses are invented.
+    lines = [f"10.{i % 200}.{i // 200 % 200}.7 seen by u{i}@mail.example" for i in range(10_000)]
+    frame = spark.createDataFrame([(0, "\n".join(lines))], "doc_id long, text string")
+    began = time.monotonic()
+    got = private.redact(frame, private.SpanModel(0.0, {})).first().text.split("\n")
+    assert got == ["<ip> seen by <email>"] * len(lines)
+    assert time.monotonic() - began < 120
+
+
 @pytest.mark.parametrize("copies", [1, 3, 6, 20])
 def test_a_menu_is_common_however_often_its_pages_were_copied(spark, copies):
     letters = str.maketrans("0123456789", "abcdefghij")
