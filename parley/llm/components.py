@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from parley.session import shared_dir
 
+#: Spark drops the shuffle files of a query when it ends, not when the driver happens to collect its garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with `root`, the smallest node that it reaches.
@@ -18,6 +21,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     round is checkpointed.
     """
     shared_dir(links.sparkSession)
+    conf = links.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        return _stars(links)
+    finally:
+        conf.set(_CLEANUP, before)
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """The components, after rounds that each leave many small shuffle files."""
     order = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
     edges = links.filter("a <> b").select(order).distinct().checkpoint()
     before = None
