@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,26 +21,55 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space that are encoded by themselves, as the tokenizer's own search for their end runs out of stack.
+LONG_RUN = 10_000
+
+
+def _ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str):
     """The tokenizer of a rank file, and the number of bytes of each of its tokens."""
     import tiktoken
 
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    ranks = _ranks(path)
     sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+@lru_cache(maxsize=2)
+def _whole_encoder(path: str):
+    """The same tokenizer for text that is a single piece already."""
+    import tiktoken
+
+    return tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=_ranks(path), special_tokens={})
+
+
+def encode(text: str, path: str) -> list[int]:
+    """The tokens of a text, also of one with very long runs of white space.
+
+    A run is one piece for the tokenizer, but for its last character where a word
+    follows.  So cutting the text there leaves all tokens as they are.
+    """
+    encoding, found, done = encoder(path)[0], [], 0
+    for run in re.finditer(rf"[^\S\x1c-\x1f]{{{LONG_RUN},}}", text):
+        end = run.end() - (run.end() < len(text))
+        found += encoding.encode_ordinary(text[done : run.start()])
+        found += _whole_encoder(path).encode_ordinary(text[run.start() : end])
+        done = end
+    return found + encoding.encode_ordinary(text[done:])
+
+
 def token_starts(text: str, path: str) -> np.ndarray:
     """The character at which each token of the text begins, and the text's length at the end.
 
     A token that begins inside a character counts as beginning with that character.
     """
-    encoding, sizes = encoder(path)
-    ends = np.cumsum(sizes[encoding.encode_ordinary(text)])
+    ends = np.cumsum(encoder(path)[1][encode(text, path)])
     starts = np.concatenate([[0], ends]).astype(np.int64)
     if len(text) == starts[-1]:
         return starts

@@ -12,6 +12,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 import corpus_pipeline
 from parley.llm import chats, leaks, licences, likelihood, mixing, near, private, quality, tokens, urls
@@ -261,6 +263,22 @@ def test_section_tokens(documents):
             assert own.n_tokens.sum() == n and (own.doc_tokens == n).all() and own.end.max() == len(text or "")
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([" ", "\n", "\t", "  ", "\u00a0", "\u3000", "\x1c", "\r\n", "a", "'s", "7", ".", "é"]), max_size=30).map("".join))
+def test_cut_runs_keep_their_tokens(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokens, "LONG_RUN", 2)
+        assert tokens.encode(text, path) == tokens.encoder(path)[0].encode_ordinary(text)
+
+
+def test_a_million_line_breaks_are_counted(spark):
+    frame = spark.createDataFrame([(1, "a" + "\n" * 1_000_000 + "b")], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    total = len(tokens.encode(frame.first().text, path))
+    assert tokens.count_section_tokens(frame).agg({"n_tokens": "sum"}).first()[0] == total > 1000
+
+
 def test_near_copies_equal_brute_force(spark, stored, documents):
     for frame in (stored, documents.select("doc_id", "text")):
         sets = []
