@@ -21,6 +21,9 @@ from parley import schemas
 #: Files whose footers are read at the same time.
 FOOTERS = 16
 
+#: The files that had the declared schema when this process looked, by schema.
+_checked: dict[str, set[str]] = {}
+
 
 class SchemaMismatch(ValueError):
     """A stored file does not carry the declared columns and types."""
@@ -46,17 +49,22 @@ def check_schema(spark: SparkSession, path: str, ddl: str) -> list[str]:
     """Refuse a dataset in which any file's columns or types differ from ``ddl``; returns its files.
 
     Spark would fill a column that a file lacks with nulls.  Only footers are
-    read, a few at a time: one small metadata read per file, not a scan.
+    read, a few at a time: one small metadata read per file, not a scan.  Files
+    are taken as written once: one that passed isn't read again by this process,
+    so later queries and micro-batches look at new files only.
     """
     declared = spark.read.schema(ddl).parquet(path)
     want = _columns(declared.schema)
     files = [unquote(file) for file in declared.inputFiles()]
     # Partition columns are part of a folder's schema, and Spark finds them below its base path.
     reader = spark.read if is_file(path, files) else spark.read.option("basePath", path)
+    passed = _checked.setdefault(ddl, set())
+    new = [file for file in files if file not in passed]
     with ThreadPoolExecutor(FOOTERS) as pool:
-        for file, got in zip(files, pool.map(lambda file: _columns(reader.parquet(file).schema), files)):
+        for file, got in zip(new, pool.map(lambda file: _columns(reader.parquet(file).schema), new)):
             if got != want:
                 raise SchemaMismatch(f"{file}: expected columns {want}, found {got}")
+            passed.add(file)
     return files
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parley.plans import history, ingest, streams
 from parley.session import run_dir
+from parley.sources import tables
 from parley.sources.tables import SchemaMismatch, read_frames, scan_table
 from parley.streaming import ingest as stream_ingest_module
 
@@ -77,6 +78,22 @@ def test_one_file_of_another_schema_is_refused(spark, sf0001, tmp_path):
             read_frames(spark, str(tmp_path), stream=stream)
 
 
+def test_only_new_files_are_checked(spark, sf0001, tmp_path, monkeypatch):
+    looked = []
+    columns = tables._columns
+    monkeypatch.setattr(tables, "_columns", lambda schema: looked.append(schema) or columns(schema))
+    rooms, path = scan_table(spark, sf0001, "rooms").coalesce(1), str(tmp_path / "rooms")
+    rooms.write.parquet(path)
+    reads = []
+    for more in (False, False, True, False):
+        if more:
+            rooms.write.mode("append").parquet(path)
+        looked.clear()
+        scan_table(spark, str(tmp_path), "rooms")
+        reads.append(len(looked) - 1)  # the declared schema is one of them
+    assert reads == [1, 0, 1, 0]
+
+
 def test_replayed_micro_batch_changes_nothing(spark, sf001):
     out = run_dir(spark, "test-replay")
     frames = scan_table(spark, sf001, "frames")
