@@ -1,9 +1,15 @@
 """Copies of benchmark items in documents, edited ones included.
 
-Runs of a few words seed the search, common ones too.  Where one occurs, the item
-is aligned word by word with the passage around it (Smith-Waterman), which holds
-up when words were changed, put in or left out.  Passages with too few of the item's
-words can't reach the score and are left out, and equal ones are aligned once.
+Runs of four words seed the search.  Where one occurs, the item is aligned word by
+word with the passage around it (Smith-Waterman), which holds up when words were
+changed, put in or left out.  Passages with too few of the item's words can't reach
+the score and are left out, and equal ones are aligned once.
+
+A run that many items share, such as a common opening, would pair each document
+that holds it with all of them.  Near such runs, the items' rarest pairs of
+neighbouring words are the seeds, as many as the score needs to miss nothing: a
+score of s leaves s - 1 of an item's n - 1 pairs as they are, so one of any n - s + 1 is there.
+
 A benchmark is small beside a corpus: its items go to all executors in blocks
 of bounded size, one pass over the documents each.
 """
@@ -19,29 +25,22 @@ from pyspark.sql import functions as F
 
 from parley.llm.words import shingles, text_words
 
-#: Words of a seed, and words that a passage may be shifted against its item.
-SEED, DRIFT = 4, 16
+#: Words of a seed, the items that may share one, and the least words that a passage may be shifted against its item.
+SEED, SHARED, DRIFT = 4, 20, 16
 #: Items searched for in one pass over the documents.
 BLOCK_ITEMS = 50_000
-#: Pairs of a seed's place and an item, and pairs of a passage and an item, that are worked on at once.
-PLACES, PAIRS = 1_000_000, 2_000
+#: Pairs of a seed's place and an item, and words of passages, that are worked on at once.
+PLACES, PASSAGE_WORDS = 1_000_000, 200_000
 _ONE = np.int64(1 << 32)
 
 
-class Items:
-    """The words and seeds of a block of benchmark items."""
+class Seeds:
+    """Runs of words, each with the items that have it and its place there."""
 
-    def __init__(self, ids: list, texts: list[str | None]):
-        self.ids = ids
-        self.words, self.before = text_words(pa.array(texts, pa.string()))
-        runs, after = shingles(self.words, self.before, SEED)
-        item = np.repeat(np.arange(len(ids)), np.diff(after))
-        long = np.diff(self.before)[item] >= SEED
-        offset = np.arange(len(runs)) - after[item]
-        order = np.argsort(runs[long], kind="stable")
-        self.seeds, self.item, self.offset = runs[long][order], item[long][order], offset[long][order]
-        self.keys, self.first = np.unique(self.seeds, return_index=True)
-        self.upto = np.append(self.first[1:], len(self.seeds))
+    def __init__(self, runs: np.ndarray, item: np.ndarray, offset: np.ndarray):
+        order = np.argsort(runs, kind="stable")
+        self.item, self.offset = item[order], offset[order]
+        self.keys, self.first, self.count = np.unique(runs[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << 22, dtype=bool)
         self.filter[self._slot(self.keys)] = True
 
@@ -59,6 +58,43 @@ class Items:
         return places[same], keys[same]
 
 
+class Items:
+    """The words and seeds of a block of benchmark items, of which a passage must score `least` a word."""
+
+    def __init__(self, ids: list, texts: list[str | None], least: float):
+        self.ids = ids
+        self.words, self.before = text_words(pa.array(texts, pa.string()))
+        self.length = np.diff(self.before)
+        self.score = np.ceil(least * self.length - 1e-9).astype(np.int64)
+        self.drift = np.maximum(DRIFT, self.length - self.score)
+        self.runs, self.after, item, offset = self._runs(SEED)
+        long = self.length[item] >= SEED
+        _, seed, count = np.unique(self.runs, return_inverse=True, return_counts=True)
+        # An item that may score below 2 needn't keep any pair.
+        shared = long & (count[seed] > SHARED) & (self.score[item] > 1)
+        self.seeds = Seeds(self.runs[long & ~shared], item[long & ~shared], offset[long & ~shared])
+        self.shared = Seeds(self.runs[shared], item[shared], offset[shared])
+        self.pairs = self._rare_pairs(np.unique(item[shared]))
+        self.reach = int((self.length + self.drift)[item[shared]].max(initial=0))
+
+    def _runs(self, width: int) -> tuple[np.ndarray, ...]:
+        """All runs of so many words, the number before each item, and each one's item and place."""
+        runs, after = shingles(self.words, self.before, width)
+        item = np.repeat(np.arange(len(self.length)), np.diff(after))
+        return runs, after, item, np.arange(len(runs)) - after[item]
+
+    def _rare_pairs(self, items: np.ndarray) -> Seeds:
+        """Of each of these items, the pairs that the fewest items have, as many as the score needs."""
+        pairs, _, item, offset = self._runs(2)
+        pairs, item, offset = (x[np.isin(item, items)] for x in (pairs, item, offset))
+        _, pair, count = np.unique(pairs, return_inverse=True, return_counts=True)
+        order = np.lexsort((pair, count[pair], item))
+        pairs, item, offset = pairs[order], item[order], offset[order]
+        rank = np.arange(len(item)) - np.searchsorted(item, item)
+        rare = rank <= (self.length - self.score)[item]
+        return Seeds(pairs[rare], item[rare], offset[rare])
+
+
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     """The best local alignment of each pair: score, first and end word of the passage.
 
@@ -87,40 +123,64 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     return np.stack([best >> 32, best & 0xFFFFFFFF, end], axis=1)
 
 
-def _passages(index: Items, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Text, item and passage (first and end word) around each seed, neighbouring seeds merged; in parts."""
-    runs, after = shingles(words, before, SEED)
-    every, keys = index.hits(runs)
-    owners = np.searchsorted(after, every, side="right") - 1
-    sizes = (index.upto - index.first)[keys]
-    length = np.diff(index.before)
-    # A passage whose seeds fall into two parts comes twice.
-    part = np.cumsum(sizes) // PLACES
-    for rows in np.split(np.arange(len(every)), np.flatnonzero(np.diff(part)) + 1) if len(every) else []:
-        n = sizes[rows]
-        post = np.repeat(index.first[keys[rows]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        text = np.repeat(owners[rows], n)
-        shift = (np.repeat(every[rows], n) - after[text] - index.offset[post]) // DRIFT
-        found = np.unique(np.stack([text, index.item[post], shift], axis=1), axis=0)
-        for pairs in np.array_split(found, len(found) // PAIRS + 1):
-            text, item, shift = pairs.T
-            begin = np.clip((shift - 1) * DRIFT, 0, np.diff(before)[text])
-            end = np.clip((shift + 2) * DRIFT + length[item], 0, np.diff(before)[text])
-            yield text, item, begin, end
-
-
 def _spread(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places of some ranges, and the range of each."""
     sizes = end - begin
     return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), np.repeat(np.arange(len(sizes)), sizes)
 
 
-def shared_words(items: Items, item: np.ndarray, words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """How many words of each item its passage has anywhere: no alignment scores more."""
+def _around(items: Items, seeds: Seeds, places: np.ndarray, keys: np.ndarray, after: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, item and passage (first and end word) around each seed found, neighbouring ones merged; in parts."""
+    # A passage whose seeds fall into two parts comes twice.
+    part = np.cumsum(seeds.count[keys]) // PLACES
+    for rows in np.split(np.arange(len(places)), np.flatnonzero(np.diff(part)) + 1) if len(places) else []:
+        post, row = _spread(seeds.first[keys[rows]], (seeds.first + seeds.count)[keys[rows]])
+        text, item = np.searchsorted(after, places[rows], side="right")[row] - 1, seeds.item[post]
+        shift = (places[rows][row] - after[text] - seeds.offset[post]) // items.drift[item]
+        low, span = shift.min(), shift.max() - shift.min() + 1
+        found, shift = np.divmod(np.unique((text * len(items.ids) + item) * span + shift - low), span)
+        text, item = np.divmod(found, len(items.ids))
+        begin = np.clip((shift + low - 1) * items.drift[item], 0, sizes[text])
+        end = np.clip((shift + low + 2) * items.drift[item] + items.length[item], 0, sizes[text])
+        # Passages of like length are aligned together.
+        order = np.argsort(end - begin, kind="stable")
+        upto = np.cumsum((end - begin)[order]) // PASSAGE_WORDS
+        for some in np.split(order, np.flatnonzero(np.diff(upto)) + 1):
+            yield text[some], item[some], begin[some], end[some]
+
+
+def _passages(items: Items, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, item and passage (first and end word) wherever a text has a run of words of an item."""
+    runs, after = shingles(words, before, SEED)
+    sizes = np.diff(before)
+    yield from _around(items, items.seeds, *items.seeds.hits(runs), after, sizes)
+
+    places, _ = items.shared.hits(runs)
+    if not len(places):
+        return
+    text = np.searchsorted(after, places, side="right") - 1
+    at = places - after[text] + before[text]
+    near = np.zeros(len(words) + 1, np.int64)
+    np.add.at(near, np.maximum(at - items.reach, before[text]), 1)
+    np.add.at(near, np.minimum(at + SEED + items.reach, before[text + 1]), -1)
+    near = np.cumsum(near) > 0
+    pairs, upto = shingles(words, before, 2)
+    places, keys = items.pairs.hits(pairs)
+    text = np.searchsorted(upto, places, side="right") - 1
+    close = near[places - upto[text] + before[text]]
+    for text, item, begin, end in _around(items, items.pairs, places[close], keys[close], upto, sizes):
+        low = after[text] + begin
+        high = np.clip(after[text] + end - SEED + 1, low, after[text + 1])
+        has = shared(items.runs, items.after, item, runs, low, high) > 0
+        yield text[has], item[has], begin[has], end[has]
+
+
+def shared(own: np.ndarray, before: np.ndarray, item: np.ndarray, words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How many words (or runs) of each item its passage has anywhere: no alignment scores more."""
     tell = lambda pair: pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     places, pair = _spread(begin, end)
-    own, of = _spread(items.before[item], items.before[item + 1])
-    has = np.isin(items.words[own] ^ tell(of), words[places] ^ tell(pair))
+    mine, of = _spread(before[item], before[item + 1])
+    has = np.isin(own[mine] ^ tell(of), words[places] ^ tell(pair))
     return np.bincount(of[has], minlength=len(item))
 
 
@@ -131,7 +191,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5) -
     more; `begin` and `end` count the document's words.  The best passage of each
     document and item is returned; equal documents give equal rows, once.  Items
     of fewer than four words are too short to tell a copy from chance and are never
-    found, nor are null or empty texts.  An empty benchmark gives no rows.
+    found, nor are null or empty texts, nor copies without four of the item's words in a row.  An empty benchmark gives no rows.
     """
     spark = documents.sparkSession
     kinds = [f"{name} {frame.schema[name].dataType.simpleString()}" for name, frame in (("doc_id", documents), ("item_id", benchmark))]
@@ -141,7 +201,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least: float = 0.5) -
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
-        found = found.unionByName(_find_block(texts, Items([r[0] for r in rows], [r[1] for r in rows]), schema, least))
+        found = found.unionByName(_find_block(texts, Items([r[0] for r in rows], [r[1] for r in rows], least), schema, least))
     best = F.max_by(F.struct("begin", "end"), F.struct("score", "begin", "end"))
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"), best.alias("best")).select(
         "doc_id", "item_id", "score", "best.begin", "best.end")
@@ -156,7 +216,7 @@ def _find_block(texts: DataFrame, index: Items, schema: str, least: float) -> Da
             words, before = text_words(batch.column(1))
             for text, item, begin, end in _passages(items, words, before):
                 low, high = before[text] + begin, before[text] + end
-                able = shared_words(items, item, words, low, high) >= least * np.diff(items.before)[item]
+                able = shared(items.words, items.before, item, words, low, high) >= items.score[item]
                 text, item, begin, low, high = (x[able] for x in (text, item, begin, low, high))
                 if not len(text):
                     continue
@@ -164,8 +224,8 @@ def _find_block(texts: DataFrame, index: Items, schema: str, least: float) -> Da
                 place = [different.setdefault((i, words[a:b].tobytes()), len(different)) for i, a, b in zip(item.tolist(), low, high)]
                 scores = align([items.words[items.before[i] : items.before[i + 1]] for i, _ in different],
                                [np.frombuffer(passage, np.uint64) for _, passage in different])[place]
-                share = scores[:, 0] / np.diff(items.before)[item]
-                good = share >= least
+                share = scores[:, 0] / items.length[item]
+                good = scores[:, 0] >= items.score[item]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text[good])), pa.array([items.ids[i] for i in item[good]]).cast(
                         pa.array(items.ids).type), pa.array(share[good]),

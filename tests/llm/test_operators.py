@@ -359,6 +359,48 @@ def test_leaks_in_many_documents(spark):
     assert leaks.find_leaks(frame, benchmark).count() == 1000
 
 
+def _best_score(item, text):
+    """Smith-Waterman by its definition."""
+    above, best = [0] * (len(text) + 1), 0
+    for a in item:
+        row = [0]
+        for k, b in enumerate(text):
+            row.append(max(0, above[k] + (1 if a == b else -1), above[k + 1] - 1, row[k] - 1))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_leaks_equal_brute_force_where_items_share_an_opening(spark):
+    # Made-up questions with one opening, and texts with edited copies of them.
+    rng = np.random.default_rng(5)
+    some = lambda n: [f"w{k}" for k in rng.integers(0, 60, n)]
+    opening = some(7)
+    items = [opening + some(int(n)) for n in rng.integers(8, 25, 60)] + [some(20) for _ in range(10)]
+    texts = [opening + some(30) for _ in range(20)]
+    for _ in range(150):
+        copy = list(items[rng.integers(len(items))])
+        for _ in range(rng.integers(0, 9)):
+            place = rng.integers(len(copy))
+            copy[place : place + rng.integers(0, 2)] = some(int(rng.integers(0, 2)))
+        texts.append(some(int(rng.integers(0, 40))) + copy + some(int(rng.integers(0, 40))))
+    runs = lambda words: {tuple(words[k : k + 4]) for k in range(len(words) - 3)}
+    want = {(d, i): _best_score(item, text) / len(item) for d, text in enumerate(texts) for i, item in enumerate(items)
+            if runs(item) & runs(text) and 2 * _best_score(item, text) >= len(item)}
+    frame = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in leaks.find_leaks(frame, benchmark).collect()}
+    assert len(want) > 100 and got == want
+
+
+def test_a_shared_opening_costs_little(spark):
+    question = lambda i: " ".join(["which of the following statements is true"] + [f"q{i * 31 % 9973}x{k * i % 97}" for k in range(15)])
+    benchmark = spark.createDataFrame([(i, question(i)) for i in range(10_000)], "item_id long, text string")
+    rows = [(d, f"{question(d) if d % 10 == 0 else question(0)[:41]} " + " ".join(f"n{d * k % 499}" for k in range(200))) for d in range(2_000)]
+    start = time.time()
+    assert leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).count() == 200
+    assert time.time() - start < 30
+
+
 def test_licences(spark, documents):
     full = "// " + "\n// ".join(licences.SENTENCES[s] + "." for s in ["mit-grant", "mit-notice", "as-is"])
     frame = spark.createDataFrame([(0, full), (1, "Neither the MIT License nor another"), (2, None)], "doc_id long, text string")
