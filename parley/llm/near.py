@@ -8,10 +8,14 @@
     and not with their pairs.
 3.  Estimate: the share of equal registers, corrected for chance, drops links that
     only a shared passage made.  What remains ties documents into clusters.
-4.  Confirm: inside a cluster, full sets are compared until the exact components
-    are known.  Large clusters are cut into chunks, and a few members of each visit
-    another chunk.  All that this doesn't join to the cluster's largest family is held
-    against every chunk, in parties of bounded size, so no cluster comes to one place.
+4.  Split: pages from one template make large clusters without being copies.  Sets as
+    similar as copies have one of their rarest shingles in common, so large clusters
+    fall apart into cells that share such shingles (a prefix filter).
+5.  Confirm: inside a cell, full sets are compared until the exact components
+    are known.  Large cells are cut into chunks.  A few members of each visit
+    another chunk, and the cell's smallest sets, which are like most others, visit all.
+    What this doesn't join to the cell's largest family is held
+    against every chunk, in parties of bounded size, so no cell comes to one place.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ ESTIMATED, LIKELY = 128, 0.65
 CHUNK_SHINGLES, CHUNK_DOCUMENTS = 2_000_000, 1_500
 #: Documents of a chunk that visit another one first.
 VISITORS = 40
+#: Counters that tell common shingles from rare ones; where two shingles share one, only the order changes.
+COUNTERS = 1 << 18
 
 #: Where an empty bucket takes its register from: the filled bucket with the smallest number in its row.
 _BORROW = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, (REGISTERS, REGISTERS), dtype=np.uint32)
@@ -186,9 +192,38 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _confirmed_links(documents: DataFrame, sketches: DataFrame, clusters: DataFrame, folder: str, width: int) -> DataFrame:
-    """Links (a, b) that give the exact components of the clustered documents."""
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rarest(members: DataFrame) -> DataFrame:
+    """The rarest shingles of each set: key, run (a shingle within its cluster) and small.
+
+    Of two sets with a similarity of 0.8 or more, the larger has one of its rarest
+    fifth (and one more) among the rarest ninth (and one more) of the smaller.  Those are `small`.
+    """
+    spark = members.sparkSession
+    counter = F.pmod("shingle", F.lit(COUNTERS)).alias("counter")
+    found = members.select(F.explode("shingles").alias("shingle")).groupBy(counter).count().toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"]] = found["count"]
+    counts = spark.sparkContext.broadcast(counts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingle, sizes = batch.column(2).flatten().to_numpy(), np.diff(batch.column(2).offsets.to_numpy())
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingle, counts.value[shingle % COUNTERS], row))
+            rank = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            rare = rank <= sizes[row] // 5
+            rows = pa.array(row[rare])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(shingle[order][rare]), pa.array((rank <= sizes[row] // 9)[rare])],
+                names=["key", "cluster", "shingle", "small"])
+
+    return members.select("key", "cluster", "shingles").mapInArrow(
+        choose, "key long, cluster long, shingle long, small boolean").select("key", F.xxhash64("cluster", "shingle").alias("run"), "small")
+
+
+def _with_sets(documents: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """The members (key, cluster, chunks, chunk) and their shingle sets, each key once."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(_sets(batch.column(4), width))
             ends = np.cumsum([0, *map(len, found)])
@@ -197,13 +232,39 @@ def _confirmed_links(documents: DataFrame, sketches: DataFrame, clusters: DataFr
                 [*batch.columns[:4], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers))],
                 names=["key", "cluster", "chunks", "chunk", "shingles"])
 
+    texts = documents.select(_row_key().alias("key"), "text")
+    return members.join(texts, "key").select("key", "cluster", "chunks", "chunk", "text").dropDuplicates(["key"]).mapInArrow(
+        work, "key long, cluster long, chunks long, chunk long, shingles array<long>")
+
+
+def _in_chunks(sketches: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Members of the clusters (node, root), dealt out to chunks: key, cluster, chunks, chunk."""
     sizes = (clusters.join(sketches.select(F.col("key").alias("node"), "n_shingles"), "node").groupBy("root")
              .agg(F.greatest(F.ceil(F.count(F.lit(1)) / CHUNK_DOCUMENTS), F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES)).alias("chunks")))
-    members = clusters.join(sizes, "root").select(
+    return clusters.join(sizes, "root").select(
         F.col("node").alias("key"), F.col("root").alias("cluster"), "chunks", F.pmod(F.xxhash64("node"), "chunks").alias("chunk"))
-    texts = documents.select(_row_key().alias("key"), "text")
-    members.join(texts, "key").select("key", "cluster", "chunks", "chunk", "text").dropDuplicates(["key"]).mapInArrow(
-        with_sets, "key long, cluster long, chunks long, chunk long, shingles array<long>").write.parquet(f"{folder}/members")
+
+
+def _split(documents: DataFrame, sketches: DataFrame, clusters: DataFrame, folder: str, width: int) -> DataFrame:
+    """The clusters (node, root), large ones split into cells without similar sets in different ones."""
+    _in_chunks(sketches, clusters).write.parquet(f"{folder}/clusters")
+    members = documents.sparkSession.read.parquet(f"{folder}/clusters")
+    large = members.filter("chunks > 1")
+    if large.isEmpty():
+        return clusters
+    _with_sets(documents, large, width).write.parquet(f"{folder}/large")
+    _rarest(documents.sparkSession.read.parquet(f"{folder}/large")).write.parquet(f"{folder}/rarest")
+    rarest = documents.sparkSession.read.parquet(f"{folder}/rarest")
+    first = rarest.groupBy("run").agg(F.min(F.when(F.col("small"), F.col("key"))).alias("b"), F.count(F.lit(1)).alias("n")).filter(
+        "n > 1 and b is not null").drop("n")
+    links = rarest.join(first.hint("shuffle_hash"), "run").filter("key <> b").select(F.col("key").alias("a"), "b").distinct()
+    return members.filter("chunks = 1").select(F.col("key").alias("node"), F.col("cluster").alias("root")).union(
+        connected_components(links).select("node", "root"))
+
+
+def _confirmed_links(documents: DataFrame, sketches: DataFrame, clusters: DataFrame, folder: str, width: int) -> DataFrame:
+    """Links (a, b) that give the exact components of the clustered documents."""
+    _with_sets(documents, _in_chunks(sketches, clusters), width).write.parquet(f"{folder}/members")
     members = documents.sparkSession.read.parquet(f"{folder}/members")
 
     # Small clusters share a task, chunks of large ones have their own.
@@ -224,8 +285,13 @@ def _confirmed_links(documents: DataFrame, sketches: DataFrame, clusters: DataFr
     place = F.row_number().over(Window.partitionBy("cluster", "chunk").orderBy("key"))
     chosen = (large.filter("chunk > 0").select("key", "cluster", "chunk", "label").join(main, ["cluster", "chunk", "label"])
               .withColumn("place", place).filter(F.col("place") <= VISITORS))
+    # The smallest sets visit all chunks: a page with little text of its own is like most pages of its template.
+    rank = F.row_number().over(Window.partitionBy("cluster").orderBy("size", "key"))
+    smallest = (large.select("key", "cluster", "chunks", "label", F.size("shingles").alias("size")).withColumn("rank", rank)
+                .filter(F.col("rank") <= VISITORS).withColumn("chunk", F.explode(F.expr("sequence(0L, chunks - 1)"))))
     columns = ["cluster", "chunk", "party", "label", "shingles", "guest"]
-    visits = chosen.select("key", F.expr("(chunk - 1) div 2").alias("chunk"), "cluster", "label").join(members.select("key", "shingles"), "key")
+    visits = chosen.select("key", F.expr("(chunk - 1) div 2").alias("chunk"), "cluster", "label").union(
+        smallest.select("key", "chunk", "cluster", "label")).join(members.select("key", "shingles"), "key")
     home = lambda frame, guest: frame.withColumn("guest", F.lit(guest))
     meet = lambda frame: frame.select(columns).groupBy("cluster", "chunk", "party").applyInArrow(_meet, "a long, b long")
     meet(home(large, False).withColumn("party", F.lit(0)).select(columns).union(
@@ -262,7 +328,7 @@ def near_copies(documents: DataFrame, width: int = 4) -> DataFrame:
     sketches = spark.read.parquet(f"{folder}/sketches")
     classes = sketches.filter("n_shingles > 0").groupBy("set").agg(F.min("key").alias("key"), F.min("doc_id").alias("first_id"))
     different = sketches.drop("doc_id", "set").join(classes.select("key"), "key").dropDuplicates(["key"])
-    clusters = connected_components(likely_links(different))
+    clusters = _split(documents, different, connected_components(likely_links(different)), folder, width)
     groups = connected_components(_confirmed_links(documents, different, clusters, folder, width))
     rooted = classes.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
