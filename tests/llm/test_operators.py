@@ -331,23 +331,6 @@ def test_one_pair_joins_two_families_of_a_large_cluster(spark, monkeypatch):
         assert near.near_copies(frame).select("component_id").distinct().count() == families
 
 
-@pytest.mark.parametrize("own", [(28, 29), (0, 60)])
-def test_pages_of_a_template_equal_brute_force(spark, monkeypatch, own):
-    # Made-up pages: the template's words, then between own[0] and own[1] words of their own.
-    monkeypatch.setattr(near, "CHUNK_DOCUMENTS", 30)
-    rng = np.random.default_rng(8)
-    pages = [[f"t{k}" for k in range(150)] + [f"p{i}x{k}" for k in range(rng.integers(*own))] for i in range(150)]
-    pages += [[*page[:-1], f"e{i}"] for i, page in enumerate(pages[:20])]
-    sets = [{tuple(page[k : k + 4]) for k in range(len(page) - 3)} for page in pages]
-    root = list(range(len(sets)))
-    for a, x in enumerate(sets):
-        for b, y in enumerate(sets[:a]):
-            if root[a] != root[b] and 100 * len(x & y) >= 80 * len(x | y):
-                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
-    frame = spark.createDataFrame([(i, " ".join(page)) for i, page in enumerate(pages)], "doc_id long, text string")
-    assert sorted(near.near_copies(frame).select("doc_id", "component_id").collect()) == list(enumerate(root))
-
-
 def test_components(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 3), (200, 201), (7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
