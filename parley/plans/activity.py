@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parley.functions.paths import classify_requests as classify
-from parley.operators import access, analytics, engagement, graph, recommend, resolve, sketches
+from parley.operators import access, analytics, engagement, graph, influence, recommend, resolve, sketches
 from parley.plans.inputs import Tables
 
 
@@ -173,3 +173,8 @@ def unauthenticated_posts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     accepted = resolve.resolve(t.frames, t.users, t.rooms).filter("accepted")
     return engagement.unauthenticated_posts(accepted, t.auth_events)
+
+
+def user_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How much others answer each user, answers of influential users counting more."""
+    return influence.user_influence(Tables(spark, root).messages)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley import schemas
-from parley.operators import history, maintenance, reports, resolve, sketches
+from parley.operators import history, maintenance, matching, reports, resolve, sketches
 from parley.plans.inputs import Tables
 from parley.session import run_dir
-from parley.sources import frame_logs
+from parley.sources import frame_logs, site_dumps
 from parley.sources.sinks import (MICROSECONDS, append_new, only_partitions_of, read_if_exists, replace_partitions, with_day,
                                   write_json_lines, write_snapshot)
 from parley.sources.tables import read_frames
@@ -121,6 +121,42 @@ def import_frame_log(spark: SparkSession, path: str, out: str | None = None, str
     return read_frames(spark, out)
 
 
+def import_site_dump(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load a text dump of the site's database into the tables ``rooms``, ``users`` and ``messages`` below ``out``.
+
+    Lines that can't be read are listed in ``out/broken_lines``.  Passwords and e-mail
+    addresses are stored nowhere.  Returns the records of all three kinds.
+    """
+    out = out or run_dir(spark, "site-dump")
+    lines = site_dumps.read_lines(spark, path)
+    write_snapshot(site_dumps.records(lines), os.path.join(out, "records"))
+    write_snapshot(site_dumps.broken_lines(lines), os.path.join(out, "broken_lines"))
+    records = spark.read.parquet(os.path.join(out, "records"))
+    for kind in ("room", "user", "message"):
+        columns = [field.split()[0] for field in schemas.TABLES[f"{kind}s"].split(", ")]
+        write_snapshot(records.filter(F.col("kind") == kind).select(*columns), os.path.join(out, f"{kind}s"))
+    return records
+
+
+def match_site_messages(spark: SparkSession, site: DataFrame, frames: DataFrame, users: DataFrame, rooms: DataFrame,
+                        out: str | None = None) -> DataFrame:
+    """Find the logged frame that each of the site's own messages came from.
+
+    Writes ``out/messages``: the site's messages, and with new ids above theirs the accepted
+    frames that have none.  Returns each accepted frame with its message, if it has one.
+    """
+    out = out or run_dir(spark, "site-messages")
+    accepted = resolve.accepted_messages(frames, users, rooms)
+    write_snapshot(matching.match_messages(accepted, site), os.path.join(out, "matches"))
+    matches = spark.read.parquet(os.path.join(out, "matches"))
+    alone = accepted.join(matches.filter("message_id is null").select(F.col("frame_id").alias("id")), "id", "left_semi")
+    last = site.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    added = maintenance.assign_ids(alone.withColumnRenamed("id", "frame_id"), "frame_id", last)
+    write_snapshot(site.select(*history.MESSAGE_COLUMNS).unionByName(added.select(*history.MESSAGE_COLUMNS)),
+                   os.path.join(out, "messages"), sort_by=MESSAGE_ORDER)
+    return matches
+
+
 def outcome_of(stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """The per-frame ingest result, rebuilt from the two stored tables."""
     acc = stored.select(F.col("id").alias("frame_id"), F.lit(True).alias("accepted"),

@@ -14,7 +14,7 @@ from parley.functions.frames import END_MARKER, STRICT_JSON
 
 #: The text fields are read as VARIANT, which tells a string from other values.
 _LINE = "array<struct<frame_id: bigint, conn_id: bigint, path: variant, payload: variant, received_at: string, _end: int>>"
-_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFram
     row = F.col("_p")[0]
     single = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1
     text = lambda name: F.when(F.schema_of_variant(row[name]) == "STRING", row[name].cast("string"))
-    time = F.when(row["received_at"].rlike(_ISO_TIME), row["received_at"].try_cast("timestamp"))
+    time = F.when(row["received_at"].rlike(ISO_TIME), row["received_at"].try_cast("timestamp"))
     fields: list[Column] = [row["frame_id"], row["conn_id"], text("path"), text("payload"), time]
     whole = single & (F.size("_p") == 2) & (F.col("_p")[1]["_end"] == 1)
     for field in fields:
