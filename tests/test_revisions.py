@@ -86,3 +86,8 @@ def test_delivered_frames_keep_microseconds(spark, sf0001):
     columns = ["frame_id", "conn_id", "group", "ts"]
     sent = ingest.deliver_messages(spark, sf0001).select(columns)
     assert sorted(sent.collect()) == sorted(delivery.fan_out(spark, sf0001).select(columns).collect())
+
+
+def test_delivery_files_are_compressed(spark, sf0001, tmp_path):
+    sent = ingest.deliver_messages(spark, sf0001, str(tmp_path))
+    assert sent.count() and all(file.endswith(".json.gz") for file in sent.inputFiles())
