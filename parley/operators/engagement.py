@@ -34,7 +34,8 @@ def _after(points: DataFrame, events: DataFrame, key: str, at: str, in_day: Colu
     # One row for each day of a key, whatever happened on it.
     summed = days.unionByName(wanted).groupBy(key, "_day").agg(F.max("_of_day").alias("_of_day")).withColumn("_later", over_days.over(to_come))
     # An event at the very time of a point comes after it in this order; counts tell the two apart by `ts`.
-    rest = Window.partitionBy(key, "_day").orderBy("ts", "_event").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the last row back, since Spark carries on a frame that grows, and adds up one that shrinks anew for each row.
+    rest = Window.partitionBy(key, "_day").orderBy(F.desc("ts"), F.desc("_event")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return marked.withColumn("_now", in_day.over(rest)).filter(~F.col("_event")).join(summed.drop("_of_day"), [key, "_day"]).drop("ts", "_event", "_day")
 
 

@@ -83,3 +83,10 @@ def test_what_follows_a_point_in_time(spark):
     assert Counter((r.key, r["at"], r["next"]) for r in got) == Counter((k, naive(p), naive(min((t for t in own(k) if t >= p), default=None))) for k, p in points)
     got = engagement.events_after(frame, events, "key", "at", "n").collect()
     assert Counter((r.key, r["at"], r.n) for r in got) == Counter((k, naive(p), sum(t > p for t in own(k))) for k, p in points)
+
+
+def test_events_are_counted_in_one_pass(spark):
+    events = spark.createDataFrame([("a", at(9))], "key string, ts timestamp")
+    plan = engagement.events_after(events.withColumnRenamed("ts", "at"), events, "key", "at", "n")._jdf.queryExecution().optimizedPlan().toString()
+    # Spark adds up frames that end with the last row anew for each row.
+    assert "Window" in plan and "unboundedfollowing" not in plan
