@@ -146,7 +146,9 @@ def match_site_messages(spark: SparkSession, site: DataFrame, frames: DataFrame,
     frames that have none.  Returns each accepted frame with its message, if it has one.
     """
     out = out or run_dir(spark, "site-messages")
-    accepted = resolve.accepted_messages(frames, users, rooms)
+    # Read several times, so it is resolved once and stored.
+    write_snapshot(resolve.accepted_messages(frames, users, rooms), os.path.join(out, "accepted"))
+    accepted = spark.read.schema(schemas.MESSAGES).parquet(os.path.join(out, "accepted"))
     write_snapshot(matching.match_messages(accepted, site), os.path.join(out, "matches"))
     matches = spark.read.parquet(os.path.join(out, "matches"))
     alone = accepted.join(matches.filter("message_id is null").select(F.col("frame_id").alias("id")), "id", "left_semi")

@@ -11,7 +11,7 @@ from parley.operators.matching import match_messages
 from parley.plans import ingest
 from parley.session import run_dir
 from parley.sources.tables import scan_table
-from tests.rows import at, table
+from tests.rows import at, one_user_two_rooms, table
 
 
 def test_a_dump_fills_the_tables_without_account_secrets(spark):
@@ -55,3 +55,13 @@ def test_messages_take_the_earliest_free_frame(spark):
     empty = table(spark, "messages", [])
     assert match_messages(empty, table(spark, "messages", stored)).collect() == []
     assert all(r.message_id is None for r in match_messages(table(spark, "messages", frames), empty).collect())
+
+
+def test_accepted_frames_are_resolved_once_for_matching(spark, tmp_path):
+    users, rooms = one_user_two_rooms(spark)
+    frames = table(spark, "frames", [(i, 1, "/ws/a/", '{"message":"hi","username":"ann","room":"a"}', at(9 + i)) for i in range(3)])
+    site = table(spark, "messages", [(7, 1, 1, "hi", at(9))])
+    got = ingest.match_site_messages(spark, site, frames, users, rooms, str(tmp_path))
+    assert {(r.frame_id, r.message_id) for r in got.collect()} == {(0, 7), (1, None), (2, None)}
+    assert scan_table(spark, str(tmp_path), "messages").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/accepted").count() == 3
