@@ -6,9 +6,9 @@ carry all three keys (``missing_key``), name exactly one user
 (``unknown_user``) and exactly one room (``unknown_room``), and carry a
 non-null message (``null_message``).  Users and rooms are first reduced to
 one row per username and slug with a match count, so each frame meets at
-most one row of each; the joins are left joins so that every frame keeps a
-row.  A hot username (a bot) only makes one join key large on the frames
-side, which adaptive execution splits.
+most one row of each.  Only ids and names of frames go through these joins: a
+large share of all frames names one room, and their texts would all come to one
+task.  What was found meets the frame again where its copies are collapsed.
 """
 
 from __future__ import annotations
@@ -34,6 +34,16 @@ def _unique_keys(table: DataFrame, key: str, id_name: str, n_name: str) -> DataF
         F.count(F.lit(1)).alias(n_name), F.min("id").alias(id_name))
 
 
+def _found(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per frame and copy, the user and room that its payload names (``_found``), with the number of matches."""
+    named = frame_codec.decode_columns(frames.select("frame_id", "payload")).select("frame_id", F.xxhash64("payload").alias("_copy"), "username", "room")
+    by_name = _unique_keys(users, "username", "_user_id", "_user_n")
+    by_slug = _unique_keys(rooms, "slug", "_room_id", "_room_n")
+    return (named.join(by_name, named["username"] == by_name["_username"], "left")
+            .join(by_slug, named["room"] == by_slug["_slug"], "left")
+            .select("frame_id", "_copy", F.struct("_user_id", "_user_n", "_room_id", "_room_n").alias("_found")))
+
+
 def resolve(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
     """Decode and resolve each distinct frame.
 
@@ -41,11 +51,12 @@ def resolve(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
     ``reason`` (NULL when accepted), ``accepted``, and for accepted frames
     ``user_id``, ``room_id`` and ``content``.
     """
-    decoded = frame_codec.decode_columns(frames.dropDuplicates(["frame_id"]))
-    by_name = _unique_keys(users, "username", "_user_id", "_user_n")
-    by_slug = _unique_keys(rooms, "slug", "_room_id", "_room_n")
-    joined = (decoded.join(by_name, decoded["username"] == by_name["_username"], "left")
-              .join(by_slug, decoded["room"] == by_slug["_slug"], "left"))
+    own = F.struct(*[c for c in frames.columns if c != "frame_id"]).alias("_frame")
+    both = frames.select("frame_id", F.xxhash64("payload").alias("_copy"), own).unionByName(_found(frames, users, rooms), allowMissingColumns=True)
+    # Should copies differ, both come from the same one.
+    one = lambda column: F.min_by(column, F.when(F.col(column).isNotNull(), F.col("_copy"))).alias(column)
+    distinct = both.groupBy("frame_id").agg(one("_frame"), one("_found")).select("frame_id", "_frame.*", "_found.*")
+    joined = frame_codec.decode_columns(distinct.select(*frames.columns, "_user_id", "_user_n", "_room_id", "_room_n"))
     reason = (F.when(F.col("status") == frame_codec.MALFORMED, F.lit(MALFORMED_JSON))
               .when(F.col("status") == frame_codec.MISSING_KEY, F.lit(MISSING_KEY))
               .when(F.coalesce(F.col("_user_n"), F.lit(0)) != 1, F.lit(UNKNOWN_USER))
@@ -57,7 +68,7 @@ def resolve(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
             .withColumn("user_id", F.when(accepted, F.col("_user_id")))
             .withColumn("room_id", F.when(accepted, F.col("_room_id")))
             .withColumn("content", F.when(accepted, F.col("message")))
-            .drop("_username", "_slug", "_user_id", "_user_n", "_room_id", "_room_n"))
+            .drop("_user_id", "_user_n", "_room_id", "_room_n"))
 
 
 def ingest_outcome(resolved: DataFrame) -> DataFrame:

@@ -110,3 +110,13 @@ def test_decoding_is_strict_about_the_whole_payload(spark):
     assert got[1]["status"] == "malformed_json"
     assert got[2]["status"] == "ok"
     assert got[3]["message"] == '{"b":"\U0001f600","a":"\\\\\\\\ud83d"}'
+
+
+def test_texts_stay_out_of_the_joins_with_users_and_rooms(spark):
+    users, rooms = one_user_two_rooms(spark)
+    payload = '{"message":"hi","username":"ann","room":"%s"}'
+    rows = [(1, 1, "/ws/a/", payload % "a", at(9)), (1, 1, "/ws/a/", payload % "a", at(9)), (2, 1, "/ws/a/", payload % "c", at(9))]
+    resolved = resolve.resolve(table(spark, "frames", rows), users, rooms)
+    assert {(r.frame_id, r.room_id, r.reason) for r in resolved.collect()} == {(1, 1, None), (2, None, "unknown_room")} and resolved.count() == 2
+    plan = resolved._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join")
