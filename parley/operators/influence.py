@@ -13,6 +13,8 @@ ANSWER_WITHIN = 30 * 60 * 1_000_000  # Microseconds; at most an hour, as message
 DAMPING = 0.85
 #: Rounds end when no score changes by more than this share of it.
 STEADY = 1e-6
+#: Scores are checkpointed after so many rounds: the plan of a round holds those before it, and a lost executor would cost them all.
+CUT_EVERY = 4
 
 
 def answers(messages: DataFrame) -> DataFrame:
@@ -32,30 +34,49 @@ def answers(messages: DataFrame) -> DataFrame:
         F.col("post.user_id").alias("by"), F.col("before.user_id").alias("to"))
 
 
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Keep ``rows`` in executors, dealt out and sorted by ``key``, so that joins on it move none of them again."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, key).sortWithinPartitions(key).persist()
+
+
+def passed_on(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """What each user gets from those who answered them."""
+    return links.join(scores.select(F.col("user_id").alias("by"), "score"), "by").groupBy(F.col("to").alias("user_id")).agg(
+        F.sum(F.col("score") * F.col("share")).alias("passed"))
+
+
 def user_influence(messages: DataFrame) -> DataFrame:
     """Each author with the number of answers they got and their score; all scores sum to 1.
 
     A user's score goes to those whom they answered, in proportion to their answers.  Users
-    who answered nobody spread theirs evenly.  Every round is checkpointed, and only two
-    sums come to the driver.
+    who answered nobody spread theirs evenly.  Links and users stay where they are, so
+    a round moves only the sums that users pass on.  Two sums a round come to the driver.
     """
     shared_dir(messages.sparkSession)
     counts = answers(messages).groupBy("by", "to").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     given = counts.groupBy("by").agg(F.sum("n").alias("given"))
-    links = counts.join(given, "by").select("by", "to", (F.col("n") / F.col("given")).alias("share")).checkpoint()
+    links = dealt(counts.join(given, "by").select("by", "to", (F.col("n") / F.col("given")).alias("share")), "by")
     got = counts.groupBy(F.col("to").alias("user_id")).agg(F.sum("n").alias("answers"))
-    users = (messages.select("user_id").distinct().join(got, "user_id", "left")
-             .join(given.select(F.col("by").alias("user_id"), F.lit(False).alias("silent")), "user_id", "left")
-             .select("user_id", F.coalesce("answers", F.lit(0)).alias("answers"), F.coalesce("silent", F.lit(True)).alias("silent")).checkpoint())
+    users = dealt(messages.select("user_id").distinct().join(got, "user_id", "left")
+                   .join(given.select(F.col("by").alias("user_id"), F.lit(False).alias("silent")), "user_id", "left")
+                   .select("user_id", F.coalesce("answers", F.lit(0)).alias("answers"), F.coalesce("silent", F.lit(True)).alias("silent")), "user_id")
     n = users.count()
     scores = users.withColumn("score", F.lit(1 / max(n, 1)))
     silent = F.coalesce(F.sum(F.when(F.col("silent"), F.col("score"))), F.lit(0.0))
-    idle, change = scores.agg(silent).first()[0], 1.0
+    idle, change, rounds = scores.agg(silent).first()[0], 1.0, 0
     while n and change > STEADY:
-        passed = links.join(scores.select(F.col("user_id").alias("by"), "score"), "by").groupBy(F.col("to").alias("user_id")).agg(
-            F.sum(F.col("score") * F.col("share")).alias("passed"))
         new = F.lit((1 - DAMPING + DAMPING * idle) / n) + DAMPING * F.coalesce("passed", F.lit(0.0))
-        scores = scores.withColumnRenamed("score", "old").join(passed, "user_id", "left").withColumn("score", new).drop("passed").checkpoint()
-        idle, change = scores.agg(silent, F.max(F.abs(F.col("score") / F.col("old") - 1))).first()
-        scores = scores.drop("old")
-    return scores.select("user_id", "answers", "score")
+        old, scores = scores, users.join(passed_on(links, scores), "user_id", "left").select(*users.columns, new.alias("score")).persist()
+        both = scores.join(old.select("user_id", F.col("score").alias("old")), "user_id", "left")
+        idle, change = both.agg(silent, F.max(F.abs(F.col("score") / F.col("old") - 1))).first()
+        old.unpersist()
+        rounds += 1
+        if rounds % CUT_EVERY == 0:
+            old, scores = scores, dealt(scores.checkpoint(), "user_id")
+            scores.count()
+            old.unpersist()
+    result = scores.select("user_id", "answers", "score").checkpoint()
+    for kept in (links, users, scores):
+        kept.unpersist()
+    return result

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -150,3 +151,20 @@ def test_influence_solves_its_equations(spark, data_dir, folder):
     for r in got:
         assert r.answers == given[place[r.user_id]].sum() and r.score == pytest.approx(want[place[r.user_id]], rel=1e-3)
     assert influence.user_influence(messages.limit(0)).collect() == []
+
+
+def test_a_round_of_influence_moves_only_what_users_pass_on(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = influence.dealt(spark.createDataFrame([(1, 2, 1.0), (2, 1, 0.5), (2, 3, 0.5)], "by bigint, to bigint, share double"), "by")
+        scores = influence.dealt(spark.createDataFrame([(1, 0.2), (2, 0.6), (3, 0.2)], "user_id bigint, score double"), "user_id")
+        assert links.count() == scores.count() == 3
+        passed = scores.join(influence.passed_on(links, scores), "user_id", "left")
+        assert {r.user_id: r.passed for r in passed.collect()} == {1: 0.3, 2: 0.2, 3: 0.3}
+        plan = passed._jdf.queryExecution().executedPlan().toString()
+        assert set(re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", plan)) == {"to"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        links.unpersist()
+        scores.unpersist()
