@@ -71,6 +71,16 @@ def resolve(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
             .drop("_user_id", "_user_n", "_room_id", "_room_n"))
 
 
+def to_store(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each distinct frame as the stores keep it: with its message if it was accepted, else as it was sent.
+
+    Of the resolved columns, several hold a frame's text; this has it once, for jobs that keep
+    the frames in memory while they write them.
+    """
+    sent = [F.when(~F.col("accepted"), F.col(c)).alias(c) for c in ("conn_id", "path", "payload")]
+    return resolve(frames, users, rooms).select("frame_id", *sent, "received_at", "reason", "accepted", "user_id", "room_id", "content")
+
+
 def ingest_outcome(resolved: DataFrame) -> DataFrame:
     """The ingest result per frame: accepted rows carry the message to store."""
     accepted = F.col("accepted")

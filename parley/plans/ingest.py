@@ -32,7 +32,7 @@ QUARANTINE = "frame_id BIGINT, conn_id BIGINT, path STRING, payload STRING, rece
 
 
 def store_frames(spark: SparkSession, resolved: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Append accepted frames to ``out/messages`` and rejects to ``out/quarantine``, both by UTC day.
+    """Append accepted frames of ``resolve.to_store`` to ``out/messages`` and rejects to ``out/quarantine``, both by UTC day.
 
     Both appends skip ids already stored, so rerunning on the same log
     leaves both tables unchanged.  A frame is in one of them only: one that is
@@ -88,7 +88,7 @@ def replay_rejects(spark: SparkSession, root: str, users: DataFrame | None = Non
     out = out or run_dir(spark, "replay")
     users = maintenance.without_duplicates(t.users, "username") if users is None else users
     rooms = maintenance.without_duplicates(t.rooms, "slug") if rooms is None else rooms
-    resolved = resolve.resolve(t.frames, t.users, t.rooms).persist(StorageLevel.MEMORY_AND_DISK)
+    resolved = resolve.to_store(t.frames, t.users, t.rooms).persist(StorageLevel.MEMORY_AND_DISK)
     rejected = resolved.filter(~F.col("accepted")).select(*t.frames.columns, F.col("reason").alias("first_reason"))
     path = os.path.join(run_dir(spark, "replayed"), "judged")
     write_snapshot(resolve.resolve(rejected, users, rooms).select(
@@ -175,7 +175,7 @@ def ingest_frames(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Decode and resolve the frame log, store accepted frames and quarantine the rest."""
     t = Tables(spark, root)
     out = out or run_dir(spark, "ingest")
-    stored, quarantined = store_frames(spark, resolve.resolve(t.frames, t.users, t.rooms), out)
+    stored, quarantined = store_frames(spark, resolve.to_store(t.frames, t.users, t.rooms), out)
     return outcome_of(stored, quarantined)
 
 
@@ -221,8 +221,7 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """
     t = Tables(spark, root)
     out = out or run_dir(spark, "refresh")
-    resolved = resolve.resolve(t.frames, t.users, t.rooms)
-    store_frames(spark, resolved, os.path.join(out, "ingest"))
+    store_frames(spark, resolve.to_store(t.frames, t.users, t.rooms), os.path.join(out, "ingest"))
     ingested = spark.read.schema(MESSAGES_BY_DAY).parquet(os.path.join(out, "ingest", "messages"))
     merged = maintenance.merge_messages(t.messages, ingested.drop("day"))
     # Judged once and stored; the orphans and the new snapshot are both read from it.
@@ -251,8 +250,7 @@ def deliver_messages(spark: SparkSession, root: str, out: str | None = None) ->
     """Ingest the log, fan accepted frames out to group members, write one JSON line per delivery."""
     t = Tables(spark, root)
     out = out or run_dir(spark, "deliver")
-    resolved = resolve.resolve(t.frames, t.users, t.rooms)
-    store_frames(spark, resolved, os.path.join(out, "ingest"))
+    store_frames(spark, resolve.to_store(t.frames, t.users, t.rooms), os.path.join(out, "ingest"))
     stored_ids = spark.read.schema(MESSAGES_BY_DAY).parquet(os.path.join(out, "ingest", "messages")).select(
         F.col("id").alias("frame_id"))
     accepted = resolve.accepted_frames(t.frames, t.users, t.rooms).join(stored_ids, "frame_id", "left_semi")

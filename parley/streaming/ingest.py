@@ -54,7 +54,7 @@ def ingest_batch(spark: SparkSession, root: str, out: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         users = scan_table(spark, root, "users")
         rooms = scan_table(spark, root, "rooms")
-        resolved = resolve.resolve(batch, users, rooms).persist()
+        resolved = resolve.to_store(batch, users, rooms).persist()
         try:
             accepted = with_day(resolve.as_messages(resolved), "date_added")
             accepted = _not_stored_before(spark, accepted, os.path.join(out, "messages"), MESSAGES, "id", batch_id)

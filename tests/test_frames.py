@@ -120,3 +120,13 @@ def test_texts_stay_out_of_the_joins_with_users_and_rooms(spark):
     assert {(r.frame_id, r.room_id, r.reason) for r in resolved.collect()} == {(1, 1, None), (2, None, "unknown_room")} and resolved.count() == 2
     plan = resolved._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Join")
+
+
+def test_frames_are_stored_with_their_text_once(spark):
+    users, rooms = one_user_two_rooms(spark)
+    payload = '{"message":"hi","username":"ann","room":"%s"}'
+    rows = [(1, 1, "/ws/a/", payload % "a", at(9)), (2, 1, "/ws/a/", payload % "c", at(9))]
+    got = {r.frame_id: r.asDict() for r in resolve.to_store(table(spark, "frames", rows), users, rooms).collect()}
+    assert [got[1][c] for c in ("conn_id", "path", "payload", "room_id", "content")] == [None, None, None, 1, "hi"]
+    assert [got[2][c] for c in ("conn_id", "path", "payload", "room_id", "content")] == [1, "/ws/a/", payload % "c", None, None]
+    assert set(got[1]) == {"frame_id", "conn_id", "path", "payload", "received_at", "reason", "accepted", "user_id", "room_id", "content"}
