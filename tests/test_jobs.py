@@ -111,3 +111,14 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001):
     assert len(ids) == len(set(ids))
     expected = frames.filter((F.col("frame_id") % 2 == 0) | (F.col("frame_id") % 3 == 0)).select("frame_id").distinct()
     assert sorted(ids) == sorted(r["frame_id"] for r in expected.collect())
+
+
+def test_a_micro_batch_keeps_each_text_once(spark, sf0001, monkeypatch):
+    frames, kept = scan_table(spark, sf0001, "frames"), []
+    persist = type(frames).persist
+    monkeypatch.setattr(type(frames), "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    stream_ingest_module.ingest_batch(spark, sf0001, run_dir(spark, "test-kept"))(frames, 0)
+    assert kept
+    for df in kept:
+        texts = [F.col(c).isNotNull().cast("int") for c in df.columns if c in ("payload", "content", "message", "message_json")]
+        assert df.filter(sum(texts) > 1).isEmpty()
