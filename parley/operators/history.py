@@ -26,8 +26,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["id"])
 
 
-def known_authors(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Messages whose user_id names an existing user."""
+def known_authors(messages: DataFrame, users: DataFrame, lost_users: DataFrame | None = None) -> DataFrame:
+    """Messages whose user_id names an existing user.
+
+    ``lost_users`` has the ids of authors that aren't in ``users``, if they are known already.
+    """
+    if lost_users is not None:
+        return messages.filter("user_id is not null").join(lost_users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
     return messages.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
 
 
@@ -48,9 +53,10 @@ def with_authors(messages: DataFrame, users: DataFrame) -> DataFrame:
         "id", "room_id", "user_id", "username", "content", "date_added")
 
 
-def room_histories(messages: DataFrame, rooms: DataFrame, users: DataFrame, n: int = HISTORY_SIZE) -> DataFrame:
+def room_histories(messages: DataFrame, rooms: DataFrame, users: DataFrame, n: int = HISTORY_SIZE,
+                   lost_users: DataFrame | None = None) -> DataFrame:
     """Every room's history page: its oldest ``n`` messages of known authors."""
-    top = first_messages(known_authors(messages, users), n)
+    top = first_messages(known_authors(messages, users, lost_users), n)
     slugs = rooms.select(F.col("id").alias("room_id"), "slug")
     names = users.select(F.col("id").alias("user_id"), "username")
     return (top.join(slugs, "room_id", "inner").join(names, "user_id", "inner")

@@ -130,14 +130,23 @@ def delete_users(users: DataFrame, messages: DataFrame, deleted_ids: DataFrame)
     return users.join(gone, "id", "left_anti"), kept_messages.select(*MESSAGE_COLUMNS)
 
 
-def repair_messages(messages: DataFrame, rooms: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per message id, kept or set aside as ``orphan_room`` / ``orphan_user``."""
-    m = distinct_messages(messages)
-    room_ids = rooms.select(F.col("id").alias("room_id")).distinct().withColumn("_room_ok", F.lit(True))
-    user_ids = users.select(F.col("id").alias("user_id")).distinct().withColumn("_user_ok", F.lit(True))
-    j = m.join(room_ids, "room_id", "left").join(user_ids, "user_id", "left")
-    room_ok = F.coalesce(F.col("_room_ok"), F.lit(False))
-    user_ok = F.coalesce(F.col("_user_ok"), F.lit(False))
+def lost_ids(messages: DataFrame, col: str, parent: DataFrame) -> DataFrame:
+    """The distinct values of ``col`` in ``messages`` that are no id of ``parent``, as ``id``."""
+    return messages.select(F.col(col).alias("id")).filter("id is not null").distinct().join(parent.select("id"), "id", "left_anti")
+
+
+def repair_messages(messages: DataFrame, lost_rooms: DataFrame, lost_users: DataFrame) -> DataFrame:
+    """One row per message id, kept or set aside as ``orphan_room`` / ``orphan_user``.
+
+    ``lost_rooms`` and ``lost_users`` have the ``lost_ids`` of the messages.  They are few where
+    most messages have their room and author, and once stored they are known to be, so
+    that texts needn't be moved to meet them.
+    """
+    rooms = lost_rooms.select(F.col("id").alias("room_id"), F.lit(True).alias("_room_lost"))
+    users = lost_users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_lost"))
+    j = distinct_messages(messages).join(rooms, "room_id", "left").join(users, "user_id", "left")
+    room_ok = F.col("_room_lost").isNull() & F.col("room_id").isNotNull()
+    user_ok = F.col("_user_lost").isNull() & F.col("user_id").isNotNull()
     problem = F.when(~room_ok, F.lit("orphan_room")).when(~user_ok, F.lit("orphan_user"))
     return j.select(*MESSAGE_COLUMNS, (room_ok & user_ok).alias("kept"), problem.alias("problem"))
 

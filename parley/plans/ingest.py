@@ -197,11 +197,20 @@ def merge_messages(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.schema(schemas.MESSAGES).parquet(path)
 
 
+def lost_parents(spark: SparkSession, messages: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The ids of rooms and of users that ``messages`` name but the tables lack, stored so that their size is known."""
+    out, found = run_dir(spark, "lost"), []
+    for col, parent in (("room_id", t.rooms), ("user_id", t.users)):
+        write_snapshot(maintenance.lost_ids(messages, col, parent), os.path.join(out, col))
+        found.append(spark.read.schema("id BIGINT").parquet(os.path.join(out, col)))
+    return found[0], found[1]
+
+
 def repair_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Collapse copies and set orphans aside: kept rows to a new snapshot, orphans to quarantine."""
     t = Tables(spark, root)
     out = out or run_dir(spark, "repair")
-    judged = maintenance.repair_messages(t.messages, t.rooms, t.users)
+    judged = maintenance.repair_messages(t.messages, *lost_parents(spark, t.messages, t))
     write_snapshot(judged, os.path.join(out, "judged"))
     judged = spark.read.parquet(os.path.join(out, "judged"))
     write_snapshot(judged.filter(F.col("kept")).select(*history.MESSAGE_COLUMNS), os.path.join(out, "messages"),
@@ -224,8 +233,10 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
     store_frames(spark, resolve.to_store(t.frames, t.users, t.rooms), os.path.join(out, "ingest"))
     ingested = spark.read.schema(MESSAGES_BY_DAY).parquet(os.path.join(out, "ingest", "messages"))
     merged = maintenance.merge_messages(t.messages, ingested.drop("day"))
+    named = ["room_id", "user_id"]
+    lost_rooms, lost_users = lost_parents(spark, t.messages.select(*named).unionByName(ingested.select(*named)), t)
     # Judged once and stored; the orphans and the new snapshot are both read from it.
-    write_snapshot(maintenance.repair_messages(merged, t.rooms, t.users), os.path.join(out, "judged"))
+    write_snapshot(maintenance.repair_messages(merged, lost_rooms, lost_users), os.path.join(out, "judged"))
     judged = spark.read.parquet(os.path.join(out, "judged"))
     write_snapshot(judged.filter(~F.col("kept")), os.path.join(out, "orphans"))
     snapshot_path = os.path.join(out, "messages")
@@ -239,7 +250,7 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
               if r["check"] in REFRESH_GUARANTEES and r["violations"]}
     if broken:
         raise RuntimeError(f"refreshed message snapshot fails its audit: {broken}")
-    pages = history.room_histories(snapshot, t.rooms, t.users)
+    pages = history.room_histories(snapshot, t.rooms, t.users, lost_users=lost_users)
     pages_path = os.path.join(out, "histories")
     write_snapshot(pages, pages_path)
     return spark.read.parquet(pages_path).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -14,6 +15,7 @@ from parley import schemas
 from parley.functions.frames import decode_frames
 from parley.operators import access, maintenance
 from parley.plans import ingest, upkeep
+from parley.plans.inputs import Tables
 from parley.session import run_dir
 from parley.sources.sinks import replace_partitions
 from parley.sources.tables import read_frames, scan_table
@@ -158,3 +160,21 @@ def test_merging_keeps_unknown_and_unnamed_rows(spark):
     rooms = table(spark, "rooms", [(3, "B", "s"), (1, "A", "s"), (4, "C", None), (5, "D", None), (6, "E", "S")])
     assert sorted(map(tuple, maintenance.merged_ids(rooms, "slug").select("old_id", "new_id").collect())) == [(3, 1)]
     assert sorted(r.id for r in maintenance.without_duplicates(rooms, "slug").collect()) == [1, 4, 5, 6]
+
+
+def test_texts_are_not_moved_to_find_orphans(spark):
+    # Made-up messages: some of a room or a user that doesn't exist, one written twice.
+    rows = [(1, 1, 1, "a", at(9)), (2, 9, 1, "b", at(9)), (3, 1, 9, "c", at(9)), (4, 9, 9, "d", at(9)), (1, 1, 1, "a", at(9))]
+    messages, root = table(spark, "messages", rows), run_dir(spark, "test-lost")
+    many = [(i, f"n{i}") for i in range(1, 2000) if i != 9]
+    table(spark, "users", many).write.parquet(os.path.join(root, "users"))
+    table(spark, "rooms", [(i, name, name) for i, name in many]).write.parquet(os.path.join(root, "rooms"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    try:
+        judged = maintenance.repair_messages(messages, *ingest.lost_parents(spark, messages, Tables(spark, root)))
+        assert {r.id: r.problem for r in judged.collect()} == {1: None, 2: "orphan_room", 3: "orphan_user", 4: "orphan_room"}
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        assert set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan)) == {"id"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
