@@ -26,6 +26,9 @@ UNKNOWN_ROOM = "unknown_room"
 NULL_MESSAGE = "null_message"
 REASONS = [MALFORMED_JSON, MISSING_KEY, UNKNOWN_USER, UNKNOWN_ROOM, NULL_MESSAGE]
 
+#: About how much text a task gets where frames meet their copies.
+TASK_BYTES = 64 << 20
+
 INGEST_COLUMNS = ["frame_id", "accepted", "reason", "id", "room_id", "user_id", "content", "date_added"]
 
 
@@ -44,15 +47,18 @@ def _found(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
             .select("frame_id", "_copy", F.struct("_user_id", "_user_n", "_room_id", "_room_n").alias("_found")))
 
 
-def resolve(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
+def resolve(frames: DataFrame, users: DataFrame, rooms: DataFrame, tasks: int | None = None) -> DataFrame:
     """Decode and resolve each distinct frame.
 
     Keeps the frame's own columns and adds the decoded payload columns,
     ``reason`` (NULL when accepted), ``accepted``, and for accepted frames
-    ``user_id``, ``room_id`` and ``content``.
+    ``user_id``, ``room_id`` and ``content``.  Frames are dealt out to ``tasks``
+    tasks, or to as many as the session has for a shuffle.
     """
     own = F.struct(*[c for c in frames.columns if c != "frame_id"]).alias("_frame")
     both = frames.select("frame_id", F.xxhash64("payload").alias("_copy"), own).unionByName(_found(frames, users, rooms), allowMissingColumns=True)
+    if tasks:
+        both = both.repartition(tasks, "frame_id")
     # Should copies differ, both come from the same one.
     one = lambda column: F.min_by(column, F.when(F.col(column).isNotNull(), F.col("_copy"))).alias(column)
     distinct = both.groupBy("frame_id").agg(one("_frame"), one("_found")).select("frame_id", "_frame.*", "_found.*")
@@ -71,14 +77,22 @@ def resolve(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
             .drop("_user_id", "_user_n", "_room_id", "_room_n"))
 
 
+def _tasks_for(frames: DataFrame) -> int | None:
+    """How many tasks the texts of ``frames`` need at ``TASK_BYTES`` each; None if the session's own number will do."""
+    size = frames.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+    tasks = -(-size // TASK_BYTES)
+    return tasks if tasks > int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def to_store(frames: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
     """Each distinct frame as the stores keep it: with its message if it was accepted, else as it was sent.
 
     Of the resolved columns, several hold a frame's text; this has it once, for jobs that keep
-    the frames in memory while they write them.
+    the frames in memory while they write them.  A log is measured first, so that more
+    frames make more tasks, not larger ones: a stream keeps its number of shuffle partitions for good.
     """
     sent = [F.when(~F.col("accepted"), F.col(c)).alias(c) for c in ("conn_id", "path", "payload")]
-    return resolve(frames, users, rooms).select("frame_id", *sent, "received_at", "reason", "accepted", "user_id", "room_id", "content")
+    return resolve(frames, users, rooms, _tasks_for(frames)).select("frame_id", *sent, "received_at", "reason", "accepted", "user_id", "room_id", "content")
 
 
 def ingest_outcome(resolved: DataFrame) -> DataFrame:

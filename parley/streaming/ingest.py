@@ -45,8 +45,8 @@ def _not_stored_before(spark: SparkSession, rows: DataFrame, path: str, ddl: str
     stored = read_if_exists(spark, path, ddl)
     if stored is None:
         return rows
-    earlier = only_partitions_of(rows, stored, ["day"]).filter(F.col("batch_id") < F.lit(batch_id)).select("day", key)
-    return rows.join(earlier, ["day", key], "left_anti")
+    earlier = only_partitions_of(rows, stored, ["day"]).filter(F.col("batch_id") < F.lit(batch_id)).select(key)
+    return rows.join(earlier, key, "left_anti")
 
 
 def ingest_batch(spark: SparkSession, root: str, out: str):

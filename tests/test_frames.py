@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from parley.functions.frames import decode_frames
 from parley.operators import resolve
@@ -130,3 +131,15 @@ def test_frames_are_stored_with_their_text_once(spark):
     assert [got[1][c] for c in ("conn_id", "path", "payload", "room_id", "content")] == [None, None, None, 1, "hi"]
     assert [got[2][c] for c in ("conn_id", "path", "payload", "room_id", "content")] == [1, "/ws/a/", payload % "c", None, None]
     assert set(got[1]) == {"frame_id", "conn_id", "path", "payload", "received_at", "reason", "accepted", "user_id", "room_id", "content"}
+
+
+def test_more_text_makes_more_tasks_not_larger_ones(spark, monkeypatch):
+    users, rooms = one_user_two_rooms(spark)
+    payload = '{"message":"%s","username":"ann","room":"a"}'
+    rows = [(i, 1, "/ws/a/", payload % ("x" * 1000), at(9)) for i in range(400)]
+    frames = table(spark, "frames", rows + rows[:50])
+    monkeypatch.setattr(resolve, "TASK_BYTES", 20_000)
+    stored = resolve.to_store(frames, users, rooms)
+    per_task = stored.groupBy(F.spark_partition_id()).agg(F.sum(F.length("content")).alias("text")).collect()
+    assert sum(r.text for r in per_task) == 400_000
+    assert max(r.text for r in per_task) <= 3 * resolve.TASK_BYTES
